@@ -11,6 +11,7 @@ class Journal:
     """Records are only ever added, and each appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._folder = Folder(spark, path)
 
     def last(self) -> dict:
