@@ -1,6 +1,6 @@
 """Calendar days and local times. Nothing here depends on the session's time zone.
 
-The predicates compare the bare column with constants, so they reach Parquet and database scans.
+The predicates compare the bare column with constants, so they reach the scan and a database's indexes.
 """
 
 from datetime import date, timedelta

@@ -12,7 +12,7 @@ from hemline.functions.columns import ColumnOrName, as_column, or_zero
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
-NO_BREAK_SPACE = " "
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"

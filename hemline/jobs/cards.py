@@ -4,22 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.jobs.run import Counts, Run, audited
 from hemline.plans.cards.listing import screen_cards
-from hemline.plans.cards.splits import build_merge_requests, unpack_merge_requests
+from hemline.plans.cards.splits import build_bounded_merge_requests, build_merge_requests, unpack_merge_requests
 
 
 @audited("card_merge_requests")
-def queue_card_merges(run: Run) -> Counts:
-    """Put one merge request per split model in the outbox; cards with unreadable ids are quarantined.
+def queue_card_merges(run: Run, max_cards: int | None = None) -> Counts:
+    """Queue one merge request per split model, or as many as ``max_cards`` to a request makes necessary.
 
-    The job sees all cards, so its requests replace the earlier ones, and a mended model's request goes.
+    Cards with unreadable ids are quarantined. The job sees all cards, so its requests replace the earlier
+    ones, and the request of a model that has been mended goes away.
     """
     cards = screen_cards(run.source("cards"))
     quarantined = run.quarantine("cards", cards.refused)
-    return {"rows": run.outbox("merge").replace(build_merge_requests(cards.accepted)), "quarantined": quarantined}
+    if max_cards is None:
+        requests = build_merge_requests(cards.accepted)
+    else:
+        requests = build_bounded_merge_requests(cards.accepted, max_cards)
+    return {"rows": run.outbox("merge").replace(requests), "quarantined": quarantined}
 
 
 def card_merge_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The merge requests in the outbox after the daily job."""
     run = Run.for_query(spark, data_dir, **settings)
     queue_card_merges(run)
+    return unpack_merge_requests(run.outbox("merge").read()).drop("request_no", "nm_ids")
+
+
+def card_merge_requests_batched(spark: SparkSession, data_dir: str, max_cards: int = 30, **settings) -> DataFrame:
+    """Merge requests of bounded size, for models with more cards than one request can carry."""
+    run = Run.for_query(spark, data_dir, **settings)
+    queue_card_merges(run, max_cards)
     return unpack_merge_requests(run.outbox("merge").read()).drop("nm_ids")

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemline.jobs.prices import offered_prices
 from hemline.jobs.run import Counts, Run, audited
-from hemline.plans.prices.extract import compare_with_base, extract_prices
+from hemline.plans.prices.extract import compare_with_base
 from hemline.plans.repricing.discounts import (
     changed_card_prices,
     latest_card_prices,
@@ -60,8 +61,7 @@ def queue_latest_discounts(run: Run) -> Counts:
 @audited("changed_price_requests")
 def queue_changed_prices(run: Run) -> Counts:
     """Queue the cards whose shop price today differs from that in the input price base."""
-    offered = extract_prices(run.source("price_list"), run.source("cost_files"), run.business_day, run.price_rules)
-    changes = compare_with_base(offered, run.source("price_base"))
+    changes = compare_with_base(offered_prices(run), run.source("price_base"))
     prices = changed_card_prices(changes, run.source("cards"), run.source("discount_sheet"))
     requests = requests_by_card(prices, _run_ref(run, "changed-prices"), run.request_size)
     return {"rows": run.outbox("discount").put(requests)}

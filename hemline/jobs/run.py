@@ -15,7 +15,7 @@ from hemline.settings import DEFAULT_DAY, PARTNER_ID, REQUEST_SIZE, today
 from hemline.sinks.audit import AuditLog
 from hemline.sinks.database import DatabaseTarget
 from hemline.sinks.outbox import Outbox
-from hemline.sinks.tables import SnapshotTable
+from hemline.sinks.tables import DailyTable, SnapshotTable
 from hemline.sources.database import DatabaseTable, read_database_table
 from hemline.sources.schemas import SCHEMAS
 from hemline.sources.tables import as_declared, read_as_stored, read_checked
@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 # The four tables that the jobs maintain, and the rows per insert batch when one is kept in a database.
 TARGET_BATCH_SIZES = {"price_base": 10_000, "warehouse_stock": 5_000, "store_stock": 20_000, "customer_journey": 1_000}
 
+# The targets that grow with every day, and the column by which they are partitioned.
+DAY_COLUMNS = {"customer_journey": "journey_date", "store_stock_history": "stock_date"}
+
 
 class RefusedInput(ValueError):
     """A strict run met rows or files that it would otherwise have quarantined."""
@@ -67,18 +70,24 @@ class Run:
         """The log of how each job ended."""
         return AuditLog(self.spark, f"{self.output_dir}/audit")
 
-    def source(self, name: str) -> DataFrame:
-        """An input table with its declared schema. Missing columns fail the job, each one named."""
+    def source(self, name: str, since: date | None = None) -> DataFrame:
+        """An input table with its declared schema. Missing columns fail the job, each one named.
+
+        Rows from before ``since`` may be left out.
+        """
         if name in self.databases:
             return as_declared(read_database_table(self.spark, self.databases[name]), name)
-        return read_checked(self.spark, self.data_dir, name)
+        return read_checked(self.spark, self.data_dir, name, since)
 
-    def target(self, name: str) -> SnapshotTable | DatabaseTarget:
+    def target(self, name: str) -> SnapshotTable | DailyTable | DatabaseTarget:
         """A table to load. One that is also an input starts as a copy of it; the input never changes."""
         if name in self.databases:
             return DatabaseTarget(self.spark, self.databases[name], TARGET_BATCH_SIZES[name])
+        path = f"{self.output_dir}/tables/{name}"
         initial = partial(read_as_stored, self.spark, self.data_dir, name) if name in SCHEMAS else None
-        return SnapshotTable(self.spark, f"{self.output_dir}/tables/{name}", initial)
+        if name in DAY_COLUMNS:
+            return DailyTable(self.spark, path, DAY_COLUMNS[name], initial)
+        return SnapshotTable(self.spark, path, initial)
 
     def outbox(self, kind: str) -> Outbox:
         """The requests of one kind that wait to be sent."""

@@ -35,6 +35,12 @@ SELECT model_code, bundle_ids[1] AS target_imt, len(nm_ids) AS card_count,
        json_object('targetIMT', bundle_ids[1], 'nmIDs', nm_ids)::VARCHAR AS request_body
 FROM ({SPLIT_MODELS})"""
 
+CARD_MERGE_REQUESTS_BATCHED = f"""
+WITH parts AS (SELECT *, unnest(range(0, len(nm_ids), 30)) AS skipped FROM ({SPLIT_MODELS}))
+SELECT model_code, skipped // 30 + 1 AS request_no, bundle_ids[1] AS target_imt, len(part) AS card_count,
+       json_object('targetIMT', bundle_ids[1], 'nmIDs', part)::VARCHAR AS request_body
+FROM (SELECT *, nm_ids[skipped + 1:skipped + 30] AS part FROM parts)"""
+
 _DISCOUNT_BODY = """json_object(
     'data', list(json_object('nmID', nm_id, 'price', price, 'discount', discount) ORDER BY place))::VARCHAR"""
 

@@ -56,5 +56,5 @@ def estimate_costs(price_base: DataFrame) -> DataFrame:
 
 
 def missing_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plausible costs where the price base says 0, so that margins can be judged for every SKU."""
+    """Plausible costs where the price base says 0, so that margins can be worked out for every SKU."""
     return estimate_costs(read_table(spark, data_dir, "price_base"))

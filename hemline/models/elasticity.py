@@ -11,15 +11,15 @@ from hemline.functions.columns import ratio
 from hemline.operators.joins import as_of_join, lookup
 from hemline.plans.cards.listing import card_codes
 from hemline.plans.funnel.traffic import card_days
-from hemline.plans.prices.history import list_prices, price_periods
+from hemline.plans.prices.history import price_history_periods
 from hemline.sources.tables import read_tables
 
 
-def priced_card_days(journey: DataFrame, cards: DataFrame, price_list: DataFrame) -> DataFrame:
+def priced_card_days(journey: DataFrame, cards: DataFrame, periods: DataFrame) -> DataFrame:
     """Each card day with known orders, with its SKU's ``mdc`` and the ``list_price`` that held that day."""
     days = card_days(journey.where(F.col("order_count") >= 0)).select("nm_id", "journey_date", "order_count")
-    periods = price_periods(list_prices(price_list)).select("mdc", "valid_from", "list_price")
-    card_periods = lookup(card_codes(cards).select("nm_id", "mdc"), periods, ["mdc"], "inner")
+    prices = periods.select("mdc", "valid_from", "list_price")
+    card_periods = lookup(card_codes(cards).select("nm_id", "mdc"), prices, ["mdc"], "inner")
     priced = as_of_join(days, card_periods, ["nm_id"], "journey_date", "valid_from")
     return priced.where(F.col("list_price").isNotNull())
 
@@ -46,5 +46,6 @@ def fit_elasticities(observations: DataFrame, price_base: DataFrame) -> DataFram
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department, the percent change in orders that goes with a price one percent higher."""
-    *sources, price_base = read_tables(spark, data_dir, "customer_journey", "cards", "price_list", "price_base")
-    return fit_elasticities(priced_card_days(*sources), price_base)
+    journey, cards, price_base = read_tables(spark, data_dir, "customer_journey", "cards", "price_base")
+    periods = price_history_periods(spark, data_dir)
+    return fit_elasticities(priced_card_days(journey, cards, periods), price_base)

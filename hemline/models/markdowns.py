@@ -1,13 +1,13 @@
-"""A discount for every card, chosen so that its stock sells by the end of the season at the best margin.
+"""A discount for every card, chosen so that its stock sells through at the best margin.
 
 A card has to clear its share of the warehouse stock and of what the stores will not sell themselves. Its
-recent orders, scaled by its department's price elasticity, tell what each discount would sell. Of the
-discounts that keep the price above cost, the plan takes the best-earning one that clears the stock or,
-if none does, the best-earning one of all, with the leftovers written down.
+recent orders, scaled by its department's response to price, tell what each discount would sell by the
+end of the season. What is left then is written down. Of the discounts that keep the price above cost,
+the plan takes the one that earns most after that write-down, and the smallest one in a tie.
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,62 +16,86 @@ from hemline.functions.columns import first_label, or_zero, ratio, stable_sum
 from hemline.functions.days import before, in_days_before
 from hemline.functions.numbers import MONEY, parse_id, whole_price
 from hemline.models.costs import FALLBACK_RATIO, estimate_costs
-from hemline.models.elasticity import fit_elasticities, priced_card_days
+from hemline.models.elasticity import priced_card_days
 from hemline.operators.joins import lookup
 from hemline.operators.numbering import number_rows
-from hemline.operators.ranking import last_per_key
 from hemline.plans.cards.listing import card_skus
 from hemline.plans.funnel.traffic import card_days
-from hemline.plans.prices.history import list_prices
+from hemline.plans.prices.history import list_prices, price_periods
 from hemline.plans.stock.movement import estimate_cover
 from hemline.plans.stock.position import warehouse_units
 from hemline.plans.stock.snapshots import with_folded_codes
+from hemline.scratch import cut_lineage
 from hemline.settings import DEFAULT_DAY
-from hemline.sources.tables import read_tables
+from hemline.sources.tables import read_table, read_tables
 
-DEMAND_DAYS = 28
+# Orders online and sales in the stores are averaged over this many days.
+DEMAND_DAYS = 14
 
-# The elasticity assumed where none can be learned, and the range to which learned ones are held.
-DEFAULT_ELASTICITY = -1.5
-ELASTICITY_RANGE = (-4.0, 0.0)
+# A listed price that is off the stored one by more than this factor is taken for a typing error.
+PLAUSIBLE_FACTOR = 4
+
+# The elasticity that is assumed without evidence, and the weight (one over the variance) of that belief.
+PRIOR_ELASTICITY = -1.5
+PRIOR_WEIGHT = 16
 
 
 @dataclass(frozen=True)
 class MarkdownPolicy:
-    """The discounts on offer, the days left to sell, the share to sell, and what leftovers fetch of their cost."""
+    """The discounts to choose from, the days left to sell, and the share of their cost that leftovers fetch."""
 
     discounts: tuple[int, ...] = tuple(range(5, 75, 5))
     season_days: int = 56
-    sell_through: float = 0.9
     salvage_share: float = 0.3
 
 
 DEFAULT_POLICY = MarkdownPolicy()
 
 
-def stock_to_clear(remaining: DataFrame, balances: DataFrame, business_day: date, season_days: int) -> DataFrame:
-    """Per SKU, the warehouse's units plus those that its stores will still hold when the season ends."""
-    cover = estimate_cover(with_folded_codes(balances), business_day)
-    left_over = F.col("units") - or_zero(ratio("outflow", "step_count")) * season_days
-    stores = cover.select("mdc", left_over.alias("units"))
-    places = stores.union(warehouse_units(remaining, business_day))
-    return places.where(F.col("units") > 0).groupBy("mdc").agg(F.sum(F.rint("units")).alias("sku_units"))
+def plausible_periods(price_list: DataFrame, price_base: DataFrame, business_day: date) -> DataFrame:
+    """Price periods up to ``business_day``, without mistyped prices, of which one can swamp a regression."""
+    prices = list_prices(price_list).where(F.col("list_date") <= business_day)
+    off_by = F.coalesce(ratio("list_price", "price_retail"), F.lit(1))
+    checked = prices.join(price_base.select("mdc", "price_retail"), "mdc", "left")
+    return price_periods(checked.where(off_by.between(1 / PLAUSIBLE_FACTOR, PLAUSIBLE_FACTOR)))
+
+
+def fit_order_response(observations: DataFrame, price_base: DataFrame) -> DataFrame:
+    """Each department's ``elasticity``, by one Newton step of a Poisson regression within cards.
+
+    A regression on the logarithm of one plus the orders would understate it for cards that sell little.
+    """
+    x, orders = F.log("list_price"), F.col("order_count")
+    per_card = observations.groupBy("nm_id", "mdc").agg(
+        F.regr_sxy(orders, x).alias("score"), (F.regr_sxx(orders, x) * F.avg(orders)).alias("weight")
+    )
+    blended = (F.sum("score") + PRIOR_ELASTICITY * PRIOR_WEIGHT) / (F.sum("weight") + PRIOR_WEIGHT)
+    departments = lookup(per_card, price_base.select("mdc", "department_name"), ["mdc"]).groupBy("department_name")
+    return departments.agg(F.round(blended, 3).alias("elasticity"))
 
 
-def sku_terms(price_list: DataFrame, price_base: DataFrame, elasticities: DataFrame, business_day: date) -> DataFrame:
+def sku_terms(periods: DataFrame, price_base: DataFrame, responses: DataFrame) -> DataFrame:
     """Each priced SKU's current ``price``, its stored or else estimated ``cost``, and its ``elasticity``."""
-    listed = last_per_key(list_prices(price_list).where(F.col("list_date") <= business_day), ["mdc"], ["list_date"])
+    listed = periods.where(F.col("valid_to").isNull())
     skus = listed.join(price_base, "mdc", "full").join(estimate_costs(price_base), "mdc", "left")
     price = F.coalesce(F.nullifzero(whole_price("list_price")), "price_retail")
     cost = F.coalesce(F.when(F.col("unit_cost") > 0, F.col("unit_cost")), "estimated_cost", price * FALLBACK_RATIO)
-    lowest, highest = map(F.lit, ELASTICITY_RANGE)
-    elasticity = F.least(F.greatest(F.coalesce(F.round("elasticity", 3), F.lit(DEFAULT_ELASTICITY)), lowest), highest)
-    terms = lookup(skus, elasticities, ["department_name"]).select(
+    elasticity = F.coalesce("elasticity", F.lit(PRIOR_ELASTICITY))
+    terms = lookup(skus, responses, ["department_name"]).select(
         "mdc", price.alias("price"), cost.alias("cost"), elasticity.alias("elasticity")
     )
     return terms.where(F.col("price") > 0)
 
 
+def stock_to_clear(remaining: DataFrame, balances: DataFrame, business_day: date, season_days: int) -> DataFrame:
+    """Per SKU, the warehouse's units plus those that its stores will still hold when the season ends."""
+    recent = with_folded_codes(balances.where(in_days_before("end_period", business_day, DEMAND_DAYS)))
+    left_over = F.col("units") - or_zero(ratio("outflow", "step_count")) * season_days
+    stores = estimate_cover(recent, business_day).select("mdc", left_over.alias("units"))
+    places = stores.union(warehouse_units(remaining, business_day))
+    return places.where(F.col("units") > 0).groupBy("mdc").agg(F.sum(F.rint("units")).alias("sku_units"))
+
+
 def card_demand(cards: DataFrame, journey: DataFrame, business_day: date) -> DataFrame:
     """Each card's ``mdc``, its recent ``daily_orders`` and its ``share`` of the SKU's orders on all cards."""
     recent = journey.where(in_days_before("journey_date", business_day, DEMAND_DAYS) & (F.col("order_count") >= 0))
@@ -92,7 +116,6 @@ def _outlook(discount: Column, policy: MarkdownPolicy) -> Column:
     margin = sold * (F.col("price") * kept - cost) - (stock - sold) * cost * (1 - policy.salvage_share)
     return F.struct(
         ((discount == 0) | (F.col("price") * kept >= cost)).alias("allowed"),
-        (sold >= stock * policy.sell_through).alias("clears"),
         F.round(margin, 2).alias("margin"),
         (100 - discount).alias("percent_kept"),
         F.round(sold, 2).alias("sold"),
@@ -102,47 +125,49 @@ def _outlook(discount: Column, policy: MarkdownPolicy) -> Column:
 def choose_discounts(
     demand: DataFrame, terms: DataFrame, stock: DataFrame, policy: MarkdownPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The discount for each card of a priced SKU, with what it is expected to sell and earn, and why."""
+    """The discount for each card of a priced SKU, what it should sell and earn, and the ``outlook`` for its stock."""
     cards = lookup(demand, terms.join(stock, "mdc", "left"), ["mdc"], "inner")
     cards = cards.withColumn("stock_units", F.round(or_zero("sku_units") * F.col("share"), 2))
-    outlooks = F.transform(F.lit([0, *policy.discounts]), lambda discount: _outlook(discount, policy))
+    can_sell = (F.col("stock_units") > 0) & (F.col("daily_orders") > 0)
+    discounts = F.when(can_sell, F.lit([0, *policy.discounts])).otherwise(F.lit([0]))
     best = F.col("best")
-    reasons = {
+    outlooks = {
         "no_stock": F.col("stock_units") == 0,
         "no_orders": F.col("daily_orders") == 0,
-        "clears": best["clears"],
+        "sells_out": best["sold"] >= F.col("stock_units"),
     }
-    return cards.withColumn("best", F.array_max(outlooks)).select(
+    return cards.withColumn("best", F.array_max(F.transform(discounts, lambda each: _outlook(each, policy)))).select(
         "mdc",
         "nm_id",
         "price",
         (100 - best["percent_kept"]).cast("long").alias("discount"),
-        F.col("cost").try_cast(MONEY).alias("unit_cost"),
+        F.col("cost").try_cast(MONEY).alias("assumed_cost"),
         "stock_units",
         best["sold"].alias("expected_units"),
         best["margin"].alias("expected_margin"),
-        first_label(reasons, "leaves_stock").alias("reason"),
+        first_label(outlooks, "leaves_stock").alias("outlook"),
     )
 
 
 def as_discount_sheet(plan: DataFrame, source_file: str) -> DataFrame:
     """Put a plan in card order under a file name, so that it can be checked and queued like any sheet."""
-    numbered = number_rows(plan, [F.col("nm_id")], "row_no")
-    return numbered.select(F.lit(source_file).alias("source_file"), (F.col("row_no") - 1).alias("row_no"), *plan.columns)
+    numbered = number_rows(plan, [F.col("nm_id")], "row_no").withColumn("row_no", F.col("row_no") - 1)
+    return numbered.select(F.lit(source_file).alias("source_file"), "row_no", *plan.columns)
 
 
 def markdown_plan(
     spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY, policy: MarkdownPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """A discount sheet for all cards that sells the stock down without going below cost."""
-    price_list, price_base, cards, journey = read_tables(
-        spark, data_dir, "price_list", "price_base", "cards", "customer_journey"
-    )
-    remaining, balances = read_tables(spark, data_dir, "warehouse_remaining", "store_balances")
-    observations = priced_card_days(journey.where(before("journey_date", business_day)), cards, price_list)
+    price_list, price_base, cards = read_tables(spark, data_dir, "price_list", "price_base", "cards")
+    journey = read_table(spark, data_dir, "customer_journey").where(before("journey_date", business_day))
+    since = business_day - timedelta(DEMAND_DAYS)
+    remaining, balances = read_tables(spark, data_dir, "warehouse_remaining", "store_balances", since=since)
+    periods = cut_lineage(plausible_periods(price_list, price_base, business_day))
+    responses = fit_order_response(priced_card_days(journey, cards, periods), price_base)
     plan = choose_discounts(
         card_demand(cards, journey, business_day),
-        sku_terms(price_list, price_base, fit_elasticities(observations, price_base), business_day),
+        sku_terms(periods, price_base, responses),
         stock_to_clear(remaining, balances, business_day, policy.season_days),
         policy,
     )

@@ -80,4 +80,5 @@ def score_stockout_risk(balances: DataFrame, first_day: date) -> DataFrame:
 
 def stockout_risk(spark: SparkSession, data_dir: str, first_day: date = DEFAULT_DAY - ONE_WEEK) -> DataFrame:
     """Which shelves to refill first; by default for the last full week, which can be checked."""
-    return score_stockout_risk(read_table(spark, data_dir, "store_balances"), first_day)
+    since = first_day - timedelta(LOOK_BACK_DAYS + HORIZON_DAYS)
+    return score_stockout_risk(read_table(spark, data_dir, "store_balances", since), first_day)

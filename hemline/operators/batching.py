@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from hemline.operators.numbering import number_rows, number_within
 
 
-def _batch_no(size: int) -> Column:
+def batch_no(item_no: Column, size: int) -> Column:
+    """The batch of an item, both counted from 1."""
     if size < 1:
         raise ValueError(f"A batch holds at least one item, not {size}")
-    return F.call_function("div", F.col("_item_no") - 1, F.lit(size)) + 1
+    return F.call_function("div", item_no - 1, F.lit(size)) + 1
 
 
-def _pack(items: DataFrame, batch_no: Column) -> DataFrame:
+def _pack(items: DataFrame, request_no: Column) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.when(F.col("item").isNotNull(), F.struct("item_key", "item"))))
-    return items.groupBy("request_ref", batch_no.alias("request_no")).agg(
+    return items.groupBy("request_ref", request_no.alias("request_no")).agg(
         F.count("item").alias("item_count"),
         F.min("item_key").alias("first_key"),
         F.max("item_key").alias("last_key"),
@@ -29,14 +30,12 @@ def _pack(items: DataFrame, batch_no: Column) -> DataFrame:
 
 def batch_by_position(items: DataFrame, size: int) -> DataFrame:
     """Cut each run into batches of ``size``, where keys are row positions, such as those of a sheet."""
-    batch_no = _batch_no(size)
-    return _pack(number_within(items, "request_ref", "item_key", "_item_no"), batch_no)
+    return _pack(number_within(items, "request_ref", "item_key", "_item_no"), batch_no(F.col("_item_no"), size))
 
 
 def batch_by_key(items: DataFrame, size: int) -> DataFrame:
     """Cut a single run into batches of ``size``, where keys are any distinct integers, such as ids."""
-    batch_no = _batch_no(size)
-    return _pack(number_rows(items, [F.col("item_key")], "_item_no"), batch_no)
+    return _pack(number_rows(items, [F.col("item_key")], "_item_no"), batch_no(F.col("_item_no"), size))
 
 
 def batch_whole(items: DataFrame, runs: DataFrame) -> DataFrame:

@@ -44,18 +44,18 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> D
 
 @dataclass(frozen=True)
 class Screened:
-    """Rows that have been checked. ``judged`` is the input with a ``reason``, null for sound rows."""
+    """Rows that have been checked. ``marked`` is the input with a ``reason``, null for sound rows."""
 
-    judged: DataFrame
+    marked: DataFrame
     accepted: DataFrame
 
     @property
     def refused(self) -> DataFrame:
         """The faulty rows as they came, each with its ``reason``."""
-        return self.judged.where(F.col("reason").isNotNull())
+        return self.marked.where(F.col("reason").isNotNull())
 
 
 def screen(rows: DataFrame, faults: Mapping[str, Column], *columns: ColumnOrName) -> Screened:
     """Refuse each row for the first of ``faults`` that it has, and select ``columns`` from the others."""
-    judged = rows.withColumn("reason", first_label(faults))
-    return Screened(judged, judged.where(F.col("reason").isNull()).select(*columns))
+    marked = rows.withColumn("reason", first_label(faults))
+    return Screened(marked, marked.where(F.col("reason").isNull()).select(*columns))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.operators.joins import lookup
-from hemline.scratch import cut_lineage
+from hemline.scratch import written
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     pairs = memberships.select(node, link).dropna().distinct()
     hubs = pairs.groupBy(link).agg(F.min(node).alias("low"), F.count("*").alias("size"))
     spokes = lookup(pairs, hubs.where(F.col("size") > 1), [link], "inner")
-    edges = cut_lineage(spokes.select(F.col(node).alias("high"), "low").where("high > low").distinct())
+    edges = written(spokes.select(F.col(node).alias("high"), "low").where("high > low").distinct())
     while not _only_stars(edges):
-        edges = cut_lineage(_small_star(_large_star(edges)).distinct())
+        edges = written(_small_star(_large_star(edges)).distinct())
     return edges.select(F.explode(F.array("high", "low")).alias(node), F.col("low").alias("component")).distinct()

@@ -16,51 +16,45 @@ from hemline.operators.ranking import one_per_key
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
-def _supplied(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The target's columns that the changes fill. Databases may report names in another case."""
-    offered = {name.lower() for name in changes.columns} - {key.lower() for key in keys}
+def _supplied(target: DataFrame, changes: DataFrame) -> list[str]:
+    """The target's columns that the changes have too. A database may report names in another case."""
+    offered = {name.lower() for name in changes.columns}
     return [name for name in target.columns if name.lower() in offered]
 
 
-def _new_values(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    aligned = conform(one_per_key(changes, keys, order), target.schema)
-    return aligned.select(*keys, F.struct(*_supplied(target, changes, keys)).alias("_new"))
+def _new_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each changed key, with its row in the target's shape as the struct ``_new``."""
+    return conform(one_per_key(changes, keys, order), target.schema).select(*keys, F.struct("*").alias("_new"))
 
 
-def _overwritten(target: DataFrame, supplied: Sequence[str], applies: Column) -> list[Column]:
+def _overwritten(target: DataFrame, names: Sequence[str], applies: Column) -> list[Column]:
     columns = {name: F.col(name) for name in target.columns}
-    columns |= {name: F.when(applies, F.col("_new")[name]).otherwise(F.col(name)) for name in supplied}
+    columns |= {name: F.when(applies, F.col("_new")[name]).otherwise(F.col(name)) for name in names}
     return [column.alias(name) for name, column in columns.items()]
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Replace matched rows whole and insert the others. Columns not supplied become null."""
-    replacements = conform(one_per_key(changes, keys, order), target.schema)
-    return replacements.unionByName(target.join(changes.select(*keys).distinct(), list(keys), "left_anti"))
+    both = target.join(_new_rows(target, changes, keys, order), list(keys), "full")
+    return both.select(*_overwritten(target, target.columns, F.col("_new").isNotNull()))
 
 
-def upsert_columns(
-    target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
-) -> DataFrame:
+def upsert_columns(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Overwrite the supplied columns of matched rows, nulls included, and insert the other rows."""
-    both = target.join(_new_values(target, changes, keys, order), list(keys), "full")
-    return both.select(*_overwritten(target, _supplied(target, changes, keys), F.col("_new").isNotNull()))
+    both = target.join(_new_rows(target, changes, keys, order), list(keys), "full")
+    return both.select(*_overwritten(target, _supplied(target, changes), F.col("_new").isNotNull()))
 
 
 def update_matched(
-    target: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str] = (),
-    only_later: bool = False,
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = (), only_later: bool = False
 ) -> DataFrame:
     """Overwrite the supplied columns of every matched row, nulls included, and insert nothing.
 
-    The target may repeat a key. With ``only_later`` it keeps the ``order`` columns too, and a row
-    yields only to a change that comes after the one that set it.
+    Unlike that of an upsert, the target may repeat a key. With ``only_later`` it keeps the ``order``
+    columns too, and a row yields only to a change that comes after the one that set it.
     """
     applies = F.col("_new").isNotNull()
     if only_later:
         applies &= F.struct(*(F.col("_new")[name].alias(name) for name in order)) > F.struct(*order)
-    matched = lookup(target, _new_values(target, changes, keys, order), keys)
-    return matched.select(*_overwritten(target, _supplied(target, changes, keys), applies))
+    matched = lookup(target, _new_rows(target, changes, keys, order), keys)
+    return matched.select(*_overwritten(target, _supplied(target, changes), applies))

@@ -4,11 +4,14 @@ The rows are cut into ordered slices. Each slice numbers its own rows, and the s
 before it give its offset.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType
 
+from hemline.operators.spreading import spread
 from hemline.scratch import cut_lineage
 
 # The most rows of one group that are sorted together: 2 ** 16.
@@ -25,7 +28,7 @@ def number_within(
     """
     sliced = rows.withColumn("_slice", F.shiftright(position, slice_bits))
     so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_slice"))
-    offsets = sliced.groupBy(group, "_slice").count().select(group, "_slice", (so_far - F.col("count")).alias("_offset"))
+    offsets = sliced.groupBy(group, "_slice").count().withColumn("_offset", so_far - F.col("count")).drop("count")
     in_slice = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(position))
     return (
         sliced.withColumn("_in_slice", in_slice)
@@ -50,20 +53,20 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 def _summaries(slices: DataFrame, *measures: Column) -> list[Row]:
     """One row per slice, in order: as many as the sort had partitions, whatever the table's size."""
-    summary = slices.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"), *measures)
-    return sorted(summary.collect(), key=lambda row: row["_slice"])
+    by_slice = slices.groupBy(F.col("_slice").alias("slice"))
+    return sorted(by_slice.agg(F.count("*").alias("size"), F.min("_id").alias("first_id"), *measures).collect())
 
 
-def _by_slice(values: dict) -> Column:
-    return F.array(*(F.lit(values.get(index)) for index in range(max(values, default=0) + 1)))[F.col("_slice")]
+def _by_slice(numbers: Mapping[int, object], data_type: DataType) -> Column:
+    """The number of a row's slice. They travel as one text, since there may be many thousands."""
+    listed = ",".join(str(numbers.get(index, 0)) for index in range(max(numbers, default=0) + 1))
+    return F.split(F.lit(listed), ",").cast(ArrayType(data_type))[F.col("_slice")]
 
 
 def _row_number(summaries: Sequence[Row]) -> Column:
-    shifts, seen = {}, 0
-    for summary in summaries:
-        shifts[summary["_slice"]] = seen + 1 - summary.first_id
-        seen += summary.size
-    return F.col("_id") + _by_slice(shifts).cast("long")
+    starts = accumulate((summary.size for summary in summaries), initial=1)
+    shifts = {summary.slice: start - summary.first_id for summary, start in zip(summaries, starts)}
+    return F.col("_id") + _by_slice(shifts, LongType())
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -76,15 +79,21 @@ def accumulate_rows(rows: DataFrame, order: Sequence[Column], name: str, value:
     """Number rows like ``number_rows``, and add ``running_total`` and ``grand_total`` of a non-null value."""
     slices = _sorted_slices(rows, order)
     summaries = _summaries(slices, F.sum(value).alias("total"))
-    carried, total = {}, 0
-    for summary in summaries:
-        carried[summary["_slice"]] = total
-        total += summary.total
+    totals = list(accumulate((summary.total for summary in summaries), initial=0))
     total_type = slices.select(F.sum(value)).schema[0].dataType
+    carried = _by_slice({summary.slice: total for summary, total in zip(summaries, totals)}, total_type)
     in_slice = Window.partitionBy("_slice").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
     return slices.select(
         *rows.columns,
         _row_number(summaries).alias(name),
-        (_by_slice(carried).cast(total_type) + F.sum(value).over(in_slice)).alias("running_total"),
-        F.lit(total).cast(total_type).alias("grand_total"),
+        (carried + F.sum(value).over(in_slice)).alias("running_total"),
+        F.lit(totals[-1]).cast(total_type).alias("grand_total"),
     )
+
+
+def count_up(rows: DataFrame, last: str, name: str, slice_bits: int = SLICE_BITS) -> DataFrame:
+    """Repeat each row with the numbers from 1 to its positive ``last``; long series spread over many tasks."""
+    size = 2**slice_bits
+    slices = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(size))))
+    numbers = F.sequence("_first", F.least(last, F.col("_first") + (size - 1)))
+    return spread(slices, *slices.columns).select(*rows.columns, F.explode(numbers).alias(name))

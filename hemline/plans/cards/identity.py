@@ -22,8 +22,10 @@ CODE_COLUMNS = {
     "warehouse_remaining": "mdk",
 }
 
-# 2 ** 16 retained hashes give a standard error of about 0.4%.
-OVERLAP_SKETCH_BITS = 16
+# 2 ** 15 retained hashes give a standard error of about 0.6%. The sketches of a scan's tasks are first
+# merged in this many groups, so that the last task gets a bounded number however large the scan is.
+OVERLAP_SKETCH_BITS = 15
+SKETCH_MERGE_GROUPS = 256
 
 
 def _all_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,10 +51,11 @@ def find_spelling_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def estimate_overlap(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct and shared codes for each pair of tables, from one theta sketch per table."""
-    code = F.xxhash64(fold_code("code"))
-    sketches = _all_codes(tables).agg(
-        *(F.theta_sketch_agg(F.when(F.col("origin") == name, code), OVERLAP_SKETCH_BITS).alias(name) for name in tables)
-    )
+    sketch = F.theta_sketch_agg(F.xxhash64(fold_code("code")), OVERLAP_SKETCH_BITS)
+    codes = _all_codes(tables).withColumn("group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+    groups = codes.groupBy("origin", "group").agg(sketch.alias("sketch"))
+    own = {name: F.when(F.col("origin") == name, F.col("sketch")) for name in tables}
+    sketches = groups.agg(*(F.theta_union_agg(own[name], OVERLAP_SKETCH_BITS).alias(name) for name in tables))
 
     def compare(left: str, right: str) -> Column:
         sizes = F.theta_sketch_estimate(left), F.theta_sketch_estimate(right)

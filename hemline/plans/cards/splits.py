@@ -1,22 +1,29 @@
 """Models whose cards lie in several bundles, so that shoppers see only some colours on each page."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.columns import distinct_array, holds
 from hemline.functions.payloads import MERGE_BODY, merge_body
+from hemline.operators.batching import batch_no
 from hemline.operators.joins import lookup
+from hemline.operators.numbering import number_rows
 from hemline.plans.cards.listing import readable_cards
 from hemline.sources.tables import read_table
 
 
-def cards_of_split_models(readable: DataFrame) -> DataFrame:
-    """The readable cards of split models, with the model's smallest bundle as ``target_imt``.
+def merge_targets(readable: DataFrame) -> DataFrame:
+    """Each split model with its smallest bundle as ``target_imt``.
 
-    Split models are found from two numbers each, so no list is ever built for a model that is whole.
+    Two numbers per model decide it, so no list is ever built for a model that is whole.
     """
     extremes = readable.groupBy("model_code").agg(F.min("imt_id").alias("target_imt"), F.max("imt_id").alias("last"))
-    targets = extremes.where(F.col("target_imt") < F.col("last")).drop("last")
+    return extremes.where(F.col("target_imt") < F.col("last")).drop("last")
+
+
+def cards_of_split_models(readable: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """The readable cards of the models in ``targets``, by default all split ones, each with its ``target_imt``."""
+    targets = merge_targets(readable) if targets is None else targets
     return lookup(readable, targets, ["model_code"], "inner", nulls_match=True)
 
 
@@ -35,12 +42,11 @@ def describe_split_models(readable: DataFrame) -> DataFrame:
     )
 
 
-def build_merge_requests(readable: DataFrame) -> DataFrame:
-    """One outbox row per split model that moves all its cards into its smallest bundle."""
-    members = cards_of_split_models(readable).groupBy("model_code", "target_imt")
-    return members.agg(distinct_array("nm_id").alias("cards")).select(
+def _as_requests(members: DataFrame, request_no: Column) -> DataFrame:
+    groups = members.groupBy("model_code", "target_imt", request_no.cast("long").alias("request_no"))
+    return groups.agg(distinct_array("nm_id").alias("cards")).select(
         F.col("model_code").alias("request_ref"),
-        F.lit(1).cast("long").alias("request_no"),
+        "request_no",
         F.size("cards").cast("long").alias("item_count"),
         F.array_min("cards").alias("first_key"),
         F.array_max("cards").alias("last_key"),
@@ -48,11 +54,26 @@ def build_merge_requests(readable: DataFrame) -> DataFrame:
     )
 
 
+def build_merge_requests(readable: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """One outbox row per split model that moves all its cards into its smallest bundle."""
+    return _as_requests(cards_of_split_models(readable, targets), F.lit(1))
+
+
+def build_bounded_merge_requests(readable: DataFrame, size: int) -> DataFrame:
+    """The same moves with at most ``size`` cards to a request, so that no model is too large for one row."""
+    members = cards_of_split_models(readable).select("model_code", "target_imt", "nm_id").distinct()
+    numbered = number_rows(members, [F.asc("model_code"), F.asc_nulls_last("nm_id")], "list_no")
+    starts = numbered.groupBy("model_code").agg(F.min("list_no").alias("first_no"))
+    placed = lookup(numbered, starts, ["model_code"], "inner", nulls_match=True)
+    return _as_requests(placed, batch_no(F.col("list_no") - F.col("first_no") + 1, size))
+
+
 def unpack_merge_requests(requests: DataFrame) -> DataFrame:
     """Outbox rows by ``model_code``, with ``target_imt`` and ``nm_ids`` read back from their JSON."""
     body = F.from_json("request_body", MERGE_BODY)
     return requests.select(
         F.col("request_ref").alias("model_code"),
+        "request_no",
         body["targetIMT"].alias("target_imt"),
         body["nmIDs"].alias("nm_ids"),
         F.col("item_count").alias("card_count"),

@@ -28,6 +28,15 @@ SELECT *, EXISTS (SELECT 1 FROM members o WHERE o.nm_id = m.nm_id AND o.model_co
           AS contested
 FROM members m WHERE nm_id IS NOT NULL AND from_imt IS DISTINCT FROM to_imt"""
 
+MERGE_FOLLOW_UP = f"""
+SELECT model_code, bundle_ids[1] AS target_imt,
+       CASE WHEN count(reply_id) = 0 THEN 'not_sent'
+            WHEN bool_or(http_status BETWEEN 200 AND 299) THEN 'split_again' ELSE 'failing' END AS status,
+       count(DISTINCT reply_id) AS attempts,
+       first(http_status ORDER BY received_at DESC, reply_id DESC) AS last_status
+FROM ({SPLIT_MODELS}) LEFT JOIN market_replies ON feed = 'merge' AND request_ref = model_code
+GROUP BY model_code, target_imt"""
+
 MIXED_BUNDLES = f"""
 WITH members AS (
     SELECT *, count(DISTINCT nm_id) OVER (PARTITION BY imt_id, model_code) AS share

@@ -62,7 +62,7 @@ def count_export_outcomes(export: DataFrame, journey: DataFrame) -> DataFrame:
             F.count_if(~differs).alias("unchanged_rows"),
         )
     )
-    files = screened.judged.groupBy("source_file").agg(
+    files = screened.marked.groupBy("source_file").agg(
         F.count("*").alias("row_count"), F.count("reason").alias("invalid_rows")
     )
     overruled = (F.col("row_count") - F.col("invalid_rows") - F.col("winning_rows")).alias("overruled_rows")

@@ -30,7 +30,8 @@ def prioritise_merges(cards: DataFrame, journey: DataFrame, business_day: date)
             or_zero(F.sum("view_count")).alias("view_count"),
         )
     )
-    return number_rows(models, [F.desc("order_amount"), F.desc("view_count"), F.asc_nulls_last("model_code")], "send_no")
+    best_first = [F.desc("order_amount"), F.desc("view_count"), F.asc_nulls_last("model_code")]
+    return number_rows(models, best_first, "send_no")
 
 
 def find_unmet_demand(cards: DataFrame, journey: DataFrame, position: DataFrame, business_day: date) -> DataFrame:
@@ -58,8 +59,11 @@ def measure_price_cuts(price_list: DataFrame, cards: DataFrame, journey: DataFra
         .agg(F.count("*").alias("days"), F.sum("order_count").alias("orders"))
     )
     # Listing the few days around each cut turns a range join into a join on equal keys.
-    around = cuts.withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))
-    observed = around.withColumn("journey_date", F.date_add("cut_date", "offset")).join(sku_days, ["mdc", "journey_date"])
+    observed = (
+        cuts.withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))
+        .withColumn("journey_date", F.date_add("cut_date", "offset"))
+        .join(sku_days, ["mdc", "journey_date"])
+    )
     sides = {"before": F.col("offset") < 0, "after": F.col("offset") >= 0}
     sums = [
         F.sum(F.when(on_side, F.col(measure))).alias(f"{measure}_{side}")

@@ -28,7 +28,7 @@ CORRECTED_CARD_DAYS = _card_days(f"({CORRECTED_FUNNEL})")
 LAST_WEEK = f"SELECT * FROM ({CARD_DAYS}) WHERE journey_date BETWEEN DATE '2024-01-08' AND DATE '2024-01-14'"
 
 FUNNEL_EXPORT_OUTCOMES = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT source_file,
            CASE WHEN NOT valid THEN 'invalid' WHEN place > 1 THEN 'overruled'
                 WHEN count(j.nm_id) = 0 THEN 'unmatched'
@@ -41,7 +41,7 @@ SELECT source_file, count(*) AS row_count,
        count(*) FILTER (outcome = 'unmatched') AS unmatched_rows,
        count(*) FILTER (outcome = 'changed') AS changed_rows,
        count(*) FILTER (outcome = 'unchanged') AS unchanged_rows
-FROM judged GROUP BY source_file"""
+FROM marked GROUP BY source_file"""
 
 MODEL_FUNNEL_WEEKLY = f"""
 SELECT {model("code")} AS model_code, date_trunc('week', journey_date)::DATE AS week_start,
@@ -69,7 +69,8 @@ SELECT nm_id, revenue, rank_no, reached::DOUBLE / total::DOUBLE AS running_share
 FROM ranked"""
 
 MERGE_PRIORITY = f"""
-WITH members AS (SELECT model_code, bundle_ids[1] AS target_imt, unnest(nm_ids)::VARCHAR AS nm_id FROM ({SPLIT_MODELS})),
+WITH members AS (
+    SELECT model_code, bundle_ids[1] AS target_imt, unnest(nm_ids)::VARCHAR AS nm_id FROM ({SPLIT_MODELS})),
 models AS (
     SELECT model_code, target_imt, coalesce(sum(order_amount), 0) AS order_amount,
            coalesce(sum(view_count), 0)::BIGINT AS view_count

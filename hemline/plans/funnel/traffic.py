@@ -52,10 +52,10 @@ def find_view_spikes(days: DataFrame, look_back: int = 14, min_history: int = 7,
     history = viewed.withColumn("history", F.sort_array(F.collect_list("view_count").over(recent)))
     size = F.size("history")
     middle = [F.get("history", F.shiftright(index, 1)).cast("double") for index in (size - 1, size)]
-    judged = history.select(
+    marked = history.select(
         *CARD_DAY, "view_count", (sum(middle) / 2).alias("usual_views"), size.cast("long").alias("history_days")
     )
-    return judged.where((F.col("history_days") >= min_history) & (F.col("view_count") > factor * F.col("usual_views")))
+    return marked.where((F.col("history_days") >= min_history) & (F.col("view_count") > factor * F.col("usual_views")))
 
 
 def class_by_revenue(journey: DataFrame) -> DataFrame:

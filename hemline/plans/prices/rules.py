@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hemline.functions.columns import ColumnOrName, as_column
 from hemline.functions.pricing import zone_brand
+from hemline.plans.prices.costs import CostOrder
 
 
 @dataclass(frozen=True)
@@ -14,11 +15,13 @@ class PriceRules:
     """A shop price is listed in the first zone of the SKU's own brand, for a SKU that is not excluded.
 
     With ``case_blind``, text is compared as by a database that ignores case and trailing spaces.
+    ``cost_order`` says how a SKU's lots are ranked to find its cost.
     """
 
     zone_suffix: str = "ПЗ1"
     excluded_codes: tuple[str, ...] = ("YW607-01X",)
     case_blind: bool = False
+    cost_order: CostOrder = "text"
 
     def comparable(self, text: ColumnOrName) -> Column:
         """The form in which a text takes part in comparisons."""

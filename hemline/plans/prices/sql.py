@@ -51,7 +51,7 @@ _DIFFERING = ", ".join(f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{nam
 
 PRICE_BASE_CHANGES = f"""
 WITH offered AS (SELECT DISTINCT mdc FROM ({PRICE_BASE_EXTRACT})),
-judged AS (
+marked AS (
     SELECT coalesce(o.mdc, b.mdc) AS mdc,
            list_filter([{_DIFFERING}], lambda name: name IS NOT NULL) AS differing,
            CASE WHEN o.mdc IS NOT NULL AND a.mdc IS NULL THEN 'refused' WHEN b.mdc IS NULL THEN 'new'
@@ -61,7 +61,7 @@ judged AS (
     FROM offered o LEFT JOIN ({ACCEPTED_PRICES}) a ON a.mdc = o.mdc FULL JOIN price_base b ON b.mdc = o.mdc)
 SELECT mdc, coalesce(one_sided, if(len(differing) > 0, 'changed', 'same')) AS change_kind,
        if(one_sided IS NULL, differing, []) AS changed_columns, old_price, new_price, old_cost, new_cost
-FROM judged"""
+FROM marked"""
 
 MONEY_TEXT_VALUES = f"""
 SELECT origin, raw_text, {money("raw_text")} AS amount, count(*) AS row_count

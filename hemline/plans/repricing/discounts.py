@@ -58,6 +58,7 @@ def latest_card_prices(sheet: DataFrame) -> DataFrame:
 def changed_card_prices(changes: DataFrame, cards: DataFrame, sheet: DataFrame) -> DataFrame:
     """The new shop price of every card whose SKU was repriced, with the discount the card last had."""
     repriced = changes.where((F.col("new_price") > 0) & ~F.col("new_price").eqNullSafe(F.col("old_price")))
-    prices = lookup(card_skus(cards), repriced, ["mdc"], "inner").groupBy("nm_id").agg(F.max("new_price").alias("price"))
+    listed = lookup(card_skus(cards), repriced, ["mdc"], "inner")
+    prices = listed.groupBy("nm_id").agg(F.max("new_price").alias("price"))
     discounts = last_per_key(sheet.select(*SHEET_ORDER, "nm_id", "discount").dropna(), ["nm_id"], SHEET_ORDER)
     return prices.join(discounts, "nm_id", "left").select("nm_id", "price", or_zero("discount").alias("discount"))

@@ -7,6 +7,7 @@ from hemline.functions.columns import holds, or_zero
 from hemline.functions.days import calendar_day
 from hemline.functions.json_values import array_member, integer_member, is_object, parse_object, text_member
 from hemline.operators.joins import lookup
+from hemline.operators.numbering import count_up
 from hemline.operators.ranking import last_per_key
 from hemline.settings import REQUEST_SIZE
 from hemline.sources.schemas import SHEET_ORDER
@@ -20,10 +21,12 @@ def is_accepted() -> Column:
     return holds(F.col("http_status").between(200, 299))
 
 
-def _sale_replies(replies: DataFrame) -> DataFrame:
+def _sale_replies(replies: DataFrame, only_readable: bool = False) -> DataFrame:
     """Replies to sale-price requests with their parsed ``body``, null where it is no JSON object."""
     sale = replies.where(F.col("feed") == "sale").withColumnRenamed("request_ref", "source_file")
-    return sale.withColumn("body", parse_object("reply_body"))
+    body = parse_object("reply_body")
+    # Exploding drops the unreadable ones without the second parse that a filter on the body would cost.
+    return sale.withColumn("body", F.explode(F.array_compact(F.array(body))) if only_readable else body)
 
 
 def _item_errors() -> Column:
@@ -56,7 +59,9 @@ def summarise_sale_replies(replies: DataFrame) -> DataFrame:
 def count_item_errors(replies: DataFrame) -> DataFrame:
     """Item errors per day and error code, with the replies and SKUs that they concern."""
     listed = _sale_replies(replies).select(
-        "reply_id", calendar_day("received_at").alias("reply_date"), F.posexplode(_item_errors()).alias("index", "error")
+        "reply_id",
+        calendar_day("received_at").alias("reply_date"),
+        F.posexplode(_item_errors()).alias("index", "error"),
     )
     # A reply that was logged twice repeats its errors at the same index; real repeats differ in it.
     errors = listed.distinct().select("reply_id", "reply_date", "error.*")
@@ -69,7 +74,7 @@ def count_item_errors(replies: DataFrame) -> DataFrame:
 
 def find_refused_items(replies: DataFrame, sale_sheet: DataFrame) -> DataFrame:
     """The sheet rows that their file's last accepted, readable reply refuses, with its error codes."""
-    readable = _sale_replies(replies.where(is_accepted())).where(F.col("body").isNotNull())
+    readable = _sale_replies(replies.where(is_accepted()), only_readable=True)
     answers = readable.select("source_file", *REPLY_ORDER, _item_errors().alias("errors"))
     errors = last_per_key(answers, ["source_file"], REPLY_ORDER).select("source_file", F.inline("errors"))
     refused = errors.groupBy("source_file", F.col("sku").alias("nm_id")).agg(
@@ -78,19 +83,21 @@ def find_refused_items(replies: DataFrame, sale_sheet: DataFrame) -> DataFrame:
     return lookup(sale_sheet.select(*SHEET_ORDER, "nm_id", "mdc"), refused, ["source_file", "nm_id"], "inner")
 
 
+def summarise_attempts(replies: DataFrame, feed: str, *request: Column) -> DataFrame:
+    """For each request of a feed: whether it is ``done``, its number of ``attempts`` and its ``last_status``."""
+    answered = replies.where(F.col("feed") == feed).groupBy(*request)
+    return answered.agg(
+        F.bool_or(is_accepted()).alias("done"),
+        F.count_distinct("reply_id").alias("attempts"),
+        F.max_by("http_status", F.struct(*REPLY_ORDER)).alias("last_status"),
+    )
+
+
 def find_open_requests(discount_sheet: DataFrame, replies: DataFrame, size: int = REQUEST_SIZE) -> DataFrame:
     """The discount requests without an accepted reply. A file's row count alone tells its requests."""
     files = discount_sheet.groupBy("source_file").count()
-    requests = files.withColumn("request_no", F.explode(F.sequence(F.lit(1), F.ceil(F.col("count") / size))))
-    answers = (
-        replies.where(F.col("feed") == "discount")
-        .groupBy(F.col("request_ref").alias("source_file"), "request_no")
-        .agg(
-            F.bool_or(is_accepted()).alias("done"),
-            F.count_distinct("reply_id").alias("attempts"),
-            F.max_by("http_status", F.struct(*REPLY_ORDER)).alias("last_status"),
-        )
-    )
+    requests = count_up(files.withColumn("last_request", F.ceil(F.col("count") / size)), "last_request", "request_no")
+    answers = summarise_attempts(replies, "discount", F.col("request_ref").alias("source_file"), F.col("request_no"))
     unanswered = requests.join(answers, ["source_file", "request_no"], "left").where(~holds("done"))
     return unanswered.select(
         "source_file",

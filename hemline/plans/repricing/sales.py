@@ -58,9 +58,8 @@ def bounded_requests(rows: DataFrame, terms: SaleTerms, size: int = REQUEST_SIZE
 
 def unpack_sale_requests(requests: DataFrame) -> DataFrame:
     """The items in outbox rows, read back from their JSON and numbered from 1 within each request."""
-    bodies = requests.select(
-        F.col("request_ref").alias("source_file"), "request_no", F.inline(F.array(F.from_json("request_body", SALE_BODY)))
-    )
+    body = F.from_json("request_body", SALE_BODY)
+    bodies = requests.select(F.col("request_ref").alias("source_file"), "request_no", F.inline(F.array(body)))
     items = bodies.select("source_file", "request_no", "partner_id", F.posexplode("items").alias("index", "item"))
     return items.select(
         "source_file",

@@ -13,7 +13,9 @@ from hemline.operators.joins import lookup
 from hemline.operators.ranking import top_per_key
 from hemline.plans.stock.snapshots import PAIR, daily_units
 from hemline.settings import DEFAULT_DAY
-from hemline.sources.tables import read_table, read_tables
+from hemline.sources.tables import read_table
+
+IDLE_DAYS = 14
 
 
 def _adjacent_units(offset: int) -> Column:
@@ -57,7 +59,7 @@ def estimate_cover(balances: DataFrame, business_day: date) -> DataFrame:
 
 
 def rank_idle_stock(
-    balances: DataFrame, price_base: DataFrame, business_day: date, idle_days: int = 14, top: int = 5
+    balances: DataFrame, price_base: DataFrame, business_day: date, idle_days: int = IDLE_DAYS, top: int = 5
 ) -> DataFrame:
     """Each store's ``top`` SKUs by cost among those whose units have not changed for ``idle_days``."""
     days = daily_units(balances.where(in_days_before("end_period", business_day, idle_days)))
@@ -78,10 +80,11 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_days_of_cover(spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY) -> DataFrame:
-    """How long each store's stock of a SKU will last, judged from balances alone."""
+    """How long each store's stock of a SKU will last, worked out from balances alone."""
     return estimate_cover(read_table(spark, data_dir, "store_balances"), business_day)
 
 
 def idle_store_stock(spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY) -> DataFrame:
     """The five SKUs per store that tie up the most money without having moved for two weeks."""
-    return rank_idle_stock(*read_tables(spark, data_dir, "store_balances", "price_base"), business_day)
+    balances = read_table(spark, data_dir, "store_balances", since=business_day - timedelta(IDLE_DAYS))
+    return rank_idle_stock(balances, read_table(spark, data_dir, "price_base"), business_day)

@@ -11,7 +11,7 @@ from hemline.functions.days import ONE_DAY, before
 from hemline.operators.joins import lookup
 from hemline.plans.stock.snapshots import PAIR, daily_units, store_stock, warehouse_stock, with_folded_codes
 from hemline.settings import DEFAULT_DAY
-from hemline.sources.tables import read_tables
+from hemline.sources.tables import read_table, read_tables
 
 
 def warehouse_units(remaining: DataFrame, business_day: date) -> DataFrame:
@@ -64,7 +64,8 @@ def allocate_refills(remaining: DataFrame, balances: DataFrame, business_day: da
 
 def network_stock_position(spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY) -> DataFrame:
     """One stock figure per SKU over the whole network."""
-    return stock_position(*read_tables(spark, data_dir, "warehouse_remaining", "store_balances"), business_day)
+    sources = read_tables(spark, data_dir, "warehouse_remaining", "store_balances", since=business_day - ONE_DAY)
+    return stock_position(*sources, business_day)
 
 
 def stocked_without_card(spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY) -> DataFrame:
@@ -75,4 +76,5 @@ def stocked_without_card(spark: SparkSession, data_dir: str, business_day: date
 
 def store_refill_allocation(spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY) -> DataFrame:
     """A refill proposal for sold-out stores that never exceeds what the warehouse holds."""
-    return allocate_refills(*read_tables(spark, data_dir, "warehouse_remaining", "store_balances"), business_day)
+    remaining = read_table(spark, data_dir, "warehouse_remaining", since=business_day)
+    return allocate_refills(remaining, read_table(spark, data_dir, "store_balances"), business_day)

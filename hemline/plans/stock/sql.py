@@ -26,7 +26,8 @@ WHERE raw_text IS NOT NULL AND ({without_spaces("raw_text")} = '' OR {quantity("
 GROUP BY origin, raw_text"""
 
 WAREHOUSE_STOCK_CHANGES = f"""
-WITH parsed AS (SELECT *, remaining_at::DATE AS day, coalesce({quantity("total")}, 0) AS units FROM warehouse_remaining),
+WITH parsed AS (
+    SELECT *, remaining_at::DATE AS day, coalesce({quantity("total")}, 0) AS units FROM warehouse_remaining),
 totals AS (
     SELECT mdk AS mdc, barcode,
            round(sum(units) FILTER (day = DATE '2024-01-14'), 3) AS old_total,

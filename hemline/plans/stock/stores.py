@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.columns import holds
-from hemline.functions.days import before, calendar_day, previous_day, week_start
+from hemline.functions.days import ONE_DAY, before, calendar_day, previous_day, week_start
 from hemline.functions.numbers import MONEY_TOTAL
 from hemline.operators.joins import lookup
 from hemline.operators.subtotals import subtotals
 from hemline.plans.stock.snapshots import PAIR_NAMES, complete_balances, daily_units, with_folded_codes
 from hemline.settings import DEFAULT_DAY
-from hemline.sources.tables import read_table, read_tables
+from hemline.sources.tables import read_table
 
 # 2 ** 15 registers give a standard error of about 0.6%.
 ASSORTMENT_SKETCH_BITS = 15
@@ -72,7 +72,8 @@ def estimate_assortment(balances: DataFrame) -> DataFrame:
 
 def stock_valuation(spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY) -> DataFrame:
     """What the stores' stock is worth, per store and department, with subtotals."""
-    return value_stock(*read_tables(spark, data_dir, "store_balances", "price_base"), business_day)
+    balances = read_table(spark, data_dir, "store_balances", since=business_day - ONE_DAY)
+    return value_stock(balances, read_table(spark, data_dir, "price_base"), business_day)
 
 
 def store_feed_gaps(spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY) -> DataFrame:

@@ -43,4 +43,5 @@ def unreadable_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_stock_changes(spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY) -> DataFrame:
     """What arrived in the warehouse, left it or changed in quantity overnight."""
-    return compare_warehouse_days(read_table(spark, data_dir, "warehouse_remaining"), business_day)
+    remaining = read_table(spark, data_dir, "warehouse_remaining", since=business_day - ONE_DAY)
+    return compare_warehouse_days(remaining, business_day)

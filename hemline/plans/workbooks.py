@@ -2,19 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.sources.sheets import check_headers, list_cells, list_unreadable
+from hemline.sources.sheets import check_headers, list_unreadable
 from hemline.sources.tables import read_table
 from hemline.sources.xlsx import decode_workbooks
 
 
-def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-empty cell of every readable workbook, as stored, so that any sheet can be queried.
-
-    Damaged files give no cells; ``unreadable_workbooks`` reports them.
-    """
-    return list_cells(decode_workbooks(read_table(spark, data_dir, "workbooks")))
-
-
 def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that have to be uploaded again, each with what is wrong with it."""
     return list_unreadable(decode_workbooks(read_table(spark, data_dir, "workbooks")))

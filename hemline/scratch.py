@@ -37,6 +37,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and read them back, for use in loops.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies, so that after a dozen
+    passes planning alone takes minutes. A written table is known by its true size.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that runs several actions on them. Lost blocks are recomputed."""

@@ -20,6 +20,9 @@ from hemline.operators.merge import Merge
 from hemline.sinks.journal import Journal
 from hemline.sources.files import Folder
 
+# Spark's name for the partition of rows whose partition column is null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 class EmptySnapshot(ValueError):
     """A load found no rows, which means that its source is late, not that the stock is gone."""
@@ -145,6 +148,8 @@ class RunningTable(_VersionedFolder):
                 return 0
             batches[batch.stream] = batch.number
         folder, count = self._write(changes)
+        if version and count == 0:
+            return 0
         schema_key = "change_schema" if version else "schema"
         folders = [*version.get("folders", ()), folder]
         following = {**version, "folders": folders, schema_key: changes.schema.jsonValue(), "batches": batches}
@@ -169,18 +174,24 @@ class RunningTable(_VersionedFolder):
 
 
 class DailyTable(_VersionedFolder):
-    """A history partitioned by a date column, in which a load replaces only the days it brings."""
+    """A table partitioned by a date column, in which a change rewrites only the days that it touches.
+
+    ``initial`` gives its rows until the first merge.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, day_column: str):
+    def __init__(self, spark: SparkSession, path: str, day_column: str, initial: Callable[[], DataFrame] | None = None):
         super().__init__(spark, path)
         self._day_column = day_column
+        self._initial = initial
 
     def days(self) -> list[date]:
-        """The days that the table holds."""
-        return sorted(map(date.fromisoformat, self._versions.last().get("days", ())))
+        """The days that have been published."""
+        return sorted(date.fromisoformat(day) for day in self._versions.last().get("days", ()) if day != _NO_DAY)
 
     def read(self) -> DataFrame:
         """All days. A filter on the day column prunes whole folders."""
+        if self._initial and not self.exists():
+            return self._initial()
         version = self._current()
         schema = StructType.fromJson(version["schema"])
         paths = [self._location(f"{folder}/{self._day_column}={day}") for day, folder in version["days"].items()]
@@ -189,7 +200,18 @@ class DailyTable(_VersionedFolder):
 
     def replace_days(self, rows: DataFrame) -> int:
         """Replace the days that occur in ``rows``, all at once. Returns the number of rows written."""
+        return self._publish(rows, self._versions.last())
+
+    def merge(self, changes: DataFrame, keys: Sequence[str], how: Merge) -> int:
+        """Apply a merge operator whose keys include the day column. Returns the table's new number of rows."""
         version = self._versions.last()
+        if not version:
+            return self._publish(how(self.read(), changes, keys), version)
+        touched = [day for (day,) in changes.select(self._day_column).distinct().collect()]
+        self._publish(how(self.read().where(F.col(self._day_column).isin(touched)), changes, keys), version)
+        return self.read().count()
+
+    def _publish(self, rows: DataFrame, version: dict) -> int:
         if version:
             rows = conform(rows, StructType.fromJson(version["schema"]))
         # Rebalancing gives each day few files, and still splits a day that is too large for one task.

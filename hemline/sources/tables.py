@@ -1,13 +1,23 @@
-"""The input tables of a data folder, in which ``<name>.parquet`` is a file or a folder of files."""
+"""The input tables of a data folder, in which ``<name>.parquet`` is a file or a folder of files.
+
+A table with a long history should be partitioned into ``day=yyyy-MM-dd`` folders by the day of its time
+column. Spark skips no row groups for filters on times without a zone, so only such folders keep a daily
+job from scanning all of the history.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hemline.functions.days import on_or_after
 from hemline.operators.checks import conform, require_columns
 from hemline.sources.files import Folder
 from hemline.sources.inbox import read_workbook_folder, stream_workbook_folder
 from hemline.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 
+DAY_PARTITION = "day"
+
 
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -18,21 +28,27 @@ def _is_inbox_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
     return name == "workbooks" and not Folder(spark, data_dir).has("workbooks.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema. No file is opened until the plan runs."""
+def read_table(spark: SparkSession, data_dir: str, name: str, since: date | None = None) -> DataFrame:
+    """An input table with its declared schema. No file is opened until the plan runs.
+
+    ``since`` says that the caller needs no earlier rows: it skips day folders, but filters nothing else.
+    """
     if _is_inbox_folder(spark, data_dir, name):
         return read_workbook_folder(spark, f"{data_dir}/{name}")
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
+    if DAY_PARTITION not in rows.columns:
+        return rows
+    return (rows.where(on_or_after(DAY_PARTITION, since)) if since else rows).drop(DAY_PARTITION)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str, since: date | None = None) -> list[DataFrame]:
     """Several input tables, in the order of ``names``."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return [read_table(spark, data_dir, name, since) for name in names]
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with whatever columns its files have."""
-    return spark.read.parquet(_table_path(data_dir, name))
+    return spark.read.parquet(_table_path(data_dir, name)).drop(DAY_PARTITION)
 
 
 def as_declared(rows: DataFrame, name: str) -> DataFrame:
@@ -41,11 +57,11 @@ def as_declared(rows: DataFrame, name: str) -> DataFrame:
     return conform(require_columns(rows, set(schema.names) - set(OPTIONAL_COLUMNS.get(name, ()))), schema)
 
 
-def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_checked(spark: SparkSession, data_dir: str, name: str, since: date | None = None) -> DataFrame:
     """Like ``read_table``, but fail if the files lack required columns, which would read as null."""
     if not _is_inbox_folder(spark, data_dir, name):
         as_declared(read_as_stored(spark, data_dir, name), name)
-    return read_table(spark, data_dir, name)
+    return read_table(spark, data_dir, name, since)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -56,4 +72,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if _is_inbox_folder(spark, data_dir, name):
         return stream_workbook_folder(spark, reader, f"{data_dir}/{name}")
     # As a glob, the path may name a single file as well as a folder.
-    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}", recursiveFileLookup=True)

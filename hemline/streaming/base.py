@@ -82,8 +82,11 @@ class Stream(ABC):
 class TableStream(Stream):
     """A stream that turns each batch into changes to running tables, which skip replayed batches."""
 
+    # A stream without Spark state that reads each batch only once has no need to cache it.
+    caches_batches = True
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming part of the plan. Its output is cached for each batch, so it should be narrow."""
+        """The streaming part of the plan."""
         return arrivals
 
     @abstractmethod
@@ -98,7 +101,11 @@ class TableStream(Stream):
         return RunningTable(self.run.spark, self._path(part), apply)
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        batch = Batch(self.name, batch_id)
+        if not self.caches_batches:
+            self.apply(rows, batch)
+            return
         with cached(rows):
             # State is committed only if the batch is computed in full, even when every write is skipped.
             rows.write.format("noop").mode("append").save()
-            self.apply(rows, Batch(self.name, batch_id))
+            self.apply(rows, batch)

@@ -43,6 +43,7 @@ class PriceStream(TableStream):
 
     name = "prices"
     source = "price_list"
+    caches_batches = False
 
     @property
     def price_base(self) -> RunningTable:
@@ -68,7 +69,8 @@ class PriceStream(TableStream):
         self.price_base.add(newest_prices(rows), batch)
 
     def read(self) -> DataFrame:
-        return self.price_base.read().select("mdc", "price_type", "price_retail", "priced_at", "unit_cost", "buyer_note")
+        skus = self.price_base.read()
+        return skus.select("mdc", "price_type", "price_retail", "priced_at", "unit_cost", "buyer_note")
 
 
 class CostStream(TableStream):

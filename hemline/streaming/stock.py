@@ -25,6 +25,7 @@ class StoreStockStream(TableStream):
 
     name = "store_stock"
     source = "store_balances"
+    caches_batches = False
 
     @property
     def stock(self) -> RunningTable:

@@ -84,7 +84,8 @@ def _check(name: str, feed: str, content: bytes) -> Book:
 
 
 def books(data_dir: str) -> list[Book]:
-    return [_check(file["source_file"], file["feed"], file["file_bytes"]) for file in stored_rows(data_dir, "workbooks")]
+    files = stored_rows(data_dir, "workbooks")
+    return [_check(file["source_file"], file["feed"], file["file_bytes"]) for file in files]
 
 
 def workbook_header_check(data_dir: str) -> list[tuple]:

@@ -148,7 +148,7 @@ class AwkwardData:
         '{"errorCount":2,"errors":{"code":"A"}}',
         '{"errorCount":null,"errors":null}',
         '{"data":{"errorCount":5}}',
-        '\n {"error\\u0043ount" : 2, "errors": [null, 7, "{}", [], {}, {"code": 5, "parent_sku": 1}, {"code": null}]}\n',
+        '\n {"error\\u0043ount" : 2, "errors": [null,7,"{}",[],{},{"code":5,"parent_sku":1},{"code":null}]}\n',
     ]
 
     def __init__(self, seed: int):
@@ -204,7 +204,8 @@ class AwkwardData:
 
     def cost_files(self) -> list:
         uploads = [datetime(2024, 1, 2, 9), datetime(2024, 1, 12, 9), datetime(2024, 1, 12, 17)]
-        return self.repeated([(self.code(), self.pick(self.MONEY, self.ODD_MONEY), self.pick(uploads)) for _ in range(200)])
+        lots = [(self.code(), self.pick(self.MONEY, self.ODD_MONEY), self.pick(uploads)) for _ in range(200)]
+        return self.repeated(lots)
 
     def price_base(self) -> list:
         return [
@@ -221,13 +222,14 @@ class AwkwardData:
         ]
 
     def warehouse_remaining(self) -> list:
+        barcodes = [f"{number:013d}" for number in range(1500)]
         return self.repeated(
             [
                 {
                     "remaining_at": self.moment(-2, 1),
                     "brand": self.pick(["Acme"], [""]),
                     "mdk": self.code(),
-                    "barcode": self.pick([f"{number:013d}" for number in range(1500)], ["", " 1", "101", "0101", "5\n"]),
+                    "barcode": self.pick(barcodes, ["", " 1", "101", "0101", "5\n"]),
                     "nomenclature": self.pick(["Шарф"], ['две\nстроки, "в кавычках"']),
                     "quantity_in_pack": self.pick(["1"], self.ODD_NUMBERS),
                     "total": self.pick(["0", "1", "4"], self.ODD_NUMBERS),
@@ -237,11 +239,13 @@ class AwkwardData:
         )
 
     def store_balances(self) -> list:
+        stores, odd_stores = ["0001", "0002", "0003"], ["1", "0001 ", ""]
         rows = [
-            (self.code(), self.pick(["0001", "0002", "0003"], ["1", "0001 ", ""]), self.pick([0, 2, 2], [-2, 9]), moment)
+            (self.code(), self.pick(stores, odd_stores), self.pick([0, 2, 2], [-2, 9]), moment)
             for moment in (self.moment(-16, 0) for _ in range(2500))
         ]
-        idle = [(code, "0009", 3, MIDNIGHT - timedelta(back)) for code in self.CODES + self.ODD_CODES for back in (1, 14)]
+        fortnight = MIDNIGHT - timedelta(1), MIDNIGHT - timedelta(14)
+        idle = [(code, "0009", 3, moment) for code in self.CODES + self.ODD_CODES for moment in fortnight]
         doubled = [("AB1-01X", "0008", None, MIDNIGHT - timedelta(3))] * 2
         return self.repeated(rows) + idle + doubled + [("AB1-01X", "0007", 1, MIDNIGHT)]
 
@@ -277,7 +281,13 @@ class AwkwardData:
     def sale_sheet(self) -> list:
         odd_prices = [0.0, -1.0, 1e21, 0.1 + 0.2, float("nan"), float("inf"), float("-inf")]
         return [
-            (*key, self.code(), self.sale_sku(), self.pick([250.0, 999.5], odd_prices), self.pick(["250"], self.ODD_NUMBERS))
+            (
+                *key,
+                self.code(),
+                self.sale_sku(),
+                self.pick([250.0, 999.5], odd_prices),
+                self.pick(["250"], self.ODD_NUMBERS),
+            )
             for key in self.sheet_keys("sale", 200)
         ]
 
@@ -293,7 +303,8 @@ class AwkwardData:
         return json.dumps(body, ensure_ascii=self.random.random() < 0.5, indent=self.random.choice([None, 1]))
 
     def market_replies(self) -> list:
-        feeds = self.random.choices(["sale", "sale", "discount", "merge", "Sale"], k=100) + ["sale"] * len(self.ODD_BODIES)
+        feeds = self.random.choices(["sale", "sale", "discount", "merge", "Sale"], k=100)
+        feeds += ["sale"] * len(self.ODD_BODIES)
         bodies = [self.pick([self.reply_body()]) for _ in range(100)] + self.ODD_BODIES
         statuses = {"sale": [200, 299], "discount": [429, 500, 300, 199] * 4 + [200]}
         return self.repeated(
@@ -322,11 +333,16 @@ class AwkwardData:
         files = {"other/a.xlsx": workbook({"main": []}), "other/empty.xlsx": b""}
         for name in ("a", "B", "я"):
             funnel = sheet(("Артикул WB", *cards), ("Дата", *days), ("Показы", range(50), self.ODD_NUMBERS))
-            discount = sheet(("mdc", self.CODES, ()), ("nm_id", *cards), ("price", [999], [9.5]), ("discount", [5], ["+5"]))
-            sale = sheet(("nm_id", ["007"], [7]), ("price", [99.5], self.ODD_NUMBERS), ("sale_price", [0, 9], self.ODD_NUMBERS))
+            discount = sheet(
+                ("mdc", self.CODES, ()), ("nm_id", *cards), ("price", [999], [9.5]), ("discount", [5], ["+5"])
+            )
+            sale = sheet(
+                ("nm_id", ["007"], [7]), ("price", [99.5], self.ODD_NUMBERS), ("sale_price", [0, 9], self.ODD_NUMBERS)
+            )
             files[f"funnel/{name}.xlsx"] = workbook({"Справка": [["Дата"]], "Товары": [["Выгрузка"], *funnel]})
             files[f"discount/{name}.xlsx"] = workbook({"main": discount, "old": discount})
             files[f"sale/{name}.xlsx"] = workbook({"main": sale})
+        repeated_header = [["price", "nm_id", "price"], [1, "a", 2], [None, None, 3]]
         for feed in ("funnel", "discount", "sale"):
             files[f"{feed}/cut.xlsx"] = files[f"{feed}/a.xlsx"][:-40]
             files[f"{feed}/empty.xlsx"] = b""
@@ -334,7 +350,7 @@ class AwkwardData:
             files[f"{feed}/renamed.xlsx"] = workbook({"Main": [["nm_id", "price"]]})
             files[f"{feed}/blank.xlsx"] = workbook({"main": [], "Товары": []})
             files[f"{feed}/no rows.xlsx"] = workbook({"main": [["mdc", "nm_id", "price", "discount"]]})
-            files[f"{feed}/twice.xlsx"] = workbook({"main": [["price", "nm_id", "price"], [1, "a", 2], [None, None, 3]]})
+            files[f"{feed}/twice.xlsx"] = workbook({"main": repeated_header})
         return [inbox_row(*file) for file in files.items()]
 
     def write(self, data_dir: Path) -> str:

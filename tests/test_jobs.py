@@ -20,7 +20,8 @@ from hemline.jobs.funnel import correct_funnel_from_table, correct_funnel_from_w
 from hemline.jobs.prices import load_price_base, load_price_columns
 from hemline.jobs.run import RefusedInput, Run
 from hemline.jobs.sales import queue_sale_sheets, queue_sale_workbooks
-from hemline.jobs.stock import backfill_store_stock, load_store_stock, load_warehouse_stock, store_stock_history
+from hemline.jobs.stock import backfill_store_stock, load_store_stock, load_warehouse_stock
+from hemline.jobs.workbooks import unpack_workbooks
 from hemline.operators.checks import MissingColumns
 from hemline.plans.prices.extract import price_base_extract
 from hemline.plans.prices.rules import PriceRules
@@ -35,7 +36,7 @@ OUTPUTS = {
     load_price_columns: lambda run: run.target("price_base"),
     load_warehouse_stock: lambda run: run.target("warehouse_stock"),
     load_store_stock: lambda run: run.target("store_stock"),
-    backfill_store_stock: store_stock_history,
+    backfill_store_stock: lambda run: run.target("store_stock_history"),
     correct_funnel_from_table: lambda run: run.target("customer_journey"),
     correct_funnel_from_workbooks: lambda run: run.target("customer_journey"),
     queue_card_merges: lambda run: run.outbox("merge"),
@@ -45,6 +46,7 @@ OUTPUTS = {
     queue_latest_discounts: lambda run: run.outbox("discount"),
     queue_sale_sheets: lambda run: run.outbox("sale"),
     queue_sale_workbooks: lambda run: run.outbox("sale"),
+    unpack_workbooks: lambda run: run.target("workbook_cells"),
 }
 QUARANTINING = [
     load_price_base,
@@ -54,6 +56,7 @@ QUARANTINING = [
     queue_discount_workbooks,
     queue_sale_sheets,
     queue_sale_workbooks,
+    unpack_workbooks,
 ]
 
 
@@ -100,7 +103,7 @@ def test_the_extract_keeps_the_quirks_of_the_price_base(spark, run_over):
 
     others = [("A-1X", 0, 0), ("B-1X", 5, 0), ("YW607-01X", 6, 0)]
     assert_same_rows(extract(), [("A-1X", 1299, 900), *others])
-    assert_same_rows(extract(cost_order="amount"), [("A-1X", 1299, 1000), *others])
+    assert_same_rows(extract(rules=PriceRules(cost_order="amount")), [("A-1X", 1299, 1000), *others])
 
 
 def test_day_zone_and_exclusions_are_parameters(spark, run_over):
@@ -148,7 +151,7 @@ def test_a_backfill_can_be_done_in_portions_resumed_and_redone(run_over):
         return run_over(store_balances=[("A", "1", units, datetime(2024, 1, day)) for day in (1, 2, 3)])
 
     def history():
-        return [row.eop_u for row in store_stock_history(run_with(0)).read().orderBy("stock_date").collect()]
+        return [row.eop_u for row in run_with(0).target("store_stock_history").read().orderBy("stock_date").collect()]
 
     backfill_store_stock(run_with(1), days=[date(2024, 1, 2), date(2024, 1, 4)])
     assert history() == [1, 1]

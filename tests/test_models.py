@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from hemline.functions.sql import folded
 from hemline.models.costs import estimate_costs, missing_cost_estimate, row_role
-from hemline.models.markdowns import MarkdownPolicy, choose_discounts, markdown_plan
+from hemline.models.elasticity import priced_card_days
+from hemline.models.markdowns import (
+    MarkdownPolicy,
+    choose_discounts,
+    fit_order_response,
+    markdown_plan,
+    plausible_periods,
+)
 from hemline.models.orders import card_order_forecast, forecast_orders
 from hemline.models.segments import segment_stores, store_profiles, store_segments
 from hemline.models.stockouts import score_stockout_risk, stockout_risk
@@ -23,6 +30,7 @@ from hemline.plans.stock.sql import DAILY_UNITS
 from hemline.sources.schemas import SCHEMAS
 from hemline.sources.tables import read_table, read_tables
 from tests.compare import assert_same_rows, fetch, rows_of
+from tests.made_up import price_row
 
 CHECKED_WEEK = [date(2024, 1, 8) + timedelta(offset) for offset in range(7)]
 
@@ -169,23 +177,39 @@ def test_fewer_stores_than_segments(spark, sample_dir, empty_dir):
     assert_same_rows(segments.select("segment_no", "squared_distance"), [(1, 0.0), (2, 0.0)])
 
 
-def test_markdowns_are_as_shallow_as_clearing_the_stock_allows(table):
-    stock = {"scarce": 10.0, "plenty": 200.0, "glut": 10_000.0, "unwanted": 50.0}
-    demand = [(card, code, 0.0 if code == "unwanted" else 1.0, 1.0) for card, code in enumerate([*stock, "gone"])]
+def test_markdowns_go_only_as_deep_as_pays(table):
+    stock = {"scarce": 10.0, "plenty": 200.0, "glut": 10_000.0, "unmoved": 200.0, "unwanted": 50.0}
+    codes = [*stock, "gone"]
+    demand = [(card, code, 0.0 if code == "unwanted" else 1.0, 1.0) for card, code in enumerate(codes)]
+    terms = [(code, 1000, 400.0, -0.5 if code == "unmoved" else -2.0) for code in codes]
     plan = choose_discounts(
         table("nm_id bigint, mdc string, daily_orders double, share double", demand),
-        table("mdc string, price bigint, cost double, elasticity double", [(row[1], 1000, 400.0, -2.0) for row in demand]),
+        table("mdc string, price bigint, cost double, elasticity double", terms),
         table("mdc string, sku_units double", stock.items()),
-        MarkdownPolicy(season_days=50, sell_through=1.0),
+        MarkdownPolicy(season_days=50),
     )
     expected = [
-        ("scarce", 0, 10.0, "clears"),
-        ("plenty", 50, 200.0, "clears"),
+        ("scarce", 0, 10.0, "sells_out"),
+        ("plenty", 50, 200.0, "sells_out"),
         ("glut", 60, 312.5, "leaves_stock"),
+        ("unmoved", 0, 50.0, "leaves_stock"),
         ("unwanted", 0, 0.0, "no_orders"),
         ("gone", 0, 0.0, "no_stock"),
     ]
-    assert_same_rows(plan.select("mdc", "discount", "expected_units", "reason"), expected)
+    assert_same_rows(plan.select("mdc", "discount", "expected_units", "outlook"), expected)
+
+
+def test_the_response_to_price_is_recovered_despite_a_mistyped_price(table):
+    prices = {CHECKED_WEEK[0]: 1000, CHECKED_WEEK[1]: 900, CHECKED_WEEK[2]: 800}
+    listed = [price_row("A", str(price), prices_on_date=pd.Timestamp(day)) for day, price in prices.items()]
+    listed.append(price_row("A", "8,00", prices_on_date=pd.Timestamp(CHECKED_WEEK[3])))
+    paid = {**prices, CHECKED_WEEK[3]: 800}
+    orders = [{"nm_id": "1", "journey_date": day, "order_count": 10**11 // price**2} for day, price in paid.items()]
+    price_base = table(SCHEMAS["price_base"], [{"mdc": "A", "price_retail": 1000}])
+    periods = plausible_periods(table(SCHEMAS["price_list"], listed), price_base, CHECKED_WEEK[-1])
+    cards = table(SCHEMAS["cards"], [("1", "1", "A")])
+    observations = priced_card_days(table(SCHEMAS["customer_journey"], orders), cards, periods)
+    assert fit_order_response(observations, price_base).first().elasticity == pytest.approx(-2, abs=0.15)
 
 
 def test_the_markdown_plan_is_a_sound_discount_sheet(spark, any_dir, empty_dir):
@@ -193,6 +217,6 @@ def test_the_markdown_plan_is_a_sound_discount_sheet(spark, any_dir, empty_dir):
     plan = markdown_plan(spark, any_dir)
     assert plan.isEmpty() == (any_dir == empty_dir)
     assert find_discount_faults(plan, cards).isEmpty()
-    assert find_losses(plan.where("discount > 0").drop("unit_cost"), price_base).isEmpty()
+    assert find_losses(plan.where("discount > 0"), price_base).isEmpty()
     sent = ["nm_id", "price", "discount"]
     assert_same_rows(unpack_discount_requests(requests_per_file(plan)).select(sent), plan.select(sent))

@@ -45,7 +45,8 @@ def test_every_missing_column_is_named(target):
 
 
 def test_conform_aligns_by_name(table):
-    aligned = conform(table("extra int, b int, a string", [(1, 2, "x")]), StructType.fromDDL("a string, b bigint, c date"))
+    rows = table("extra int, b int, a string", [(1, 2, "x")])
+    aligned = conform(rows, StructType.fromDDL("a string, b bigint, c date"))
     assert aligned.dtypes == [("a", "string"), ("b", "bigint"), ("c", "date")]
     assert_same_rows(aligned, [("x", 2, None)])
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hemline.operators.merge import upsert
+from hemline.operators.merge import update_matched, upsert
 from hemline.sinks.audit import AuditLog
 from hemline.sinks.outbox import Outbox
 from hemline.sinks.tables import Batch, DailyTable, EmptySnapshot, RunningTable, SnapshotTable
@@ -94,6 +94,21 @@ def test_a_daily_table_replaces_only_the_days_it_is_given(spark, table, tmp_path
     assert_same_rows(history.read(), [(first, "a", 1), (second, "c", 3)])
 
 
+def test_a_merge_rewrites_only_the_days_it_touches(spark, table, tmp_path):
+    def files_by_day():
+        return {Path(file).parent.name: file for file in history.read().inputFiles()}
+
+    schema, other_day = f"day date, {UNITS}", date(2024, 1, 1)
+    stored = [(other_day, "a", 1), (None, "a", 1), (DAY, "a", 1)]
+    history = DailyTable(spark, str(tmp_path), "day", lambda: table(schema, stored))
+    assert history.merge(table(schema, []), ["key", "day"], update_matched) == 3
+    earlier = files_by_day()
+    assert history.merge(table(schema, [(DAY, "a", 2)]), ["key", "day"], update_matched) == 3
+    assert [day for day, file in files_by_day().items() if file != earlier[day]] == [f"day={DAY}"]
+    assert_same_rows(history.read(), [*stored[:2], (DAY, "a", 2)])
+    assert history.days() == [other_day, DAY]
+
+
 def test_the_outbox_keeps_the_last_run_of_each_ref(spark, table, tmp_path):
     def put(*requests):
         outbox.put(table(REQUESTS, [(ref, number, 1, 0, 0, body) for ref, number, body in requests]))

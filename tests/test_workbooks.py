@@ -6,7 +6,8 @@ from io import BytesIO
 
 import pytest
 
-from hemline.plans.workbooks import unreadable_workbooks, workbook_cells, workbook_header_check
+from hemline.jobs.workbooks import workbook_cells
+from hemline.plans.workbooks import unreadable_workbooks, workbook_header_check
 from hemline.sources.schemas import SCHEMAS
 from hemline.sources.sheets import Layout, list_cells, list_unreadable, read_sheets
 from hemline.sources.xlsx import decode_workbooks
@@ -21,7 +22,9 @@ def decode(table):
 
 
 def test_every_kind_of_cell(decode):
-    shared = "<si><r><t>for</t></r><r><rPr/><t xml:space='preserve'>mat </t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    shared = """
+        <si><r><t>for</t></r><r><rPr/><t xml:space="preserve">mat </t></r><rPh><t>hint</t></rPh></si>
+        <si><t/></si>"""
     rows = """
         <row r="2">
           <c r="A2" t="s"><v>0</v></c><c r="B2" t="s"><v>1</v></c><c r="C2" s="1"/>
@@ -29,7 +32,9 @@ def test_every_kind_of_cell(decode):
           <c r="AB2" s="1"><v>12345678901234567890</v></c>
           <c t="b"><v>1</v></c>
         </row>
-        <row><c><f>1+1</f><v>2.0</v></c><c t="str"><f>A1</f><v>text</v></c><c t="e"><v>#N/A</v></c><c><f>B1</f></c></row>"""
+        <row>
+          <c><f>1+1</f><v>2.0</v></c><c t="str"><f>A1</f><v>text</v></c><c t="e"><v>#N/A</v></c><c><f>B1</f></c>
+        </row>"""
     cells = list_cells(decode({"any/file.xlsx": raw_workbook({"Лист & 1": rows}, shared)}))
     expected = [
         (2, 1, False, "format "),
@@ -77,12 +82,11 @@ def test_random_damage_never_fails_the_job_or_changes_a_cell(decode):
 
 def test_any_layout_can_be_read_as_a_table(decode):
     layouts = {"stock": Layout("list", 3, {"code": "Код", "units": "Штук", "note": "Note"}, optional=("note",))}
-    files = {
-        "stock/a.xlsx": workbook({"list": [["title"], [], ["Штук", "x", "Код", "Код"], [5, 0, "007", "no"], [], [None, 1]]}),
-        "stock/b.xlsx": workbook({"list": [["Код", "Штук"]]}),
-    }
+    rows = [["title"], [], ["Штук", "x", "Код", "Код"], [5, 0, "007", "no"], [], [None, 1]]
+    files = {"stock/a.xlsx": workbook({"list": rows}), "stock/b.xlsx": workbook({"list": [["Код", "Штук"]]})}
     sheets = read_sheets(decode(files), "stock", layouts)
-    assert_same_rows(sheets.rows.select("row_no", "code", "units", "note"), [(4, "007", "5", None), (6, None, None, None)])
+    found = sheets.rows.select("row_no", "code", "units", "note")
+    assert_same_rows(found, [(4, "007", "5", None), (6, None, None, None)])
     refused = sheets.refusals(sheets.rows.limit(0)).select("source_file", "reason")
     assert_same_rows(refused, [("stock/b.xlsx", "missing_columns: Код, Штук")])
 
