@@ -20,11 +20,17 @@ def _database_tables(path: str) -> dict[str, DatabaseTable]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hemline", description="Run the daily price, stock and marketplace jobs.")
+    jobs = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in DAILY_JOBS.items())
+    parser = argparse.ArgumentParser(
+        prog="hemline",
+        description="Run the daily price, stock and marketplace jobs that are still open for a business day.",
+        epilog="\n".join(["jobs:", *jobs]),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     add = parser.add_argument
     add("data_dir", help="folder of input tables")
     add("output_dir", help="folder for target tables, outbox, quarantine and audit log")
-    add("--job", action="append", default=[], choices=DAILY_JOBS, help="run only this job; may be repeated")
+    add("--job", action="append", default=[], choices=DAILY_JOBS, metavar="JOB", help="run only this job (repeatable)")
     add("--day", type=date.fromisoformat, default=today(), help="business day (default: today at UTC+3)")
     add("--redo", action="store_true", help="also run jobs that have already succeeded for the day")
     add("--strict", action="store_true", help="fail a job instead of quarantining its bad input")

@@ -51,6 +51,6 @@ def distinct_array(value: ColumnOrName) -> Column:
     return F.when(F.bool_or(F.isnull(value)), F.concat(present, F.array(F.lit(None)))).otherwise(present)
 
 
-def stable_sum(value: ColumnOrName) -> Column:
-    """Aggregate: a sum of doubles, kept to twelve places, that does not depend on the order of the rows."""
-    return F.sum(as_column(value).cast("decimal(38,12)"))
+def stable_sum(value: ColumnOrName, places: int = 12) -> Column:
+    """Aggregate: a sum of doubles, taken as decimals, that does not depend on the order of the rows."""
+    return F.sum(as_column(value).cast(f"decimal(38,{places})"))

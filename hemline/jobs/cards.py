@@ -9,10 +9,10 @@ from hemline.plans.cards.splits import build_bounded_merge_requests, build_merge
 
 @audited("card_merge_requests")
 def queue_card_merges(run: Run, max_cards: int | None = None) -> Counts:
-    """Queue one merge request per split model, or as many as ``max_cards`` to a request makes necessary.
+    """Queue a merge request for each split model; cards with unreadable ids are quarantined.
 
-    Cards with unreadable ids are quarantined. The job sees all cards, so its requests replace the earlier
-    ones, and the request of a model that has been mended goes away.
+    ``max_cards`` cuts a large model's request into several. The job sees all cards, so its requests
+    replace the earlier ones, and the request of a model that has been mended goes away.
     """
     cards = screen_cards(run.source("cards"))
     quarantined = run.quarantine("cards", cards.refused)

@@ -60,8 +60,8 @@ def queue_latest_discounts(run: Run) -> Counts:
 
 @audited("changed_price_requests")
 def queue_changed_prices(run: Run) -> Counts:
-    """Queue the cards whose shop price today differs from that in the input price base."""
-    changes = compare_with_base(offered_prices(run), run.source("price_base"))
+    """Queue the cards whose shop price today differs from the stored one. Run it before the price load."""
+    changes = compare_with_base(offered_prices(run), run.target("price_base").read())
     prices = changed_card_prices(changes, run.source("cards"), run.source("discount_sheet"))
     requests = requests_by_card(prices, _run_ref(run, "changed-prices"), run.request_size)
     return {"rows": run.outbox("discount").put(requests)}

@@ -1,5 +1,7 @@
 """Filling the outbox with sale-price requests. Nothing is sent from here."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from hemline.plans.repricing.sales import (
     screen_sale_rows,
     unpack_sale_requests,
 )
+from hemline.settings import PARTNER_ID, REQUEST_SIZE
 from hemline.sources.sheets import open_sheets
 
 
@@ -39,15 +42,28 @@ def queue_sale_sheets(run: Run) -> Counts:
     return _queue(run, "sale_sheet", requests, screened.refused)
 
 
-def sale_workbook_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """The items in the outbox after the daily job over the inbox. Takes ``partner_id`` and ``sale_start``."""
-    run = Run.for_query(spark, data_dir, **settings)
+def sale_workbook_requests(
+    spark: SparkSession, data_dir: str, partner_id: str = PARTNER_ID, sale_start: date | None = None, **settings
+) -> DataFrame:
+    """The sale-price items in the outbox after the daily job over the inbox.
+
+    Without ``sale_start``, sales start on the business day.
+    """
+    run = Run.for_query(spark, data_dir, partner_id=partner_id, sale_start=sale_start, **settings)
     queue_sale_workbooks(run)
     return unpack_sale_requests(run.outbox("sale").read()).drop("request_no")
 
 
-def sale_requests_batched(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """The items queued for sheets too large for one request. Also takes ``request_size``."""
-    run = Run.for_query(spark, data_dir, **settings)
+def sale_requests_batched(
+    spark: SparkSession,
+    data_dir: str,
+    partner_id: str = PARTNER_ID,
+    sale_start: date | None = None,
+    request_size: int = REQUEST_SIZE,
+    **settings,
+) -> DataFrame:
+    """The sale-price items queued in requests of bounded size, for sheets too large for one request."""
+    terms = {"partner_id": partner_id, "sale_start": sale_start, "request_size": request_size}
+    run = Run.for_query(spark, data_dir, **terms, **settings)
     queue_sale_sheets(run)
     return unpack_sale_requests(run.outbox("sale").read())

@@ -65,8 +65,9 @@ def _spread_centres(profiles: DataFrame, count: int) -> list[Centre]:
 def _segment_means(profiles: DataFrame, centres: list[Centre]) -> list[Centre]:
     """The mean profile of the stores nearest to each centre; a centre without stores stays."""
     shares = profiles.select(_nearest(centres).alias("segment_no"), F.explode("profile").alias("department", "share"))
+    cells = shares.groupBy("segment_no", "department").agg(stable_sum("share", places=24))
     sums = defaultdict(dict)
-    for segment_no, department, total in shares.groupBy("segment_no", "department").agg(stable_sum("share")).collect():
+    for segment_no, department, total in cells.collect():
         sums[segment_no][department] = total
     means = list(centres)
     for segment_no, totals in sums.items():

@@ -54,6 +54,7 @@ class DatabaseTarget:
         The database picks the rows that match a changed key by its own rules, which may ignore case or
         trailing spaces. Spark merges the changes into those rows exactly, and they are swapped for the
         result. Rows that merely look alike go back unchanged, and all others are never read.
+        The swap deletes and inserts, so the table must have no generated columns or cascading deletes.
         """
         names = stored_names(self.spark, self.table)
         stored_keys = [names[key.lower()] for key in keys]

@@ -176,7 +176,7 @@ class RunningTable(_VersionedFolder):
 class DailyTable(_VersionedFolder):
     """A table partitioned by a date column, in which a change rewrites only the days that it touches.
 
-    ``initial`` gives its rows until the first merge.
+    ``initial`` is the table that this one copies: each merge first takes over the days that are new there.
     """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str, initial: Callable[[], DataFrame] | None = None):
@@ -207,8 +207,11 @@ class DailyTable(_VersionedFolder):
         version = self._versions.last()
         if not version:
             return self._publish(how(self.read(), changes, keys), version)
-        touched = [day for (day,) in changes.select(self._day_column).distinct().collect()]
-        self._publish(how(self.read().where(F.col(self._day_column).isin(touched)), changes, keys), version)
+        day = F.col(self._day_column)
+        rows = self.read().where(day.isin([touched for (touched,) in changes.select(day).distinct().collect()]))
+        if self._initial:
+            rows = rows.unionByName(conform(self._initial().where(~day.isin(self.days())), rows.schema))
+        self._publish(how(rows, changes, keys), version)
         return self.read().count()
 
     def _publish(self, rows: DataFrame, version: dict) -> int:

@@ -57,6 +57,5 @@ def read_database_table(spark: SparkSession, table: DatabaseTable, condition: st
     """
     relation = f"(SELECT * FROM {table.name} t WHERE {condition}) chosen" if condition else table.name
     rows = _scan(spark, table, relation, **_split_options(spark, table))
-    return rows.withColumns(
-        {name: F.concat(rows[name], F.lit("")) for name, kind in rows.dtypes if kind == "string"}
-    )
+    # Spark hands the database only filters on bare columns.
+    return rows.withColumns({name: F.concat(rows[name], F.lit("")) for name, kind in rows.dtypes if kind == "string"})

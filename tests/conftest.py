@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries: remember few of them, and spend no time optimising code that runs once.
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone far from UTC, and off the full hour, exposes any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

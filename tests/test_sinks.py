@@ -94,19 +94,18 @@ def test_a_daily_table_replaces_only_the_days_it_is_given(spark, table, tmp_path
     assert_same_rows(history.read(), [(first, "a", 1), (second, "c", 3)])
 
 
-def test_a_merge_rewrites_only_the_days_it_touches(spark, table, tmp_path):
-    def files_by_day():
-        return {Path(file).parent.name: file for file in history.read().inputFiles()}
-
-    schema, other_day = f"day date, {UNITS}", date(2024, 1, 1)
-    stored = [(other_day, "a", 1), (None, "a", 1), (DAY, "a", 1)]
-    history = DailyTable(spark, str(tmp_path), "day", lambda: table(schema, stored))
+def test_a_merge_writes_only_touched_and_new_days(spark, table, tmp_path):
+    schema, old_day, new_day = f"day date, {UNITS}", date(2024, 1, 1), date(2024, 1, 16)
+    copied = [(DAY, "a", 1), (old_day, "a", 1), (None, "a", 1)]
+    history = DailyTable(spark, str(tmp_path), "day", lambda: table(schema, copied))
     assert history.merge(table(schema, []), ["key", "day"], update_matched) == 3
-    earlier = files_by_day()
-    assert history.merge(table(schema, [(DAY, "a", 2)]), ["key", "day"], update_matched) == 3
-    assert [day for day, file in files_by_day().items() if file != earlier[day]] == [f"day={DAY}"]
-    assert_same_rows(history.read(), [*stored[:2], (DAY, "a", 2)])
-    assert history.days() == [other_day, DAY]
+    earlier_files = set(history.read().inputFiles())
+    copied.append((new_day, "a", 1))
+    assert history.merge(table(schema, [(DAY, "a", 2)]), ["key", "day"], update_matched) == 4
+    written = {Path(file).parent.name for file in set(history.read().inputFiles()) - earlier_files}
+    assert written == {f"day={DAY}", f"day={new_day}"}
+    assert_same_rows(history.read(), [(DAY, "a", 2), *copied[1:]])
+    assert history.days() == [old_day, DAY, new_day]
 
 
 def test_the_outbox_keeps_the_last_run_of_each_ref(spark, table, tmp_path):
