@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hemline.jobs.run import Run
 from hemline.plans.repricing.discounts import requests_per_file, screen_discount_cells
 from hemline.plans.repricing.sales import one_request_per_file, screen_sale_cells
+from hemline.scratch import cached
 from hemline.sinks.tables import Batch, RunningTable
-from hemline.sources.sheets import check_headers, read_sheets
+from hemline.sources.sheets import Sheets, read_sheets
 from hemline.sources.xlsx import decode_workbooks
 from hemline.streaming.base import TableStream
 
@@ -35,17 +36,19 @@ class InboxStream(TableStream):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         discount_sheets, sale_sheets = (read_sheets(rows, feed) for feed in FEEDS)
+        with cached(discount_sheets.files), cached(sale_sheets.files):
+            self._queue(discount_sheets, sale_sheets, batch)
+            files = discount_sheets.files.unionByName(sale_sheets.files)
+            self.files.add(files.select("source_file", "feed", "verdict"), batch)
+
+    def _queue(self, discount_sheets: Sheets, sale_sheets: Sheets, batch: Batch) -> None:
         discounts, sales = screen_discount_cells(discount_sheets.rows), screen_sale_cells(sale_sheets.rows)
-        refused = discount_sheets.refusals(discounts.refused).unionByName(
-            sale_sheets.refusals(sales.refused), allowMissingColumns=True
-        )
-        self.quarantine.add(refused, batch)
+        refused = discount_sheets.refusals(discounts.refused)
+        self.quarantine.add(refused.unionByName(sale_sheets.refusals(sales.refused), allowMissingColumns=True), batch)
         # A file's requests replace any that it had, so a replayed batch adds none twice.
-        self.run.outbox("discount").put(requests_per_file(discounts.accepted, self.run.request_size))
-        self.run.outbox("sale").put(
-            one_request_per_file(sales.accepted, sale_sheets.accepted_files(), self.run.sale_terms)
-        )
-        self.files.add(check_headers(rows).select("source_file", "feed", "verdict"), batch)
+        run = self.run
+        run.outbox("discount").put(requests_per_file(discounts.accepted, run.request_size))
+        run.outbox("sale").put(one_request_per_file(sales.accepted, sale_sheets.accepted_files(), run.sale_terms))
 
     def read(self) -> DataFrame:
         discounts, sales = (self.run.outbox(feed).read() for feed in FEEDS)

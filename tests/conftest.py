@@ -1,6 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,28 @@ from tests.made_up import DAY, AwkwardData, arrow_table, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the selected cases of a test marked ``side_by_side`` in threads, and report each on its own.
+
+    A small Spark query mostly waits for its own planning, so this saves most of the time. Such a test
+    may use only fixtures that outlive a single case.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(os.cpu_count()) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[OUTCOME] = pool.submit(test, **(shared | case.callspec.params))
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -71,11 +95,6 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_dir(data_root):
-    return str(data_root / "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return AwkwardData(seed=0).write(tmp_path_factory.mktemp("awkward"))
@@ -86,9 +105,10 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def any_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def folders(data_root, sample_dir, awkward_dir, empty_dir):
+    """The data folders by name, for tests that run on several."""
+    return {"sample": sample_dir, "large": str(data_root / "sf0.1"), "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture

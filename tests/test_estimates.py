@@ -3,6 +3,7 @@
 import math
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from hemline.functions.sql import folded, money
@@ -14,27 +15,33 @@ from tests.compare import fetch
 from tests.made_up import DAY
 
 
-def test_assortment_is_within_five_percent(spark, any_dir):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_assortment_is_within_five_percent(spark, folders, folder):
+    data_dir = folders[folder]
     exact = fetch(
-        any_dir,
+        data_dir,
         """SELECT date_trunc('week', end_period)::DATE AS week, warehouse_number, count(*), count(DISTINCT mdk)
            FROM store_balances WHERE COLUMNS(*) IS NOT NULL AND initial_status > 0
            GROUP BY week, ROLLUP (warehouse_number)""",
     )
-    estimates = {row[:2]: row for row in approx_store_assortment(spark, any_dir).collect()}
+    estimates = {row[:2]: row for row in approx_store_assortment(spark, data_dir).collect()}
     assert len(estimates) == len(exact)
     for week, store, rows, skus in exact:
         assert estimates[week, store].row_count == rows
         assert abs(estimates[week, store].sku_estimate - skus) <= max(0.05 * skus, 2)
 
 
-def test_ladder_rungs_are_listed_prices_within_one_percent_of_their_rank(spark, any_dir):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_ladder_rungs_are_listed_prices_within_one_percent_of_their_rank(spark, folders, folder):
+    data_dir = folders[folder]
     exact = fetch(
-        any_dir,
+        data_dir,
         f"""SELECT prices_on_date::DATE, department, class_name, list_sort(list({money("price")})) FROM price_list
             WHERE prices_on_date IS NOT NULL AND price_zone LIKE '%ПЗ1' AND {money("price")} > 0 GROUP BY ALL""",
     )
-    ladders = {row[:3]: row for row in approx_price_quantiles(spark, any_dir).collect()}
+    ladders = {row[:3]: row for row in approx_price_quantiles(spark, data_dir).collect()}
     assert len(ladders) == len(exact)
     for *key, prices in exact:
         ladder, count = ladders[tuple(key)], len(prices)
@@ -44,10 +51,13 @@ def test_ladder_rungs_are_listed_prices_within_one_percent_of_their_rank(spark,
             assert ladder[name] in prices[first - 1 : last]
 
 
-def test_overlap_is_close_to_the_exact_one(spark, any_dir):
-    found = fetch(any_dir, f"SELECT DISTINCT origin, {folded('code')} FROM ({ALL_CODES}) WHERE code IS NOT NULL")
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_overlap_is_close_to_the_exact_one(spark, folders, folder):
+    data_dir = folders[folder]
+    found = fetch(data_dir, f"SELECT DISTINCT origin, {folded('code')} FROM ({ALL_CODES}) WHERE code IS NOT NULL")
     codes = {name: {code for origin, code in found if origin == name} for name in CODE_COLUMNS}
-    pairs = approx_source_overlap(spark, any_dir).collect()
+    pairs = approx_source_overlap(spark, data_dir).collect()
     assert sorted(pair[:2] for pair in pairs) == list(combinations(sorted(codes), 2))
     for pair in pairs:
         left, right = codes[pair.left_table], codes[pair.right_table]

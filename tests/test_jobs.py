@@ -26,6 +26,7 @@ from hemline.operators.checks import MissingColumns
 from hemline.plans.prices.extract import price_base_extract
 from hemline.plans.prices.rules import PriceRules
 from hemline.sinks.tables import EmptySnapshot
+from hemline.sources.files import Folder
 from tests.compare import assert_same_rows
 from tests.made_up import DAY, MIDNIGHT, arrow_table, inbox_row, price_row, workbook
 
@@ -65,9 +66,10 @@ def bodies(run, kind):
     return [row.request_body for row in requests.collect()]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", OUTPUTS)
-def test_running_twice_equals_running_once(spark, awkward_dir, tmp_path, job):
-    run = Run(spark, awkward_dir, str(tmp_path), DAY)
+def test_running_twice_equals_running_once(spark, awkward_dir, job):
+    run = Run.for_query(spark, awkward_dir)
     counts = job(run)
     once = OUTPUTS[job](run).read().collect()
     assert job(run) == counts
@@ -75,12 +77,13 @@ def test_running_twice_equals_running_once(spark, awkward_dir, tmp_path, job):
     assert_same_rows(run.audit.read().select("outcome", "row_count"), [("ok", counts["rows"])])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", QUARANTINING)
-def test_a_strict_run_writes_nothing_but_its_failure(spark, awkward_dir, tmp_path, job):
-    run = Run(spark, awkward_dir, str(tmp_path), DAY, strict=True)
+def test_a_strict_run_writes_nothing_but_its_failure(spark, awkward_dir, job):
+    run = Run.for_query(spark, awkward_dir, strict=True)
     with pytest.raises(RefusedInput):
         job(run)
-    assert [path.name for path in tmp_path.iterdir()] == ["audit"]
+    assert Folder(spark, run.output_dir).names("*") == ["audit"]
     (record,) = run.audit.read().collect()
     assert (record.outcome, record.row_count) == ("failed", 0) and "RefusedInput" in record.message
 

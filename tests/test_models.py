@@ -35,26 +35,27 @@ from tests.made_up import price_row
 CHECKED_WEEK = [date(2024, 1, 8) + timedelta(offset) for offset in range(7)]
 
 
-@pytest.fixture(params=["sample_dir", "large_dir"])
-def realistic_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def known_orders(data_dir):
     days = fetch(data_dir, f"SELECT nm_id, journey_date, order_count FROM ({CARD_DAYS}) WHERE order_count IS NOT NULL")
     return {(card, day): orders for card, day, orders in days}
 
 
-def test_every_known_card_gets_a_week_of_forecasts(spark, any_dir):
-    forecasts = card_order_forecast(spark, any_dir).collect()
-    cards = {card for card, day in known_orders(any_dir) if day < CHECKED_WEEK[0]}
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_every_known_card_gets_a_week_of_forecasts(spark, folders, folder):
+    data_dir = folders[folder]
+    forecasts = card_order_forecast(spark, data_dir).collect()
+    cards = {card for card, day in known_orders(data_dir) if day < CHECKED_WEEK[0]}
     assert_same_rows([row[:2] for row in forecasts], [(card, day) for card in cards for day in CHECKED_WEEK])
     assert all(0 <= row.forecast_orders < math.inf for row in forecasts)
 
 
-def test_forecasts_beat_repeating_last_week(spark, realistic_dir):
-    orders = known_orders(realistic_dir)
-    scored = [row for row in card_order_forecast(spark, realistic_dir).collect() if row[:2] in orders]
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "large"])
+def test_forecasts_beat_repeating_last_week(spark, folders, folder):
+    data_dir = folders[folder]
+    orders = known_orders(data_dir)
+    scored = [row for row in card_order_forecast(spark, data_dir).collect() if row[:2] in orders]
     error = sum(abs(forecast - orders[card, day]) for card, day, forecast in scored)
     naive = sum(abs(orders.get((card, day - timedelta(7)), 0) - orders[card, day]) for card, day, _ in scored)
     assert len(scored) >= 1000 and error <= 0.95 * naive
@@ -76,16 +77,22 @@ def priced_skus(data_dir):
     )
 
 
-def test_every_sku_without_a_usable_cost_gets_an_estimate(spark, any_dir):
-    estimates = missing_cost_estimate(spark, any_dir).collect()
-    assert_same_rows([row[:2] for row in estimates], [sku[:2] for sku in priced_skus(any_dir) if sku[1] != "training"])
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_every_sku_without_a_usable_cost_gets_an_estimate(spark, folders, folder):
+    data_dir = folders[folder]
+    estimates = missing_cost_estimate(spark, data_dir).collect()
+    assert_same_rows([row[:2] for row in estimates], [sku[:2] for sku in priced_skus(data_dir) if sku[1] != "training"])
     assert all(0 < row.estimated_cost < math.inf for row in estimates)
 
 
-def test_cost_estimates_halve_the_error_of_one_overall_ratio(spark, realistic_dir):
-    skus = pd.DataFrame(priced_skus(realistic_dir), columns=["mdc", "role", "price", "cost"])
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "large"])
+def test_cost_estimates_halve_the_error_of_one_overall_ratio(spark, folders, folder):
+    data_dir = folders[folder]
+    skus = pd.DataFrame(priced_skus(data_dir), columns=["mdc", "role", "price", "cost"])
     training, held_out = skus[skus.role == "training"], skus[skus.role == "held_out"]
-    estimates = held_out.mdc.map({row.mdc: row[2] for row in missing_cost_estimate(spark, realistic_dir).collect()})
+    estimates = held_out.mdc.map({row.mdc: row[2] for row in missing_cost_estimate(spark, data_dir).collect()})
     naive = held_out.price * training.cost.sum() / training.price.sum()
     assert len(held_out) >= 100
     assert (estimates / held_out.cost - 1).abs().mean() <= 0.5 * (naive / held_out.cost - 1).abs().mean()
@@ -117,15 +124,21 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_all_stock_on_hand_gets_a_risk(spark, any_dir):
-    risks = stockout_risk(spark, any_dir).collect()
-    assert_same_rows([row[:3] for row in risks], stock_outcomes(any_dir))
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_all_stock_on_hand_gets_a_risk(spark, folders, folder):
+    data_dir = folders[folder]
+    risks = stockout_risk(spark, data_dir).collect()
+    assert_same_rows([row[:3] for row in risks], stock_outcomes(data_dir))
     assert all(0 <= row.risk <= 1 for row in risks)
 
 
-def test_risks_rank_better_than_units_and_are_calibrated(spark, realistic_dir):
-    outcomes = stock_outcomes(realistic_dir)
-    risks = [(row.units, row.risk, outcomes[row[:3]]) for row in stockout_risk(spark, realistic_dir).collect()]
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "large"])
+def test_risks_rank_better_than_units_and_are_calibrated(spark, folders, folder):
+    data_dir = folders[folder]
+    outcomes = stock_outcomes(data_dir)
+    risks = [(row.units, row.risk, outcomes[row[:3]]) for row in stockout_risk(spark, data_dir).collect()]
     scored = pd.DataFrame(risks, columns=["units", "risk", "ran_out"]).dropna().astype({"ran_out": bool})
     assert len(scored) >= 1000
     assert area_under_curve(scored.risk, scored.ran_out) >= area_under_curve(-scored.units, scored.ran_out)
@@ -155,9 +168,10 @@ def squared_distances(profiles, segments):
     return ((profiles - profiles.groupby(segments).transform("mean")) ** 2).sum(axis=1)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "large_dir", "awkward_dir"])
-def test_segments_are_at_least_as_tight_as_those_of_the_farthest_stores(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "large", "awkward"])
+def test_segments_are_at_least_as_tight_as_those_of_the_farthest_stores(spark, folders, folder):
+    data_dir = folders[folder]
     units = department_units(data_dir)
     profiles = units.div(units.sum(axis=1), axis=0)
     result = store_segments(spark, data_dir).toPandas().set_index("store_number").sort_index()
@@ -212,10 +226,13 @@ def test_the_response_to_price_is_recovered_despite_a_mistyped_price(table):
     assert fit_order_response(observations, price_base).first().elasticity == pytest.approx(-2, abs=0.15)
 
 
-def test_the_markdown_plan_is_a_sound_discount_sheet(spark, any_dir, empty_dir):
-    cards, price_base = read_tables(spark, any_dir, "cards", "price_base")
-    plan = markdown_plan(spark, any_dir)
-    assert plan.isEmpty() == (any_dir == empty_dir)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_the_markdown_plan_is_a_sound_discount_sheet(spark, folders, folder):
+    data_dir = folders[folder]
+    cards, price_base = read_tables(spark, data_dir, "cards", "price_base")
+    plan = markdown_plan(spark, data_dir)
+    assert plan.isEmpty() == (folder == "empty")
     assert find_discount_faults(plan, cards).isEmpty()
     assert find_losses(plan.where("discount > 0"), price_base).isEmpty()
     sent = ["nm_id", "price", "discount"]

@@ -37,21 +37,30 @@ def test_no_query_goes_untested():
     assert sorted(QUERIES) == sorted([*SQL, *WORKED_BY_HAND, *WITH_TESTS_OF_THEIR_OWN])
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, name, any_dir, empty_dir):
-    if name in SNAPSHOT_LOADS and any_dir == empty_dir:
+def test_query_matches_its_sql(spark, name, folders, folder):
+    data_dir = folders[folder]
+    if name in SNAPSHOT_LOADS and folder == "empty":
         with pytest.raises(EmptySnapshot):
-            QUERIES[name](spark, any_dir)
+            QUERIES[name](spark, data_dir)
     else:
-        assert_matches_sql(QUERIES[name](spark, any_dir), SQL[name], any_dir)
+        assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", WORKED_BY_HAND)
-def test_workbook_query_matches_plain_python(spark, name, any_dir):
-    assert_same_rows(QUERIES[name](spark, any_dir), getattr(by_hand, name)(any_dir))
+def test_workbook_query_matches_plain_python(spark, name, folders, folder):
+    data_dir = folders[folder]
+    assert_same_rows(QUERIES[name](spark, data_dir), getattr(by_hand, name)(data_dir))
 
 
-def test_reply_summary_matches_plain_python(spark, any_dir):
-    summaries = QUERIES["sale_reply_summary"](spark, any_dir).collect()
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_reply_summary_matches_plain_python(spark, folders, folder):
+    data_dir = folders[folder]
+    summaries = QUERIES["sale_reply_summary"](spark, data_dir).collect()
     parsed = [(*row[:-1], row.errors_json and json.loads(row.errors_json)) for row in summaries]
-    assert_same_rows(parsed, by_hand.sale_reply_summary(any_dir))
+    assert_same_rows(parsed, by_hand.sale_reply_summary(data_dir))

@@ -1,8 +1,9 @@
 """What has to hold on a cluster: sound plans, pruned scans, balanced hot keys and tasks that may fail."""
 
 import re
+from collections import defaultdict
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark import TaskContext
@@ -23,7 +24,7 @@ from hemline.sources.schemas import SCHEMAS
 from hemline.sources.tables import read_table
 from tests.catalogue import QUERIES, SQL
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import DAY, MIDNIGHT, add_file, stored_rows
+from tests.made_up import DAY, MIDNIGHT, add_file, stored_rows, write_tables
 
 # No table is small enough to broadcast, and a partition of some kilobytes counts as large.
 LIKE_A_CLUSTER = {
@@ -35,6 +36,7 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 ROWS = 600_000
+QUERY_TAG = "hemline.tests.query"
 TIME_COLUMNS = {"price_list": "prices_on_date", "store_balances": "end_period", "warehouse_remaining": "remaining_at"}
 
 
@@ -56,32 +58,47 @@ def skewed(spark, configure):
     return spark.range(0, ROWS, numPartitions=16).withColumns({"key": key, "load": F.xxhash64("id")})
 
 
-@pytest.fixture
-def earlier_plans(spark, monkeypatch):
-    """The plans of everything that a query writes, checkpoints or streams on the way to its result."""
-    plans = []
+@pytest.fixture(scope="module")
+def earlier_plans(spark):
+    """By query, the plans of everything that it writes, checkpoints or streams on the way to its result."""
+    plans = defaultdict(list)
 
     def watch(owner, method, describe):
         action = getattr(owner, method)
 
         def record(self, *arguments, **options):
-            plans.append(describe(self))
+            session, plan = describe(self)
+            plans[session.conf().get(QUERY_TAG, None)].append(plan)
             return action(self, *arguments, **options)
 
-        monkeypatch.setattr(owner, method, record)
+        return patch.object(owner, method, record)
 
-    watch(DataFrameWriter, "parquet", lambda writer: plan_of(writer._df))
-    watch(type(spark.range(1)), "checkpoint", plan_of)
-    watch(StreamingQuery, "stop", lambda query: query._jsq.explainInternal(False))
-    return plans
+    def describe_rows(rows):
+        return rows._jdf.sparkSession(), plan_of(rows)
 
+    with (
+        watch(DataFrameWriter, "parquet", lambda writer: describe_rows(writer._df)),
+        watch(type(spark.range(1)), "checkpoint", describe_rows),
+        watch(StreamingQuery, "stop", lambda query: (query._jsq.sparkSession(), query._jsq.explainInternal(False))),
+    ):
+        yield plans
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_plan_has_a_step_that_cannot_scale(spark, run_over, configure, earlier_plans, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+@pytest.fixture(scope="module")
+def tiny_dir(tmp_path_factory):
     stock = {"store_balances": [("A", "1", 1, MIDNIGHT - ONE_DAY)], "warehouse_remaining": [{"remaining_at": MIDNIGHT}]}
-    result = QUERIES[name](spark, run_over(**stock).data_dir)
-    plans = "\n".join([*earlier_plans, plan_of(result)])
+    return write_tables(tmp_path_factory.mktemp("tiny"), **stock)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_has_a_step_that_cannot_scale(spark, tiny_dir, earlier_plans, name):
+    session = spark.newSession()
+    session.conf.set(QUERY_TAG, name)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    result = QUERIES[name](session, tiny_dir)
+    plans = "\n".join([*earlier_plans[name], plan_of(result)])
     assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|EvalPython|InPandas", plans)
     assert ("MapInArrow" in plans) == ("workbook" in name or name == "daily_sync_run")
     gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plans)

@@ -91,9 +91,12 @@ def test_any_layout_can_be_read_as_a_table(decode):
     assert_same_rows(refused, [("stock/b.xlsx", "missing_columns: Код, Штук")])
 
 
-def test_unreadable_files_are_reported_with_their_problem(spark, any_dir):
-    report = unreadable_workbooks(spark, any_dir).collect()
-    files = stored_rows(any_dir, "workbooks")
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_unreadable_files_are_reported_with_their_problem(spark, folders, folder):
+    data_dir = folders[folder]
+    report = unreadable_workbooks(spark, data_dir).collect()
+    files = stored_rows(data_dir, "workbooks")
     expected = [(file["source_file"], file["feed"]) for file in files if by_hand.read_cells(file["file_bytes"]) is None]
     assert_same_rows([row[:2] for row in report], expected)
     assert all(row.problem for row in report)
