@@ -12,10 +12,12 @@ def _gap_keys(text: Column, width: int) -> Column:
     return F.transform(cuts, lambda cut: F.xxhash64(cut, F.left(text, cut), F.substr(text, cut + 1 + width)))
 
 
-def _gaps(texts: DataFrame, name: str) -> DataFrame:
+def _gaps(texts: DataFrame, name: str, others: DataFrame, other_name: str) -> DataFrame:
     text = F.col(name)
+    # Keying a text costs the square of its length, and one far longer than all others can match none.
+    in_reach = F.length(text) <= others.select(F.max(F.length(other_name))).scalar() + 1
     keys = F.flatten(F.array_compact(F.array(_gap_keys(text, 0), _gap_keys(text, 1))))
-    return texts.select(name).distinct().select(name, F.explode(keys).alias("_gap"))
+    return texts.where(in_reach).select(name).distinct().select(name, F.explode(keys).alias("_gap"))
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
@@ -25,5 +27,6 @@ def one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right_text
     by each of its gaps, so whatever meets in the join is a true match, wherever the edit lies. One key
     is shared by at most one text per character of the alphabet, however large the tables are.
     """
-    met = lookup(_gaps(right, right_text), _gaps(left, left_text), ["_gap"], "inner")
+    left_gaps, right_gaps = _gaps(left, left_text, right, right_text), _gaps(right, right_text, left, left_text)
+    met = lookup(right_gaps, left_gaps, ["_gap"], "inner")
     return met.where(F.levenshtein(left_text, right_text, 1) == 1).select(left_text, right_text).distinct()

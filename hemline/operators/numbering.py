@@ -18,9 +18,7 @@ from hemline.scratch import cut_lineage
 SLICE_BITS = 16
 
 
-def number_within(
-    rows: DataFrame, group: str, position: str, name: str, slice_bits: int = SLICE_BITS
-) -> DataFrame:
+def number_within(rows: DataFrame, group: str, position: str, name: str, slice_bits: int = SLICE_BITS) -> DataFrame:
     """Number each group's rows from 1 without gaps, by an integer ``position`` that may have gaps.
 
     Neither column may be null, and a position occurs once in its group. A slice is a fixed range of

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out by key to a fixed number of tasks, which adaptive execution will not merge by size."""
+    """Deal rows out by key to a fixed number of tasks, which adaptive execution will not merge by size.
+
+    There is one task per core, or per shuffle partition where the session asks for more of those.
+    """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    asked_for = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, asked_for), *keys)

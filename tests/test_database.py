@@ -1,5 +1,6 @@
 """Database sources and targets, on the Derby database that is embedded in Spark's own process."""
 
+import json
 import uuid
 from contextlib import closing
 from dataclasses import replace
@@ -8,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from hemline.cli import main
 from hemline.jobs import sql
 from hemline.jobs.funnel import funnel_views_update
 from hemline.jobs.prices import price_base_load, price_base_partial_upsert
@@ -109,6 +111,18 @@ def test_store_stock_goes_from_one_table_to_another(spark, url, awkward_dir, tab
     assert_matches_sql(store_stock_load(spark, awkward_dir, databases=databases), sql.STORE_STOCK_LOAD, awkward_dir)
 
 
+def test_the_command_takes_database_tables_from_a_file(spark, url, target, run_over, tmp_path):
+    renamed = """(
+        SELECT code AS mdk, note AS warehouse_number, price AS initial_status, DATE('2024-01-14') AS end_period
+        FROM shop.prices) balances"""
+    settings = tmp_path / "tables.json"
+    settings.write_text(json.dumps({"store_balances": {"url": url, "name": renamed, "split_column": "initial_status"}}))
+    run = run_over()
+    options = ["--job", "store_stock_load", "--day", "2024-01-15", "--databases", str(settings)]
+    assert main([run.data_dir, run.output_dir, *options]) == 0
+    assert_same_rows(run.target("store_stock").read().select("mdc", "eop_u", "store_number"), STORED)
+
+
 @pytest.mark.parametrize(
     ("query", "name", "key", "expected"),
     [

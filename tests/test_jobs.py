@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
@@ -210,6 +210,13 @@ def test_sale_workbooks_give_one_request_each_on_the_runs_terms(run_over):
     assert [json.loads(body) for body in bodies(run, "sale")] == expected
 
 
+def test_sales_start_today_on_the_marketplaces_clock_by_default(spark):
+    def today_at_plus_three():
+        return (datetime.now(timezone.utc) + timedelta(hours=3)).date()
+
+    assert today_at_plus_three() <= Run(spark, "data", "output").sale_terms.start_day <= today_at_plus_three()
+
+
 def test_jobs_that_share_a_kind_of_request_keep_each_others(run_over):
     run = run_over(
         discount_sheet=[("a.xlsx", 0, "A", 1, 100, 5), ("b.xlsx", 0, "A", 1, 200, 10)],

@@ -171,6 +171,13 @@ def test_a_chain_of_many_thousand_links_resolves(spark):
     assert_same_rows(linked_groups(chain, "id", "link").groupBy("component").count(), [(0, 10_000)])
 
 
+def test_a_runaway_text_among_the_codes_costs_nothing_and_long_codes_still_match(spark, run_over):
+    long_code = "A" * 500
+    cards = [{"vendor_code": code} for code in (long_code + "B", "Z" * 2_000_000)]
+    data_dir = run_over(cards=cards, price_base=[{"mdc": long_code}]).data_dir
+    assert_same_rows(QUERIES["card_sku_suggestions"](spark, data_dir), [(long_code + "B", long_code, 1)])
+
+
 def test_tasks_that_fail_half_way_change_no_rows_and_no_counts(spark, tmp_path):
     def fail_once(batches):
         yield from batches
