@@ -9,6 +9,7 @@ from pathlib import Path
 
 from hemline.jobs.daily import DAILY_JOBS, SyncFailed, run_daily_sync
 from hemline.jobs.run import Run
+from hemline.plans.prices.rules import PriceRules
 from hemline.session import build_session
 from hemline.settings import PARTNER_ID, today
 from hemline.sources.database import DatabaseTable
@@ -34,6 +35,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--day", type=date.fromisoformat, default=today(), help="business day (default: today at UTC+3)")
     add("--redo", action="store_true", help="also run jobs that have already succeeded for the day")
     add("--strict", action="store_true", help="fail a job instead of quarantining its bad input")
+    add("--case-blind", action="store_true", help="let the price rules ignore case and trailing spaces")
+    add("--merge-size", type=int, help="most cards in one merge request (default: a whole model)")
     add("--partner-id", default=PARTNER_ID, help="seller account named in sale-price requests")
     add("--sale-start", type=date.fromisoformat, help="first day of sales (default: the business day)")
     add("--databases", type=_database_tables, default={}, metavar="FILE", help="JSON file of database tables")
@@ -51,6 +54,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments.output_dir,
         business_day=arguments.day,
         strict=arguments.strict,
+        price_rules=PriceRules(case_blind=arguments.case_blind),
+        merge_size=arguments.merge_size,
         partner_id=arguments.partner_id,
         sale_start=arguments.sale_start,
         databases=arguments.databases,

@@ -4,22 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.jobs.run import Counts, Run, audited
 from hemline.plans.cards.listing import screen_cards
-from hemline.plans.cards.splits import build_bounded_merge_requests, build_merge_requests, unpack_merge_requests
+from hemline.plans.cards.splits import build_merge_requests, cards_of_split_models, unpack_merge_requests
 
 
 @audited("card_merge_requests")
-def queue_card_merges(run: Run, max_cards: int | None = None) -> Counts:
+def queue_card_merges(run: Run) -> Counts:
     """Queue a merge request for each split model; cards with unreadable ids are quarantined.
 
-    ``max_cards`` cuts a large model's request into several. The job sees all cards, so its requests
-    replace the earlier ones, and the request of a model that has been mended goes away.
+    The job sees all cards, so its requests replace the earlier ones, and the request of a model that has
+    been mended goes away.
     """
     cards = screen_cards(run.source("cards"))
     quarantined = run.quarantine("cards", cards.refused)
-    if max_cards is None:
-        requests = build_merge_requests(cards.accepted)
-    else:
-        requests = build_bounded_merge_requests(cards.accepted, max_cards)
+    requests = build_merge_requests(cards_of_split_models(cards.accepted), run.merge_size)
     return {"rows": run.outbox("merge").replace(requests), "quarantined": quarantined}
 
 
@@ -30,8 +27,8 @@ def card_merge_requests(spark: SparkSession, data_dir: str, **settings) -> DataF
     return unpack_merge_requests(run.outbox("merge").read()).drop("request_no", "nm_ids")
 
 
-def card_merge_requests_batched(spark: SparkSession, data_dir: str, max_cards: int = 30, **settings) -> DataFrame:
+def card_merge_requests_batched(spark: SparkSession, data_dir: str, merge_size: int = 30, **settings) -> DataFrame:
     """Merge requests of bounded size, for models with more cards than one request can carry."""
-    run = Run.for_query(spark, data_dir, **settings)
-    queue_card_merges(run, max_cards)
+    run = Run.for_query(spark, data_dir, merge_size=merge_size, **settings)
+    queue_card_merges(run)
     return unpack_merge_requests(run.outbox("merge").read()).drop("nm_ids")

@@ -40,7 +40,8 @@ class Run:
     Inputs come from ``data_dir``. Targets, outbox, quarantine and audit log lie under ``output_dir``.
     Any input or target named in ``databases`` is that database table instead. A ``strict`` run fails,
     before it writes, where another would quarantine. Sales start on ``sale_start``, by default the
-    business day, which in turn is today on the marketplaces' clock.
+    business day, which in turn is today on the marketplaces' clock. ``request_size`` is the most items
+    in a price request, and ``merge_size``, if set, the most cards in a merge request.
     """
 
     spark: SparkSession
@@ -50,6 +51,7 @@ class Run:
     strict: bool = False
     price_rules: PriceRules = DEFAULT_RULES
     request_size: int = REQUEST_SIZE
+    merge_size: int | None = None
     partner_id: str = PARTNER_ID
     sale_start: date | None = None
     databases: Mapping[str, DatabaseTable] = field(default_factory=dict)

@@ -45,7 +45,10 @@ def fit_elasticities(observations: DataFrame, price_base: DataFrame) -> DataFram
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per department, the percent change in orders that goes with a price one percent higher."""
+    """Per department, the percent change in orders that goes with a price one percent higher.
+
+    Every positive list price counts, so mistyped prices pull the slopes toward 0.
+    """
     journey, cards, price_base = read_tables(spark, data_dir, "customer_journey", "cards", "price_base")
     periods = price_history_periods(spark, data_dir)
     return fit_elasticities(priced_card_days(journey, cards, periods), price_base)

@@ -54,15 +54,15 @@ def _as_requests(members: DataFrame, request_no: Column) -> DataFrame:
     )
 
 
-def build_merge_requests(readable: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """One outbox row per split model that moves all its cards into its smallest bundle."""
-    return _as_requests(cards_of_split_models(readable, targets), F.lit(1))
+def build_merge_requests(members: DataFrame, size: int | None = None) -> DataFrame:
+    """Outbox rows that move the cards of split models into their ``target_imt``.
 
-
-def build_bounded_merge_requests(readable: DataFrame, size: int) -> DataFrame:
-    """The same moves with at most ``size`` cards to a request, so that no model is too large for one row."""
-    members = cards_of_split_models(readable).select("model_code", "target_imt", "nm_id").distinct()
-    numbered = number_rows(members, [F.asc("model_code"), F.asc_nulls_last("nm_id")], "list_no")
+    A model gets one request or, with a ``size``, as many as it needs, so that none is too large for a row.
+    """
+    if size is None:
+        return _as_requests(members, F.lit(1))
+    cards = members.select("model_code", "target_imt", "nm_id").distinct()
+    numbered = number_rows(cards, [F.asc("model_code"), F.asc_nulls_last("nm_id")], "list_no")
     starts = numbered.groupBy("model_code").agg(F.min("list_no").alias("first_no"))
     placed = lookup(numbered, starts, ["model_code"], "inner", nulls_match=True)
     return _as_requests(placed, batch_no(F.col("list_no") - F.col("first_no") + 1, size))

@@ -51,7 +51,10 @@ def lot_costs(cost_files: DataFrame) -> DataFrame:
 
 
 def track_cost_changes(cost_files: DataFrame) -> DataFrame:
-    """The uploads in which a SKU's highest cost differs from that in its previous upload."""
+    """The uploads in which a SKU's highest cost differs from that in its previous upload.
+
+    Lots are reduced first, so the window of even the hottest SKU holds one row per upload.
+    """
     uploads = lot_costs(cost_files).groupBy("mdc", "date_up").agg(F.max("unit_cost").alias("unit_cost"))
     in_time = Window.partitionBy("mdc").orderBy("date_up")
     steps = uploads.select(

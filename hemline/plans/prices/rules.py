@@ -9,6 +9,10 @@ from hemline.functions.columns import ColumnOrName, as_column
 from hemline.functions.pricing import zone_brand
 from hemline.plans.prices.costs import CostOrder
 
+# How the name of a brand's first price zone ends, and the SKUs that are kept out of the price base.
+FIRST_ZONE = "ПЗ1"
+EXCLUDED_CODES = ("YW607-01X",)
+
 
 @dataclass(frozen=True)
 class PriceRules:
@@ -18,8 +22,8 @@ class PriceRules:
     ``cost_order`` says how a SKU's lots are ranked to find its cost.
     """
 
-    zone_suffix: str = "ПЗ1"
-    excluded_codes: tuple[str, ...] = ("YW607-01X",)
+    zone_suffix: str = FIRST_ZONE
+    excluded_codes: tuple[str, ...] = EXCLUDED_CODES
     case_blind: bool = False
     cost_order: CostOrder = "text"
 

@@ -1,14 +1,11 @@
 """What the price queries return on the default business day, as DuckDB SQL."""
 
+from hemline.functions.pricing import PRICE_TYPES
 from hemline.functions.sql import folded, money, zone_brand
 
 IS_SHOP_PRICE = f"ends_with(price_zone, 'ПЗ1') AND brand = {zone_brand('price_zone')} AND mdk <> 'YW607-01X'"
 
-PRICE_TYPE = """CASE reason_for_price_change
-    WHEN 'Красный ценник' THEN 'Clearance'
-    WHEN 'Регулярная цена' THEN 'Regular'
-    WHEN 'Специальная цена' THEN 'Special price'
-    ELSE reason_for_price_change END"""
+PRICE_TYPE = f"coalesce((MAP {PRICE_TYPES})[reason_for_price_change], reason_for_price_change)"
 
 NEWEST_LOTS = "SELECT * FROM cost_files QUALIFY date_up = max(date_up) OVER ()"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.operators.joins import lookup
-from hemline.sinks.tables import RunningTable
+from hemline.sinks.tables import MAX_PENDING, RunningTable
 
 REQUEST_COLUMNS = ("request_ref", "request_no", "item_count", "first_key", "last_key", "request_body")
 
@@ -23,9 +23,9 @@ class Outbox:
     ``request_id`` depends on the content alone, so a sender that remembers it sends nothing twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, kind: str):
+    def __init__(self, spark: SparkSession, path: str, kind: str, max_pending: int = MAX_PENDING):
         self.kind = kind
-        self._table = RunningTable(spark, f"{path}/{kind}", _newest_runs)
+        self._table = RunningTable(spark, f"{path}/{kind}", _newest_runs, max_pending)
 
     def read(self) -> DataFrame:
         """The current requests, each once."""

@@ -20,6 +20,9 @@ from hemline.operators.merge import Merge
 from hemline.sinks.journal import Journal
 from hemline.sources.files import Folder
 
+# The sets of changes that a running table gathers before it is rewritten.
+MAX_PENDING = 32
+
 # Spark's name for the partition of rows whose partition column is null.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -125,7 +128,7 @@ class RunningTable(_VersionedFolder):
         spark: SparkSession,
         path: str,
         apply: Callable[[DataFrame, DataFrame], DataFrame] = append,
-        max_pending: int = 32,
+        max_pending: int = MAX_PENDING,
     ):
         super().__init__(spark, path)
         self._apply = apply

@@ -10,16 +10,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hemline.jobs.run import Run
 from hemline.scratch import cached
-from hemline.sinks.tables import Batch, RunningTable, append
+from hemline.sinks.tables import MAX_PENDING, Batch, RunningTable, append
 from hemline.sources.tables import stream_table
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input. Without an ``interval`` it works off what is there and stops."""
+    """How a stream takes its input. Without an ``interval`` it works off what is there and stops.
+
+    Its tables are rewritten once in ``max_pending`` batches: more often makes reads cheaper and writes dearer.
+    """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    max_pending: int = MAX_PENDING
 
 
 CATCH_UP = Pace()
@@ -98,7 +102,7 @@ class TableStream(Stream):
         return [writer.foreachBatch(self._on_batch).start()]
 
     def _table(self, part: str, apply: Callable[[DataFrame, DataFrame], DataFrame] = append) -> RunningTable:
-        return RunningTable(self.run.spark, self._path(part), apply)
+        return RunningTable(self.run.spark, self._path(part), apply, self.pace.max_pending)
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         batch = Batch(self.name, batch_id)

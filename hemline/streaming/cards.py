@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hemline.jobs.run import Run
 from hemline.operators.joins import lookup
 from hemline.plans.cards.listing import readable_cards
-from hemline.plans.cards.splits import build_merge_requests, merge_targets, unpack_merge_requests
+from hemline.plans.cards.splits import build_merge_requests, cards_of_split_models, merge_targets, unpack_merge_requests
 from hemline.sinks.tables import Batch, RunningTable
 from hemline.streaming.base import TableStream, first_arrivals
 
@@ -33,7 +33,8 @@ class SplitModelStream(TableStream):
         self.known_cards.add(rows, batch)
         known = self.known_cards.read()
         touched = lookup(known, rows.select("model_code").distinct(), ["model_code"], "left_semi", nulls_match=True)
-        self.run.outbox("merge").put(build_merge_requests(known, merge_targets(touched)))
+        members = cards_of_split_models(known, merge_targets(touched))
+        self.run.outbox("merge").put(build_merge_requests(members, self.run.merge_size))
 
     def read(self) -> DataFrame:
         bundles = self.known_cards.read().groupBy("model_code").agg(F.count_distinct("imt_id").alias("bundle_count"))

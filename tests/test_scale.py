@@ -16,7 +16,7 @@ from hemline.operators.components import linked_groups
 from hemline.operators.joins import lookup
 from hemline.operators.numbering import count_up, number_rows, number_within
 from hemline.operators.ranking import top_per_key
-from hemline.plans.cards.splits import build_bounded_merge_requests, unpack_merge_requests
+from hemline.plans.cards.splits import build_merge_requests, cards_of_split_models, unpack_merge_requests
 from hemline.plans.stock.snapshots import store_stock, warehouse_stock
 from hemline.scratch import SHARED_FOLDER_SETTING, new_folder
 from hemline.sinks.tables import SnapshotTable
@@ -160,7 +160,7 @@ def test_a_huge_model_is_merged_in_small_requests(skewed):
     cards = skewed.select(
         F.col("key").cast("string").alias("model_code"), F.col("id").alias("nm_id"), F.col("id").alias("imt_id")
     )
-    requests = unpack_merge_requests(build_bounded_merge_requests(cards, 100)).where("model_code = '0'")
+    requests = unpack_merge_requests(build_merge_requests(cards_of_split_models(cards), 100)).where("model_code = '0'")
     sent = [card for row in requests.orderBy("request_no").collect() for card in row.nm_ids]
     assert sent == [card for card in range(ROWS) if card % 3 == 0 or card % 5000 == 0]
     assert requests.where("card_count <> 100").count() == 1

@@ -108,12 +108,13 @@ def test_a_merge_writes_only_touched_and_new_days(spark, table, tmp_path):
     assert history.days() == [old_day, DAY, new_day]
 
 
-def test_the_outbox_keeps_the_last_run_of_each_ref(spark, table, tmp_path):
+@pytest.mark.parametrize("max_pending", [1, 2, 3])
+def test_the_outbox_keeps_the_last_run_of_each_ref(spark, table, tmp_path, max_pending):
     def put(*requests):
         outbox.put(table(REQUESTS, [(ref, number, 1, 0, 0, body) for ref, number, body in requests]))
         return {row.request_id for row in outbox.read().collect()}
 
-    outbox = Outbox(spark, str(tmp_path), "discount")
+    outbox = Outbox(spark, str(tmp_path), "discount", max_pending)
     run = [("a", 1, "a1"), ("a", 2, "a2"), ("b", 1, "b1"), (None, 1, "n1")]
     first_ids = put(*run)
     assert put(*run) == first_ids
