@@ -21,7 +21,10 @@ def queue_card_merges(run: Run) -> Counts:
 
 
 def card_merge_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """The merge requests in the outbox after the daily job."""
+    """Queue a merge for each model that is split over several bundles, and return the requests.
+
+    Once merged, all colours of a model show on one page. ``strict=True`` fails on an unreadable id.
+    """
     run = Run.for_query(spark, data_dir, **settings)
     queue_card_merges(run)
     return unpack_merge_requests(run.outbox("merge").read()).drop("request_no", "nm_ids")

@@ -61,7 +61,7 @@ def run_daily_sync(run: Run, names: Collection[str] = (), redo: bool = False) ->
 
 
 def daily_sync_run(spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY, **settings) -> DataFrame:
-    """The audit table after a full daily sync. A job that failed shows there, with its error."""
+    """Run all seven daily jobs and return the audit table, in which a failed job shows with its error."""
     run = Run.for_query(spark, data_dir, business_day, **settings)
     with suppress(SyncFailed):
         run_daily_sync(run)

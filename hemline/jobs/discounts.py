@@ -68,21 +68,21 @@ def queue_changed_prices(run: Run) -> Counts:
 
 
 def discount_workbook_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """The discount requests in the outbox after the daily job over the inbox."""
+    """Queue the inbox's discount workbooks in requests that the marketplace accepts, and return these."""
     run = Run.for_query(spark, data_dir, **settings)
     queue_discount_workbooks(run)
     return _queued_by_file(run).drop("first_row_no", "last_row_no")
 
 
 def discount_requests(spark: SparkSession, data_dir: str, request_size: int = REQUEST_SIZE, **settings) -> DataFrame:
-    """The requests for a table of discount rows, each with the sheet rows that it spans."""
+    """Queue a table of discount rows file by file, and return the requests with the sheet rows they span."""
     run = Run.for_query(spark, data_dir, request_size=request_size, **settings)
     queue_discount_sheets(run)
     return _queued_by_file(run)
 
 
 def latest_discount_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """The fewest requests that bring the marketplace to the state that all sheets together ask for."""
+    """Queue only each card's latest price, so that no superseded one is sent, and return the requests."""
     run = Run.for_query(spark, data_dir, **settings)
     queue_latest_discounts(run)
     requests = _queued(run, "latest-prices").drop("request_id", "request_ref")
@@ -92,7 +92,7 @@ def latest_discount_requests(spark: SparkSession, data_dir: str, **settings) ->
 def changed_price_requests(
     spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY, **settings
 ) -> DataFrame:
-    """The items queued to carry today's shop price changes to the marketplace without a hand-made sheet."""
+    """Queue today's shop price changes without anyone making a sheet, and return the queued items."""
     run = Run.for_query(spark, data_dir, business_day, **settings)
     queue_changed_prices(run)
     items = unpack_discount_requests(_queued(run, "changed-prices"))

@@ -45,9 +45,10 @@ def queue_sale_sheets(run: Run) -> Counts:
 def sale_workbook_requests(
     spark: SparkSession, data_dir: str, partner_id: str = PARTNER_ID, sale_start: date | None = None, **settings
 ) -> DataFrame:
-    """The sale-price items in the outbox after the daily job over the inbox.
+    """Queue one request for each of the inbox's sale workbooks, and return the queued items.
 
-    Without ``sale_start``, sales start on the business day.
+    Sales run for 200 days from ``sale_start``, by default the business day. ``strict=True`` fails on a bad
+    file or row instead of quarantining it.
     """
     run = Run.for_query(spark, data_dir, partner_id=partner_id, sale_start=sale_start, **settings)
     queue_sale_workbooks(run)
@@ -62,7 +63,7 @@ def sale_requests_batched(
     request_size: int = REQUEST_SIZE,
     **settings,
 ) -> DataFrame:
-    """The sale-price items queued in requests of bounded size, for sheets too large for one request."""
+    """Queue sale sheets that are too large for one request in several, and return the queued items."""
     terms = {"partner_id": partner_id, "sale_start": sale_start, "request_size": request_size}
     run = Run.for_query(spark, data_dir, **terms, **settings)
     queue_sale_sheets(run)

@@ -18,7 +18,7 @@ def unpack_workbooks(run: Run) -> Counts:
 
 
 def workbook_cells(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Every non-empty cell of every readable workbook, with its address and its text as stored."""
+    """Unpack every readable workbook, and return its non-empty cells with their address and stored text."""
     run = Run.for_query(spark, data_dir, **settings)
     unpack_workbooks(run)
     return run.target("workbook_cells").read()

@@ -69,10 +69,10 @@ def track_cost_changes(cost_files: DataFrame) -> DataFrame:
 
 
 def latest_top_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows the SKUs whose cost in the price base is understated because lots are ranked as text."""
+    """Each SKU's newest top cost, marked where ranking the lots as text understates it."""
     return compare_top_costs(read_table(spark, data_dir, "cost_files"))
 
 
 def cost_upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows buyers how each SKU's cost moved from upload to upload."""
+    """How each SKU's cost moved from upload to upload, for buyers to check."""
     return track_cost_changes(read_table(spark, data_dir, "cost_files"))

@@ -42,10 +42,10 @@ def count_row_outcomes(price_list: DataFrame, business_day: date, rules: PriceRu
 
 
 def money_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows which money texts can be read and how many rows hang on each."""
+    """Which money texts can be read, and how many rows hang on each."""
     return parse_money_texts(*read_tables(spark, data_dir, "price_list", "cost_files"))
 
 
 def price_row_outcomes(spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY) -> DataFrame:
-    """Accounts for every row of the price lists, to explain why a brand's prices are missing."""
+    """The fate of every row of the price lists, to explain why a brand's prices are missing."""
     return count_row_outcomes(read_table(spark, data_dir, "price_list"), business_day)

@@ -60,5 +60,5 @@ def discounts_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketplace_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows where one sales channel undercuts another."""
+    """Each SKU's price in all three sales channels, to see where one undercuts another."""
     return compare_channels(*read_tables(spark, data_dir, "discount_sheet", "sale_sheet", "price_base"))

@@ -41,17 +41,17 @@ def _item_errors() -> Column:
 
 def summarise_sale_replies(replies: DataFrame) -> DataFrame:
     """One row per sale reply with its two counts and, if it reports errors, their list."""
-    error_count = integer_member("body", "errorCount")
-    errors = F.when(error_count > 0, array_member("body", "errors"))
-    summaries = _sale_replies(replies).select(
+    counted = _sale_replies(replies).withColumn("error_count", integer_member("body", "errorCount"))
+    listed = counted.withColumn("errors", F.when(F.col("error_count") > 0, array_member("body", "errors")))
+    summaries = listed.select(
         "reply_id",
         "source_file",
         "http_status",
         F.col("body").isNotNull().alias("readable"),
         integer_member("body", "successCount").alias("success_count"),
-        error_count.alias("error_count"),
-        F.array_size(errors).cast("long").alias("listed_errors"),
-        F.to_json(errors).alias("errors_json"),
+        "error_count",
+        F.array_size("errors").cast("long").alias("listed_errors"),
+        F.to_json("errors").alias("errors_json"),
     )
     return summaries.distinct()
 

@@ -37,7 +37,7 @@ def compare_warehouse_days(remaining: DataFrame, business_day: date) -> DataFram
 
 
 def unreadable_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows the quantity texts that the stock load turns into null or zero without complaint."""
+    """The quantity texts that the stock load turns into null or zero without complaint."""
     return find_bad_quantities(read_table(spark, data_dir, "warehouse_remaining"))
 
 
