@@ -36,6 +36,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lookup(edges, smallest, ["high"], "inner").select(moved.alias("high"), F.col("smallest").alias("low"))
 
 
+def connected_components(edges: DataFrame, node: str) -> DataFrame:
+    """Label both ends of all ``edges``, whose columns are ``high`` > ``low``, with the smallest node they reach.
+
+    Returns ``node`` and ``component``.
+    """
+    edges = written(edges.distinct())
+    while not _only_stars(edges):
+        edges = written(_small_star(_large_star(edges)).distinct())
+    return edges.select(F.explode(F.array("high", "low")).alias(node), F.col("low").alias("component")).distinct()
+
+
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     """Group the nodes that share a link, directly or through a chain of any length.
 
@@ -45,7 +56,4 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     pairs = memberships.select(node, link).dropna().distinct()
     hubs = pairs.groupBy(link).agg(F.min(node).alias("low"), F.count("*").alias("size"))
     spokes = lookup(pairs, hubs.where(F.col("size") > 1), [link], "inner")
-    edges = written(spokes.select(F.col(node).alias("high"), "low").where("high > low").distinct())
-    while not _only_stars(edges):
-        edges = written(_small_star(_large_star(edges)).distinct())
-    return edges.select(F.explode(F.array("high", "low")).alias(node), F.col("low").alias("component")).distinct()
+    return connected_components(spokes.select(F.col(node).alias("high"), "low").where("high > low"), node)

@@ -1,17 +1,20 @@
-"""Finds the library's queries, and the SQL that bears a query's name in the same package."""
+"""Finds the retail queries, and the SQL that bears a query's name in the same package."""
 
 import inspect
 import pkgutil
 from importlib import import_module
 
-import hemline
+from hemline import jobs, models, plans, streaming
 
-MODULES = {module.name: import_module(module.name) for module in pkgutil.walk_packages(hemline.__path__, "hemline.")}
+MODULES = {
+    module.name: import_module(module.name)
+    for package in (jobs, models, plans, streaming)
+    for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+}
 
 QUERIES = {
     name: function
     for module_name, module in MODULES.items()
-    if not module_name.startswith("hemline.sources")
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module_name
     and not name.startswith("_")
