@@ -3,11 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemline.llm.language_id import fit_language_profiles, identify_languages
 from hemline.llm.language_model import fit_language_model, score_texts
+from hemline.llm.licences import scan_licences
 from hemline.llm.mixing import cyclic_weights, plan_mix
 from hemline.llm.pieces import PieceModel, encode_pieces
+from hemline.llm.pii import find_personal_data
+from hemline.llm.pii_patterns import PATTERNS
+from hemline.llm.quality import judge_quality
 from hemline.llm.simhash import near_duplicate_groups
 from hemline.llm.top_k import quantise, top_inner_products
+from hemline.llm.toxicity import fit_toxicity_model, score_toxicity
+
+TOXIC_FROM = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -26,6 +34,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or declares, and where the best-known names stand."""
+    scanned = scan_licences(read_corpus_table(spark, data_dir))
+    labels = (F.array_join(name, ",").alias(name) for name in ("base_labels", "labels"))
+    return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", *labels, "score")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under an n-gram model of the corpus, of which a seventh is held out."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(7, 2)
@@ -53,6 +68,44 @@ def piece_digests(spark: SparkSession, data_dir: str, model_path: str | None = N
     )
 
 
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("base_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what patterns find, and all spans as kind:start:end."""
+    return find_personal_data(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *map(_count_of, PATTERNS),
+        F.sha2(_listed("base_spans"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language as its text suggests, learned from the stated ones with a fifth held out."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(5, 0)
+    identified = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether it is sound enough for its language and source to be kept."""
+    return judge_quality(read_corpus_table(spark, data_dir)).drop("row_key")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by weak supervision; a third of the labels are held out."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(3, 1)
+    model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, in steps of 1/64."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
