@@ -10,9 +10,9 @@ TOLERANCE = 0.2
 MAX_ROUNDS = 12
 IMPOSSIBLE = -60.0
 
-TRAINING_STEPS = 70
-LEARNING_RATE = 1.5
-RIDGE = 0.05
+TRAINING_STEPS = 45
+LEARNING_RATE = 0.8
+RIDGE = 0.2
 
 
 @dataclass(frozen=True)

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 from hemline.llm.crf import Potentials, fit_potentials, marginals
 from hemline.llm.pii_examples import made_up_examples
 from hemline.llm.pii_graph import EDGE_KINDS, FEATURE_OFFSETS, LABELS, WORD_IN_PATTERN, build_graph, token_labels
-from hemline.llm.pii_patterns import TELLTALE_BYTES, Span, pattern_spans
+from hemline.llm.pii_patterns import TELLTALE_BYTES, Span, crowded_spans, pattern_spans
 from hemline.llm.sampling import bounded_sample
 from hemline.llm.texts import Texts, annotate, unused_name
 
-BUILT_IN_EXAMPLES = 420
+BUILT_IN_EXAMPLES = 900
 SAMPLE_BYTES = 1 << 21
 
-# Where training says nothing, a token is ordinary, and joined tokens agree, by these log odds.
+# Where training says nothing, the log odds that a token is ordinary, and that the ends of each kind of edge agree.
 ORDINARY_LOG_ODDS = 7.0
-AGREEMENT_LOG_ODDS = 5.0
+AGREEMENT_LOG_ODDS = np.array([4, 5, 11, 11, 0, 0], np.float32)
 
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 
@@ -32,19 +32,18 @@ SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 def _fit(examples: Iterable[tuple[bytes, Sequence[Span]]]) -> Potentials:
     encoded, spans = zip(*examples)
     texts = Texts.of(encoded)
-    tokens = build_graph(texts, _pattern_spans(texts))
+    tokens = build_graph(texts, _pattern_spans(texts)[1])
     labels = np.maximum(token_labels(texts, tokens.words, spans)[tokens.nodes], 0)
     unary = np.zeros((len(LABELS), FEATURE_OFFSETS[-1]), np.float32)
     unary[0, : FEATURE_OFFSETS[1]] = ORDINARY_LOG_ODDS
-    between_open = EDGE_KINDS < WORD_IN_PATTERN
-    start = Potentials(unary, between_open[:, None, None] * np.eye(len(LABELS), dtype=np.float32) * AGREEMENT_LOG_ODDS)
+    start = Potentials(unary, AGREEMENT_LOG_ODDS[:, None, None] * np.eye(len(LABELS), dtype=np.float32))
     labels = np.where(tokens.graph.observed < 0, labels, tokens.graph.observed)
-    return fit_potentials(tokens.graph, labels, start, between_open)
+    return fit_potentials(tokens.graph, labels, start, EDGE_KINDS < WORD_IN_PATTERN)
 
 
 @cache
 def default_tagger() -> Potentials:
-    """The tagger trained on the built-in examples; that takes about a second, once per process."""
+    """The tagger trained on the built-in examples; that takes a few seconds, once per process."""
     return _fit(made_up_examples(BUILT_IN_EXAMPLES))
 
 
@@ -57,14 +56,18 @@ def fit_tagger(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Potenti
     return _fit(examples)
 
 
-def _pattern_spans(texts: Texts) -> list[list[Span]]:
-    worth_a_look = texts.count(texts.bytes_in(TELLTALE_BYTES))
-    return [pattern_spans(text) if look else [] for text, look in zip(texts, worth_a_look)]
+def _pattern_spans(texts: Texts) -> tuple[list[list[Span]], list[list[Span]]]:
+    """Each text's spans from one pass of the patterns, and those together with its crowded ones."""
+    base, known = [], []
+    for text, worth_a_look in zip(texts, texts.count(texts.bytes_in(TELLTALE_BYTES))):
+        base.append(pattern_spans(text) if worth_a_look else [])
+        known.append(base[-1] + crowded_spans(text, base[-1]) if worth_a_look else [])
+    return base, known
 
 
 def _byte_spans(tagger: Potentials, texts: Texts) -> tuple[list[list[Span]], list[list[Span]]]:
     """Each text's pattern spans, and all its spans."""
-    known = _pattern_spans(texts)
+    base_spans, known = _pattern_spans(texts)
     tokens = build_graph(texts, known)
     labels = np.where(tokens.graph.observed < 0, marginals(tagger, tokens.graph).argmax(axis=0), 0)
     goes_on = tokens.chained & (labels == np.roll(labels, 1))
@@ -75,7 +78,7 @@ def _byte_spans(tagger: Potentials, texts: Texts) -> tuple[list[list[Span]], lis
         base = texts.bounds[owner]
         start -= start > base and texts.data[start - 1] == ord("(") and b")" in texts.data[start:end]
         spans[owner].append(Span(LABELS[label], int(start - base), int(end - base)))
-    return known, [sorted(own, key=lambda span: (LABELS.index(span.kind), span.start)) for own in spans]
+    return base_spans, [sorted(own, key=lambda span: (LABELS.index(span.kind), span.start)) for own in spans]
 
 
 def _in_code_points(text: bytes, spans: list[Span]) -> list[Span]:

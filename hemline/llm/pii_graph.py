@@ -97,6 +97,7 @@ CUE_FEATURES = (
     (("cue", 0), ("gap", 0)),
     (("cue", 0), ("class", 0)),
     (("cue", 0), ("also lower", 0)),
+    (("cue", -1), ("shape", -1)),
 )
 PROPERTY_SIZES = {
     "shape": NO_SHAPE + 1,
@@ -195,6 +196,13 @@ def _features(properties: dict[tuple[str, int], np.ndarray], shares: np.ndarray)
     return np.array(features), np.array(values, np.float32)
 
 
+def _domains(texts: Texts, known: Sequence[Sequence[Span]]) -> list[list[Span]]:
+    return [
+        [span._replace(start=text.index(b"@", span.start)) for span in spans if span.kind == "email"]
+        for text, spans in zip(texts, known)
+    ]
+
+
 def _mentions(keys: np.ndarray, is_open: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each node, the first open node with its key, and how many open ones have that key."""
     open_first = np.argsort(~is_open, kind="stable")
@@ -225,11 +233,13 @@ def build_graph(texts: Texts, known: Sequence[Sequence[Span]]) -> TokenGraph:
     # An entity runs on over a plain space, a bracket, or a mark that no space follows.
     runs_on = (spacing == TIGHT) | ((spacing == SPACED) & np.isin(mark, (NO_MARK, BRACKET)))
     chained = (np.diff(nodes, prepend=-2) == 1) & runs_on & is_open & np.roll(is_open, 1)
+    properties["cue", -1] = chained * np.roll(properties["cue", 0], 1)
     later = np.flatnonzero(chained)
     chain_kinds = np.where(spacing[later] == TIGHT, JOINED_CHAIN, SPACED_CHAIN)
 
-    # Very short tokens recur by chance, so each of them stands alone.
-    recurs = words.ends[nodes] - words.starts[nodes] >= LEAST_SKIP_BYTES
+    # Very short tokens recur by chance, and domains and common words in an address say nothing of a person.
+    impersonal = (token_labels(texts, words, _domains(texts, known))[nodes] >= 0) | properties["also lower", 0]
+    recurs = (words.ends[nodes] - words.starts[nodes] >= LEAST_SKIP_BYTES) & (is_open | ~impersonal)
     hubs, open_mentions = _mentions(np.where(recurs, keys[nodes], -1 - numbers), is_open)
     spokes = np.flatnonzero((hubs != numbers) & (open_mentions > 0))
     between_open = np.where(words.ids[nodes[spokes]] == words.ids[nodes[hubs[spokes]]], SAME_TOKEN, OTHER_CASE)

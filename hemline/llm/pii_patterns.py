@@ -36,6 +36,8 @@ PATTERNS = {
     "phone": (re.compile(rb"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 9 <= len(_digits(match)) <= 15),
 }
 
+UNBROKEN_NUMBER = re.compile(rb"[0-9]{13,}")
+
 # No pattern matches a text that has none of these.
 TELLTALE_BYTES = b"@0123456789"
 
@@ -48,3 +50,16 @@ def pattern_spans(text: bytes) -> list[Span]:
         for match in pattern.finditer(text)
         if passes(match)
     ]
+
+
+def crowded_spans(text: bytes, known: list[Span]) -> list[Span]:
+    """What the patterns miss because it runs into another number, and find once that is blanked out."""
+    rest, spans, newest = bytearray(text), [], known
+    while True:
+        for _, start, end in newest:
+            rest[start:end] = bytes(end - start)
+        newest = pattern_spans(rest) if newest else []
+        newest = newest or [Span("card", *match.span()) for match in UNBROKEN_NUMBER.finditer(rest) if _is_card(match)]
+        if not newest:
+            return spans
+        spans += newest
