@@ -14,6 +14,7 @@ import numpy as np
 # Each hidden kind's label, and what is assumed before any evidence: its share of the documents, and how often
 # it makes a voter fire that speaks for label 0 and for label 1.
 KIND_LABELS = np.array([0, 1, 1])
+QUIET_KIND = 2
 PRIOR_SHARES = np.array([0.9, 0.05, 0.05])
 PRIOR_RATES = np.array([[0.1, 0.0005], [0.01, 0.3], [0.01, 0.06]])
 PRIOR_ROWS = 4.0
@@ -77,20 +78,19 @@ def _maximise(votes: np.ndarray, masses: np.ndarray, parents: np.ndarray, prior_
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, leanings: np.ndarray) -> LabelModel:
     """Fit to rows of 0/1 ``votes`` that occur ``counts`` times, with ``labels`` 0, 1 or -1 for unknown.
 
-    ``leanings`` is the label that each voter was written to indicate. Accuracies are learned first as if
-    the voters were independent, then again under the dependencies that remain within the kinds.
+    ``leanings`` is the label that each voter was written to indicate. Every step learns the dependencies
+    anew along with the rates, so an echo is seen as such before it can pass for a kind of its own.
     """
-    prior_rates, parents = PRIOR_RATES[:, leanings], np.full(len(leanings), -1)
-    model = LabelModel(PRIOR_SHARES, parents, np.stack([prior_rates] * 2, axis=2))
+    prior_rates, best = PRIOR_RATES[:, leanings], -np.inf
+    model = LabelModel(PRIOR_SHARES, np.full(len(leanings), -1), np.stack([prior_rates] * 2, axis=2))
     ruled_out = np.where(labels == 1 - KIND_LABELS[:, None], -np.inf, 0)
-    for _ in ("independent", "dependent"):
-        best = -np.inf
-        while True:
-            joint = model.log_joint(votes) + ruled_out
-            chances = np.logaddexp.reduce(joint)
-            masses, fit = counts * np.exp(joint - chances), counts @ chances / max(counts.sum(), 1)
-            if fit < best + TOLERANCE:
-                break
-            model, best = _maximise(votes, masses, parents, prior_rates), fit
-        parents = _dependency_tree(votes, masses)
-    return model
+    if not (labels == 1).any():
+        # Only known positives can tell a lone true vote from a false alarm.
+        ruled_out[QUIET_KIND] = -np.inf
+    while True:
+        joint = model.log_joint(votes) + ruled_out
+        chances = np.logaddexp.reduce(joint)
+        masses, fit = counts * np.exp(joint - chances), counts @ chances / max(counts.sum(), 1)
+        if fit < best + TOLERANCE:
+            return model
+        model, best = _maximise(votes, masses, _dependency_tree(votes, masses), prior_rates), fit
