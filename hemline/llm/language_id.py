@@ -47,11 +47,12 @@ def _words(texts: Texts) -> tuple[Words, pa.Array]:
 
 
 def _features(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the key of each feature of one length. N-grams see a space on either side of a word."""
+    """The word and the key of each feature of one length. Longer n-grams see a space on either side of a word."""
     if length == WHOLE_WORD:
         return np.arange(len(words)), string_keys(words).view(np.int64)
-    sizes = pc.utf8_length(words).to_numpy() + 2
-    points = code_points(" " + "  ".join(words.to_numpy(zero_copy_only=False)) + " ")
+    margin = " " if length > 1 else ""
+    sizes = pc.utf8_length(words).to_numpy() + 2 * len(margin)
+    points = code_points(margin + (2 * margin).join(words.to_numpy(zero_copy_only=False)) + margin)
     counts = np.maximum(sizes - length + 1, 0)
     starts = ranges(bounds_of(sizes)[:-1], counts)
     keys = np.full(len(starts), length, np.uint64)

@@ -26,7 +26,7 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 LEAST_COVERAGE = 0.75
 
 # A word may stand one place off for this many words of its template, as names and years get filled in.
-WORDS_PER_SHIFT = 6
+WORDS_PER_SHIFT = 7
 
 # A place is a text's number times this, plus a word's position. No template reaches from one text to the next.
 TEXT_STRIDE = 1 << 32
@@ -108,9 +108,12 @@ class Posting:
         slack = length // WORDS_PER_SHIFT
         proposed = places.places[ranges(places.bounds[anchor_words], counts)] - self.anchors[owners_of(counts)]
         starts = np.unique(np.add.outer(np.unique(proposed), np.arange(-slack, slack + 1)))
-        found = np.zeros(len(starts))
+        found, used = np.zeros(len(starts)), defaultdict(int)
         for position, (word, weight) in enumerate(zip(self.words, self.weights)):
-            found += weight * _any_between(places.of(word), starts + position - slack, starts + position + slack)
+            # A word that the template repeats needs a new occurrence each time.
+            nearest = np.maximum(np.searchsorted(places.of(word), starts + position - slack), used[word])
+            there = nearest < np.searchsorted(places.of(word), starts + position + slack, "right")
+            found, used[word] = found + weight * there, np.where(there, nearest + 1, used[word])
         verified = found >= self.needed
         for phrase in self.key_phrases:
             verified &= _any_between(places.of_phrase(phrase), starts - slack, starts + length - len(phrase) + slack)
