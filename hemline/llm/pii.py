@@ -51,7 +51,7 @@ def fit_tagger(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Potenti
     """Train on the built-in examples and at most ``sample_bytes`` of texts whose ``spans`` are all marked."""
     examples = list(made_up_examples(BUILT_IN_EXAMPLES))
     for text, _, spans in sorted(bounded_sample(labelled, F.lit(0), sample_bytes, "spans").collect()):
-        in_bytes = [Span(kind, len(text[:start].encode()), len(text[:end].encode())) for kind, start, end in spans or ()]
+        in_bytes = [Span(kind, *(len(text[:offset].encode()) for offset in place)) for kind, *place in spans or ()]
         examples.append((text.encode(), in_bytes))
     return _fit(examples)
 

@@ -43,6 +43,6 @@ def sample_filter(ticketed: DataFrame, max_bytes: int) -> Column:
 
 
 def bounded_sample(docs: DataFrame, label: Column, max_bytes: int, *carried: str) -> DataFrame:
-    """Distinct pairs of ``text`` and ``label`` within ``max_bytes``, with ``carried`` columns. Only they are shuffled."""
+    """Distinct pairs of ``text`` and ``label`` within ``max_bytes``, with ``carried`` columns; no others shuffle."""
     rows = with_tickets(docs.select("text", label.alias("label"), *carried))
     return rows.where(sample_filter(rows, max_bytes)).dropDuplicates(["label", "ticket"]).drop("ticket", "size")

@@ -38,7 +38,8 @@ def prose(seed: int, words: int = 120, lang: str = "aa") -> str:
     for _ in range(words):
         word = "".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4)))
         opens_sentence = not parts or "." in parts[-1]
-        parts.append((word.title() if opens_sentence else word) + draw.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0])
+        (gap,) = draw.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])
+        parts.append((word.title() if opens_sentence else word) + gap)
     return "".join(parts).strip()
 
 

@@ -43,7 +43,8 @@ def components(fingerprints: dict[int, int], radius: int = 3) -> dict[int, int]:
 def licence_base(text: str | None) -> tuple:
     own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-    found = {at: label for label, phrase in phrases.items() for at in range(len(own)) if own[at : at + len(phrase)] == phrase}
+    places = range(len(own))
+    found = {at: label for label, phrase in phrases.items() for at in places if own[at : at + len(phrase)] == phrase}
     return len(own), len(found), min(found, default=None), max(found, default=None), ",".join(sorted({*found.values()}))
 
 
@@ -76,7 +77,9 @@ def _passes(kind: str, found: str) -> bool:
     doubled = [digit * 2 - 9 * (digit > 4) if place % 2 else digit for place, digit in enumerate(reversed(digits))]
     if kind == "ip":
         return all(int(part) <= 255 for part in found.split("."))
-    return {"email": True, "card": 13 <= len(digits) <= 19 and not sum(doubled) % 10, "phone": 9 <= len(digits) <= 15}[kind]
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and not sum(doubled) % 10
+    return kind == "email" or 9 <= len(digits) <= 15
 
 
 def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:

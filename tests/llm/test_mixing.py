@@ -28,6 +28,7 @@ def test_a_deep_tree_meets_the_target_and_gives_every_size_its_share(corpus, tab
 def test_only_the_seed_changes_the_draw(corpus, table, configure):
     weights = table(WEIGHTS, [("hot", 1)])
     planned = plan_mix(corpus, weights).where("copies > 0").select("doc_id", "copies").collect()
-    assert set(plan_mix(corpus, weights, seed=1).where("copies > 0").select("doc_id", "copies").collect()) != set(planned)
+    redrawn = plan_mix(corpus, weights, seed=1).where("copies > 0").select("doc_id", "copies").collect()
+    assert set(redrawn) != set(planned)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
     assert_same_rows(mix_sources(corpus.repartition(5), weights).groupBy("doc_id").count(), planned)

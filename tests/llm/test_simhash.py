@@ -44,7 +44,8 @@ def test_the_counters_find_exactly_the_pairs_within_the_radius(radius):
 def test_a_larger_corpus_gets_wider_masks_that_still_miss_nothing(count, masks):
     draw, chosen = random.Random(1), bucket_masks(count, 3)
     assert len(chosen) == masks
-    assert all(any(not difference & mask for mask in chosen) for difference in (flipped(0, 3, draw) for _ in range(3000)))
+    differences = [flipped(0, 3, draw) for _ in range(3000)]
+    assert all(any(not difference & mask for mask in chosen) for difference in differences)
 
 
 @pytest.mark.side_by_side
