@@ -1,19 +1,21 @@
-"""A discount for every card, chosen so that its stock sells through at the best margin.
+"""A discount for every card with stock, chosen so that the stock sells through at the best margin.
 
-A card has to clear its share of the warehouse stock and of what the stores will not sell themselves. Its
-recent orders, scaled by its department's response to price, tell what each discount would sell by the
-end of the season. What is left then is written down. Of the discounts that keep the price above cost,
-the plan takes the one that earns most after that write-down, and the smallest one in a tie.
+A card has to clear its share of the warehouse stock and of what the stores will not sell themselves. Its rate
+of orders and its response to price tell what each discount would sell by the end of the season. A card with
+few orders of its own borrows the rate of its model and department. What is left at the end is written down.
+Of the discounts that keep the price above cost, the plan takes the one that earns most after that
+write-down, and the smallest one in a tie. Cards without stock are left out, and so keep their discount.
 """
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemline.functions.columns import first_label, or_zero, ratio, stable_sum
-from hemline.functions.days import before, in_days_before
+from hemline.functions.codes import model_code
+from hemline.functions.columns import or_zero, ratio, stable_sum
+from hemline.functions.days import ONE_DAY, before
 from hemline.functions.numbers import MONEY, parse_id, whole_price
 from hemline.models.costs import FALLBACK_RATIO, estimate_costs
 from hemline.models.elasticity import priced_card_days
@@ -22,23 +24,30 @@ from hemline.operators.numbering import number_rows
 from hemline.plans.cards.listing import card_skus
 from hemline.plans.funnel.traffic import card_days
 from hemline.plans.prices.history import list_prices, price_periods
-from hemline.plans.stock.movement import estimate_cover
+from hemline.plans.stock.movement import with_falls
 from hemline.plans.stock.position import warehouse_units
-from hemline.plans.stock.snapshots import with_folded_codes
+from hemline.plans.stock.snapshots import PAIR, daily_units, with_folded_codes
 from hemline.scratch import cut_lineage
 from hemline.settings import DEFAULT_DAY
 from hemline.sources.tables import read_table, read_tables
 
-# Orders online and sales in the stores are averaged over this many days.
-DEMAND_DAYS = 14
+# Every day of orders and store sales counts, and half as much for each of these spans that it lies back.
+HALF_LIFE_DAYS = 14
 
-# A listed price that is off the stored one by more than this factor is taken for a typing error.
-PLAUSIBLE_FACTOR = 4
+# The rate of a card, a model or a department leans on that of the next larger group as on this many card days.
+PRIOR_CARD_DAYS = 7
+
+# A price whose logarithm lies this far from its card's usual one counts half in the fit, a mistyped one hardly.
+USUAL_PRICE_SPREAD = 0.7
 
 # The elasticity that is assumed without evidence, and the weight (one over the variance) of that belief.
 PRIOR_ELASTICITY = -1.5
 PRIOR_WEIGHT = 16
 
+# The fitted elasticities come from cards that sell. One that does not is dearer than shoppers accept, and is
+# assumed to answer more strongly.
+UNSOLD_ELASTICITY = -2.0
+
 
 @dataclass(frozen=True)
 class MarkdownPolicy:
@@ -52,22 +61,25 @@ class MarkdownPolicy:
 DEFAULT_POLICY = MarkdownPolicy()
 
 
-def plausible_periods(price_list: DataFrame, price_base: DataFrame, business_day: date) -> DataFrame:
-    """Price periods up to ``business_day``, without mistyped prices, of which one can swamp a regression."""
-    prices = list_prices(price_list).where(F.col("list_date") <= business_day)
-    off_by = F.coalesce(ratio("list_price", "price_retail"), F.lit(1))
-    checked = prices.join(price_base.select("mdc", "price_retail"), "mdc", "left")
-    return price_periods(checked.where(off_by.between(1 / PLAUSIBLE_FACTOR, PLAUSIBLE_FACTOR)))
+def _recency(day: str, business_day: date) -> Column:
+    return F.pow(0.5, F.datediff(F.lit(business_day), day) / HALF_LIFE_DAYS)
 
 
 def fit_order_response(observations: DataFrame, price_base: DataFrame) -> DataFrame:
     """Each department's ``elasticity``, by one Newton step of a Poisson regression within cards.
 
     A regression on the logarithm of one plus the orders would understate it for cards that sell little.
+    Days count less the farther their price is from the card's median, so no typing error can swamp the fit.
     """
-    x, orders = F.log("list_price"), F.col("order_count")
-    per_card = observations.groupBy("nm_id", "mdc").agg(
-        F.regr_sxy(orders, x).alias("score"), (F.regr_sxx(orders, x) * F.avg(orders)).alias("weight")
+    log_price, x, orders = F.log("list_price"), F.col("x"), F.col("order_count")
+    centred = observations.withColumn("x", log_price - F.median(log_price).over(Window.partitionBy("nm_id")))
+
+    def total(value: Column | int) -> Column:
+        return F.sum(value / (1 + F.pow(x / USUAL_PRICE_SPREAD, 6)))
+
+    per_card = centred.groupBy("nm_id", "mdc").agg(
+        (total(x * orders) - total(x) * total(orders) / total(1)).alias("score"),
+        ((total(x * x) - total(x) ** 2 / total(1)) * total(orders) / total(1)).alias("weight"),
     )
     blended = (F.sum("score") + PRIOR_ELASTICITY * PRIOR_WEIGHT) / (F.sum("weight") + PRIOR_WEIGHT)
     departments = lookup(per_card, price_base.select("mdc", "department_name"), ["mdc"]).groupBy("department_name")
@@ -89,20 +101,45 @@ def sku_terms(periods: DataFrame, price_base: DataFrame, responses: DataFrame) -
 
 def stock_to_clear(remaining: DataFrame, balances: DataFrame, business_day: date, season_days: int) -> DataFrame:
     """Per SKU, the warehouse's units plus those that its stores will still hold when the season ends."""
-    recent = with_folded_codes(balances.where(in_days_before("end_period", business_day, DEMAND_DAYS)))
-    left_over = F.col("units") - or_zero(ratio("outflow", "step_count")) * season_days
-    stores = estimate_cover(recent, business_day).select("mdc", left_over.alias("units"))
+    days = with_falls(daily_units(with_folded_codes(balances.where(before("end_period", business_day)))))
+    weight = F.when(F.col("fall").isNotNull(), _recency("day", business_day))
+    on_hand = F.max(F.when(F.col("day") == business_day - ONE_DAY, F.col("units")))
+    left_over = on_hand - or_zero(ratio(stable_sum(weight * F.col("fall")), stable_sum(weight))) * season_days
+    stores = days.groupBy(*PAIR).agg(left_over.alias("units")).drop("store_number")
     places = stores.union(warehouse_units(remaining, business_day))
     return places.where(F.col("units") > 0).groupBy("mdc").agg(F.sum(F.rint("units")).alias("sku_units"))
 
 
-def card_demand(cards: DataFrame, journey: DataFrame, business_day: date) -> DataFrame:
-    """Each card's ``mdc``, its recent ``daily_orders`` and its ``share`` of the SKU's orders on all cards."""
-    recent = journey.where(in_days_before("journey_date", business_day, DEMAND_DAYS) & (F.col("order_count") >= 0))
-    days = card_days(recent.withColumn("nm_id", parse_id("nm_id")))
-    rates = days.groupBy("nm_id").agg(ratio(stable_sum("order_count"), F.count("*")).alias("daily_orders"))
+def _card_histories(cards: DataFrame, journey: DataFrame, price_base: DataFrame, business_day: date) -> DataFrame:
+    """Each card's SKU, model and department, with its ``own_orders`` and ``days``, both weighted by age.
+
+    A card that the funnel never shows has gone without orders on all of the funnel's days.
+    """
+    known = journey.where(before("journey_date", business_day) & (F.col("order_count") >= 0))
+    weight = _recency("journey_date", business_day)
+    all_days = known.select("journey_date").distinct().agg(or_zero(stable_sum(weight))).first()[0]
+    seen = card_days(known.withColumn("nm_id", parse_id("nm_id"))).groupBy("nm_id")
+    seen = seen.agg(stable_sum(weight * F.col("order_count")).alias("own_orders"), stable_sum(weight).alias("days"))
     listings = card_skus(cards).dropna().groupBy("nm_id").agg(F.min("mdc").alias("mdc"))
-    demand = listings.join(rates, "nm_id", "left").fillna({"daily_orders": 0.0})
+    listings = lookup(listings.join(seen, "nm_id", "left"), price_base.select("mdc", "department_name"), ["mdc"])
+    filled = {"own_orders": or_zero("own_orders"), "days": F.coalesce("days", F.lit(all_days))}
+    return listings.withColumns({**filled, "model": model_code("mdc")})
+
+
+def card_demand(cards: DataFrame, journey: DataFrame, price_base: DataFrame, business_day: date) -> DataFrame:
+    """Each card's ``mdc``, expected ``daily_orders``, weighted ``own_orders`` and ``share`` of its SKU's orders."""
+    listings = cut_lineage(_card_histories(cards, journey, price_base, business_day))
+    totals = F.sum("own_orders").alias("own_orders"), F.sum("days").alias("days")
+    overall = listings.agg(*totals).select(or_zero(ratio("own_orders", "days"))).first()[0]
+    rate = (F.col("own_orders") + PRIOR_CARD_DAYS * F.col("rate")) / (F.col("days") + PRIOR_CARD_DAYS)
+    departments = listings.groupBy("department_name").agg(*totals).withColumn("rate", F.lit(overall))
+    departments = departments.select("department_name", rate.alias("rate"))
+    models = listings.groupBy("department_name", "model").agg(*totals)
+    models = lookup(models, departments, ["department_name"], nulls_match=True)
+    models = models.select("department_name", "model", rate.alias("rate"))
+    demand = lookup(listings, models, ["department_name", "model"], nulls_match=True).select(
+        "nm_id", "mdc", rate.alias("daily_orders"), F.col("own_orders").cast("double")
+    )
     skus = demand.groupBy("mdc").agg(stable_sum("daily_orders").alias("sku_orders"), F.count("*").alias("sku_cards"))
     share = F.coalesce(ratio("daily_orders", "sku_orders"), 1 / F.col("sku_cards"))
     return lookup(demand, skus, ["mdc"], "inner").select(*demand.columns, share.alias("share"))
@@ -125,17 +162,12 @@ def _outlook(discount: Column, policy: MarkdownPolicy) -> Column:
 def choose_discounts(
     demand: DataFrame, terms: DataFrame, stock: DataFrame, policy: MarkdownPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The discount for each card of a priced SKU, what it should sell and earn, and the ``outlook`` for its stock."""
-    cards = lookup(demand, terms.join(stock, "mdc", "left"), ["mdc"], "inner")
-    cards = cards.withColumn("stock_units", F.round(or_zero("sku_units") * F.col("share"), 2))
-    can_sell = (F.col("stock_units") > 0) & (F.col("daily_orders") > 0)
-    discounts = F.when(can_sell, F.lit([0, *policy.discounts])).otherwise(F.lit([0]))
-    best = F.col("best")
-    outlooks = {
-        "no_stock": F.col("stock_units") == 0,
-        "no_orders": F.col("daily_orders") == 0,
-        "sells_out": best["sold"] >= F.col("stock_units"),
-    }
+    """The discount for each priced card with stock, what it should sell and earn, and the ``outlook`` for the stock."""
+    cards = lookup(demand, terms.join(stock, "mdc"), ["mdc"], "inner")
+    elasticity = (F.col("own_orders") * F.col("elasticity") + UNSOLD_ELASTICITY) / (F.col("own_orders") + 1)
+    stock_units = F.round(F.col("sku_units") * F.col("share"), 2)
+    cards = cards.withColumns({"stock_units": stock_units, "elasticity": elasticity})
+    discounts, best = F.lit([0, *policy.discounts]), F.col("best")
     return cards.withColumn("best", F.array_max(F.transform(discounts, lambda each: _outlook(each, policy)))).select(
         "mdc",
         "nm_id",
@@ -145,7 +177,7 @@ def choose_discounts(
         "stock_units",
         best["sold"].alias("expected_units"),
         best["margin"].alias("expected_margin"),
-        first_label(outlooks, "leaves_stock").alias("outlook"),
+        F.when(best["sold"] >= F.col("stock_units"), "sells_out").otherwise("leaves_stock").alias("outlook"),
     )
 
 
@@ -158,15 +190,15 @@ def as_discount_sheet(plan: DataFrame, source_file: str) -> DataFrame:
 def markdown_plan(
     spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY, policy: MarkdownPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """A discount sheet for all cards that sells the stock down without going below cost."""
+    """A discount sheet for the cards with stock that sells it down without going below cost."""
     price_list, price_base, cards = read_tables(spark, data_dir, "price_list", "price_base", "cards")
     journey = read_table(spark, data_dir, "customer_journey").where(before("journey_date", business_day))
-    since = business_day - timedelta(DEMAND_DAYS)
-    remaining, balances = read_tables(spark, data_dir, "warehouse_remaining", "store_balances", since=since)
-    periods = cut_lineage(plausible_periods(price_list, price_base, business_day))
+    remaining = read_table(spark, data_dir, "warehouse_remaining", since=business_day)
+    balances = read_table(spark, data_dir, "store_balances")
+    periods = cut_lineage(price_periods(list_prices(price_list).where(F.col("list_date") <= business_day)))
     responses = fit_order_response(priced_card_days(journey, cards, periods), price_base)
     plan = choose_discounts(
-        card_demand(cards, journey, business_day),
+        card_demand(cards, journey, price_base, business_day),
         sku_terms(periods, price_base, responses),
         stock_to_clear(remaining, balances, business_day, policy.season_days),
         policy,

@@ -19,8 +19,6 @@ from hemline.sources.tables import read_tables
 
 Centre = dict[str, float]
 
-MAX_PASSES = 50
-
 
 def store_profiles(balances: DataFrame, price_base: DataFrame, least_rows: int = 50) -> DataFrame:
     """Each store with enough stocked rows: its ``units`` and its ``profile`` of shares by department."""
@@ -80,12 +78,12 @@ def _segment_means(profiles: DataFrame, centres: list[Centre]) -> list[Centre]:
 def segment_stores(profiles: DataFrame, count: int = 4) -> DataFrame:
     """Give each store a ``segment_no`` and its ``squared_distance`` from that segment's mean profile."""
     profiles = cut_lineage(profiles)
-    means = _spread_centres(profiles, count)
-    for _ in range(MAX_PASSES):
-        centres, means = means, _segment_means(profiles, means)
-        if means == centres:
-            break
-    segmented = profiles.withColumn("segment_no", _nearest(centres))
+    means, earlier = _spread_centres(profiles, count), []
+    # Every pass tightens the segments, so the means recur only once they have converged.
+    while means not in earlier:
+        earlier.append(means)
+        means = _segment_means(profiles, means)
+    segmented = profiles.withColumn("segment_no", _nearest(earlier[-1]))
     distance = F.element_at(_distances(means), F.col("segment_no"))
     return segmented.select("store_number", "units", "segment_no", distance.alias("squared_distance"))
 

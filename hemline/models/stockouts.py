@@ -1,17 +1,19 @@
 """The chance that a store runs out of a SKU within a week, by logistic regression.
 
-The model learns from the situation one week earlier, whose outcome is known by now.
+The model learns from the situation before each earlier week, whose outcome is known by now. Its weights start
+from a rule of thumb on the weeks of cover and leave it as far as the evidence bears out, so one model serves
+a history of any length.
 """
 
-from datetime import date, timedelta
+import math
+from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.columns import or_zero
-from hemline.functions.days import ONE_WEEK, in_days_before
+from hemline.functions.days import ONE_WEEK, before
 from hemline.plans.stock.movement import with_falls
 from hemline.plans.stock.snapshots import PAIR, daily_units
 from hemline.scratch import cut_lineage
@@ -19,66 +21,94 @@ from hemline.settings import DEFAULT_DAY
 from hemline.sources.tables import read_table
 
 HORIZON_DAYS = 7
-LOOK_BACK_DAYS = 28
 
-# With fewer examples of either outcome, a rule of thumb on the weeks of cover stands in for the model.
-LEAST_EXAMPLES = 20
+# Each feature's weight under the rule of thumb, and how firmly (one over the variance) that is believed.
+PRIOR_WEIGHTS = {
+    "constant": 0.0,
+    "log_weeks_of_cover": -2.0,
+    "log_units": 0.0,
+    "log_selling_share": 0.0,
+    "out_share": 0.0,
+    "share_of_peak": 0.0,
+}
+PRIOR_PRECISION = 1.0
+
+# Beyond these places the weights hold only the noise of adding doubles in another order.
+WEIGHT_PLACES = 4
 
 
 def _situations(balances: DataFrame, first_day: date) -> DataFrame:
-    """Each pair in stock on the eve of ``first_day``, and on the eve of the week before, with its past."""
-    recent = balances.where(in_days_before("end_period", first_day, LOOK_BACK_DAYS + HORIZON_DAYS))
-    starts = F.array(F.lit(first_day - timedelta(HORIZON_DAYS)), F.lit(first_day))
-    days = with_falls(daily_units(recent)).withColumn("start", F.explode(starts))
-    age, units = F.datediff("start", "day"), F.col("units")
-    past = age.between(1, LOOK_BACK_DAYS)
-    fall = F.when(past, F.col("fall"))
-    situations = days.groupBy(*PAIR, "start").agg(
-        F.max(F.when(age == 1, units)).alias("units"),
-        F.count(fall).alias("steps"),
-        or_zero(F.sum(fall)).alias("outflow"),
-        F.count_if(fall > 0).alias("selling_days"),
-        F.count_if(past).alias("days"),
-        F.count_if(past & (units <= 0)).alias("days_out"),
-        F.max(F.when(past, units)).alias("peak"),
-        F.max(F.when(age <= 0, units <= 0)).cast("double").alias("ran_out"),
+    """Each pair in stock on the eve of ``first_day`` or of any week before it, described by its whole past."""
+    days = with_falls(daily_units(balances.where(before("end_period", first_day))))
+    in_time = Window.partitionBy(*PAIR).orderBy(F.unix_date("day"))
+    past, ahead = in_time.rowsBetween(Window.unboundedPreceding, 0), in_time.rangeBetween(1, HORIZON_DAYS)
+    units, steps = F.col("units"), F.count("fall").over(past) + 2
+    described = days.select(
+        *PAIR,
+        units,
+        (F.datediff(F.lit(first_day), "day") - 1).alias("age"),
+        ((or_zero(F.sum("fall").over(past)) + 0.5) / steps).alias("daily_outflow"),
+        ((F.count_if(F.col("fall") > 0).over(past) + 0.5) / steps).alias("selling_share"),
+        F.avg((units <= 0).cast("int")).over(past).alias("out_share"),
+        F.max(units).over(past).alias("peak"),
+        F.max(units <= 0).over(ahead).cast("double").alias("ran_out"),
+    )
+    return described.where((units > 0) & (F.col("age") % HORIZON_DAYS == 0)).withColumns(
+        {
+            "constant": F.lit(1.0),
+            "log_weeks_of_cover": F.log(units / (F.col("daily_outflow") * HORIZON_DAYS)),
+            "log_units": F.log(units),
+            "log_selling_share": F.log("selling_share"),
+            "share_of_peak": units / F.col("peak"),
+        }
     )
-    return situations.where(units > 0)
 
 
-def _features() -> dict[str, Column]:
-    daily_outflow = (F.col("outflow") + 0.5) / (F.col("steps") + 2)
-    return {
-        "log_weeks_of_cover": F.log(F.col("units") / (daily_outflow * HORIZON_DAYS)),
-        "log_units": F.log("units"),
-        "log_selling_share": F.log((F.col("selling_days") + 0.5) / (F.col("steps") + 2)),
-        "out_share": F.col("days_out") / F.col("days"),
-        "share_of_peak": F.col("units") / F.col("peak"),
-    }
+def _log_odds(weights: np.ndarray) -> Column:
+    return sum(float(weight) * F.col(name) for name, weight in zip(PRIOR_WEIGHTS, weights))
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _misfit(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The examples' log loss under ``weights``, with its slope and curvature, in one pass."""
+    odds, risk, ran_out = map(F.col, ("log_odds", "risk", "ran_out"))
+    features = list(map(F.col, PRIOR_WEIGHTS))
+    terms = [F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds))) - ran_out * odds]
+    terms += [(risk - ran_out) * feature for feature in features]
+    terms += [risk * (1 - risk) * first * second for first in features for second in features]
+    scored = examples.withColumn("log_odds", _log_odds(weights)).withColumn("risk", _chance(odds))
+    sums = np.array([total or 0.0 for total in scored.agg(*map(F.sum, terms)).first()])
+    return sums[0], sums[1 : len(features) + 1], sums[len(features) + 1 :].reshape(len(features), -1)
 
 
-def _fit_log_odds(examples: DataFrame) -> Column:
-    """The fitted model as an expression over a situation's columns."""
-    features = _features()
-    outcomes = examples.agg(F.count_if(F.col("ran_out") == 0), F.count_if(F.col("ran_out") == 1)).first()
-    if min(outcomes) < LEAST_EXAMPLES:
-        return -2 * features["log_weeks_of_cover"]
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples.withColumns(features))
-    model = GeneralizedLinearRegression(family="binomial", labelCol="ran_out", regParam=1e-3).fit(vectors)
-    # Beyond a few places the weights hold only the noise of adding doubles in another order.
-    terms = (round(float(weight), 4) * feature for weight, feature in zip(model.coefficients, features.values()))
-    return sum(terms, F.lit(round(model.intercept, 4)))
+def _fit_weights(examples: DataFrame) -> np.ndarray:
+    """The most probable weights, by Newton steps; a step that overshoots is halved."""
+    prior = np.array(list(PRIOR_WEIGHTS.values()))
+    weights, step, least = prior, np.zeros_like(prior), math.inf
+    while True:
+        loss, slope, curvature = _misfit(examples, weights + step)
+        departure = weights + step - prior
+        loss += PRIOR_PRECISION * (departure @ departure) / 2
+        if loss <= least:
+            weights, least = weights + step, loss
+            curvature += PRIOR_PRECISION * np.eye(len(prior))
+            step = -np.linalg.solve(curvature, slope + PRIOR_PRECISION * departure)
+        else:
+            step = step / 2
+        if not np.abs(step).max() > 10**-WEIGHT_PLACES:
+            return np.round(weights, WEIGHT_PLACES)
 
 
 def score_stockout_risk(balances: DataFrame, first_day: date) -> DataFrame:
     """For stock on hand on the eve of ``first_day``, the ``risk`` of a day without stock in the next week."""
     situations = cut_lineage(_situations(balances, first_day))
-    log_odds = _fit_log_odds(situations.where(F.col("ran_out").isNotNull()))
-    current = situations.where(F.col("start") == first_day)
-    return current.select(*PAIR, "units", (1 / (1 + F.exp(-log_odds))).alias("risk"))
+    weights = _fit_weights(situations.where(F.col("ran_out").isNotNull()))
+    return situations.where(F.col("age") == 0).select(*PAIR, "units", _chance(_log_odds(weights)).alias("risk"))
 
 
 def stockout_risk(spark: SparkSession, data_dir: str, first_day: date = DEFAULT_DAY - ONE_WEEK) -> DataFrame:
     """Which shelves to refill first; by default for the last full week, which can be checked."""
-    since = first_day - timedelta(LOOK_BACK_DAYS + HORIZON_DAYS)
-    return score_stockout_risk(read_table(spark, data_dir, "store_balances", since), first_day)
+    return score_stockout_risk(read_table(spark, data_dir, "store_balances"), first_day)

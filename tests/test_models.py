@@ -12,17 +12,12 @@ from pyspark.sql import functions as F
 from hemline.functions.sql import folded
 from hemline.models.costs import estimate_costs, missing_cost_estimate, row_role
 from hemline.models.elasticity import priced_card_days
-from hemline.models.markdowns import (
-    MarkdownPolicy,
-    choose_discounts,
-    fit_order_response,
-    markdown_plan,
-    plausible_periods,
-)
+from hemline.models.markdowns import MarkdownPolicy, card_demand, choose_discounts, fit_order_response, markdown_plan
 from hemline.models.orders import card_order_forecast, forecast_orders
 from hemline.models.segments import segment_stores, store_profiles, store_segments
 from hemline.models.stockouts import score_stockout_risk, stockout_risk
 from hemline.plans.funnel.sql import CARD_DAYS
+from hemline.plans.prices.history import list_prices, price_periods
 from hemline.plans.repricing.discounts import requests_per_file, unpack_discount_requests
 from hemline.plans.repricing.faults import find_discount_faults
 from hemline.plans.repricing.net_prices import find_losses
@@ -30,8 +25,9 @@ from hemline.plans.stock.sql import DAILY_UNITS
 from hemline.sources.schemas import SCHEMAS
 from hemline.sources.tables import read_table, read_tables
 from tests.compare import assert_same_rows, fetch, rows_of
-from tests.made_up import price_row
+from tests.made_up import DAY, MIDNIGHT, price_row
 
+BALANCES = SCHEMAS["store_balances"]
 CHECKED_WEEK = [date(2024, 1, 8) + timedelta(offset) for offset in range(7)]
 
 
@@ -152,6 +148,17 @@ def test_risks_depend_on_neither_the_future_nor_the_partitioning(spark, sample_d
     assert rows_of(score_stockout_risk(balances.where(F.col("end_period") < CHECKED_WEEK[0]), CHECKED_WEEK[0])) == risks
 
 
+def test_the_oldest_history_still_counts_toward_a_risk(table):
+    def risks(old_units):
+        units = [old_units[age % 2] if age > 45 else 5 for age in range(1, 90)]
+        balances = [("A", "1", held, MIDNIGHT - timedelta(age)) for age, held in enumerate(units, 1)]
+        balances.append(("NEW", "1", 5, MIDNIGHT - timedelta(1)))
+        return {row.mdc: row.risk for row in score_stockout_risk(table(BALANCES, balances), DAY).collect()}
+
+    calm, troubled = risks([5, 5]), risks([0, 5])
+    assert troubled["A"] > calm["A"] and troubled["NEW"] != calm["NEW"]
+
+
 def department_units(data_dir):
     cells = fetch(
         data_dir,
@@ -194,10 +201,11 @@ def test_fewer_stores_than_segments(spark, sample_dir, empty_dir):
 def test_markdowns_go_only_as_deep_as_pays(table):
     stock = {"scarce": 10.0, "plenty": 200.0, "glut": 10_000.0, "unmoved": 200.0, "unwanted": 50.0}
     codes = [*stock, "gone"]
-    demand = [(card, code, 0.0 if code == "unwanted" else 1.0, 1.0) for card, code in enumerate(codes)]
+    orders = dict.fromkeys(codes, (1.0, 20.0)) | {"unwanted": (0.01, 0.0)}
+    demand = [(card, code, *orders[code], 1.0) for card, code in enumerate(codes)]
     terms = [(code, 1000, 400.0, -0.5 if code == "unmoved" else -2.0) for code in codes]
     plan = choose_discounts(
-        table("nm_id bigint, mdc string, daily_orders double, share double", demand),
+        table("nm_id bigint, mdc string, daily_orders double, own_orders double, share double", demand),
         table("mdc string, price bigint, cost double, elasticity double", terms),
         table("mdc string, sku_units double", stock.items()),
         MarkdownPolicy(season_days=50),
@@ -207,12 +215,31 @@ def test_markdowns_go_only_as_deep_as_pays(table):
         ("plenty", 50, 200.0, "sells_out"),
         ("glut", 60, 312.5, "leaves_stock"),
         ("unmoved", 0, 50.0, "leaves_stock"),
-        ("unwanted", 0, 0.0, "no_orders"),
-        ("gone", 0, 0.0, "no_stock"),
+        ("unwanted", 60, 3.12, "leaves_stock"),
     ]
     assert_same_rows(plan.select("mdc", "discount", "expected_units", "outlook"), expected)
 
 
+def test_a_clearance_price_is_sent_and_unsold_stock_is_marked_down(spark, run_over):
+    run = run_over(
+        price_list=[price_row("A-1", "200"), price_row("A-2", "1000")],
+        price_base=[{"mdc": f"A-{colour}", "price_retail": 1000, "unit_cost": Decimal(300)} for colour in (1, 2, 3)],
+        cards=[(str(colour), "1", f"A-{colour}") for colour in (1, 2, 3)],
+        customer_journey=[{"nm_id": "1", "journey_date": DAY - timedelta(40), "order_count": 2}],
+        warehouse_remaining=[{"mdk": code, "remaining_at": MIDNIGHT, "total": "5000"} for code in ("A-1", "A-2")],
+    )
+    plan = markdown_plan(spark, run.data_dir)
+    assert_same_rows(plan.select("nm_id", "price", "discount"), [(1, 200, 0), (2, 1000, 70)])
+
+
+def test_old_orders_count_and_an_unsold_card_leans_on_its_model(table):
+    cards = table(SCHEMAS["cards"], [("1", "1", "A-1"), ("2", "1", "A-2"), ("3", "3", "B-1")])
+    days = [{"nm_id": "1", "journey_date": DAY - timedelta(age), "order_count": int(age > 35)} for age in range(1, 60)]
+    demand = card_demand(cards, table(SCHEMAS["customer_journey"], days), table(SCHEMAS["price_base"], []), DAY)
+    rates = dict(demand.select("nm_id", "daily_orders").collect())
+    assert rates[1] > rates[2] > rates[3] > 0
+
+
 def test_the_response_to_price_is_recovered_despite_a_mistyped_price(table):
     prices = {CHECKED_WEEK[0]: 1000, CHECKED_WEEK[1]: 900, CHECKED_WEEK[2]: 800}
     listed = [price_row("A", str(price), prices_on_date=pd.Timestamp(day)) for day, price in prices.items()]
@@ -220,7 +247,7 @@ def test_the_response_to_price_is_recovered_despite_a_mistyped_price(table):
     paid = {**prices, CHECKED_WEEK[3]: 800}
     orders = [{"nm_id": "1", "journey_date": day, "order_count": 10**11 // price**2} for day, price in paid.items()]
     price_base = table(SCHEMAS["price_base"], [{"mdc": "A", "price_retail": 1000}])
-    periods = plausible_periods(table(SCHEMAS["price_list"], listed), price_base, CHECKED_WEEK[-1])
+    periods = price_periods(list_prices(table(SCHEMAS["price_list"], listed)))
     cards = table(SCHEMAS["cards"], [("1", "1", "A")])
     observations = priced_card_days(table(SCHEMAS["customer_journey"], orders), cards, periods)
     assert fit_order_response(observations, price_base).first().elasticity == pytest.approx(-2, abs=0.15)
