@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--day", type=date.fromisoformat, default=today(), help="business day (default: today at UTC+3)")
     add("--redo", action="store_true", help="also run jobs that have already succeeded for the day")
     add("--strict", action="store_true", help="fail a job instead of quarantining its bad input")
+    add("--from-archive", action="store_true", help="read the dated sources from their archive by day")
     add("--case-blind", action="store_true", help="let the price rules ignore case and trailing spaces")
     add("--merge-size", type=int, help="most cards in one merge request (default: a whole model)")
     add("--partner-id", default=PARTNER_ID, help="seller account named in sale-price requests")
@@ -59,6 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         partner_id=arguments.partner_id,
         sale_start=arguments.sale_start,
         databases=arguments.databases,
+        from_archive=arguments.from_archive,
     )
     try:
         run_daily_sync(run, arguments.job, arguments.redo)

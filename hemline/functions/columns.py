@@ -1,6 +1,6 @@
 """General helpers for building expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ def is_present(text: ColumnOrName) -> Column:
     return holds(as_column(text) != "")
 
 
+def is_among(value: ColumnOrName, choices: Collection) -> Column:
+    """Like ``isin``, but None among the ``choices`` matches null."""
+    listed = as_column(value).isin([choice for choice in choices if choice is not None])
+    return listed | F.isnull(value) if None in choices else listed
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient as a double; null unless the denominator is positive."""
     divisor = as_column(denominator).cast("double")

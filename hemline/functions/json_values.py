@@ -1,6 +1,9 @@
-"""Strict reading of JSON that comes from outside, through Spark's variant type.
+"""Strict reading of JSON that comes from outside, the same in every session and at any length.
 
-Unlike ``from_json``, a variant keeps each value's JSON type, so 5, "5" and 5.0 can be told apart.
+``from_json`` alone cannot tell 5 from "5", rounds long fractions and ignores what follows the first value. So
+every number and string is first rewritten as a string with a space in it: a number's digits stand before the
+space, and a string's text after it. The parser then only ever moves strings about. The values that
+``parse_object``, ``as_object`` and ``as_array`` give are in this form, and the ``as_`` functions read them.
 """
 
 from pyspark.sql import Column
@@ -8,45 +11,67 @@ from pyspark.sql import functions as F
 
 from hemline.functions.columns import ColumnOrName, as_column
 
+_TEXT = r'(?:[^"\\]++|\\(?s:.))*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
-def parse_object(text: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one complete JSON object, else null.
+# A string that is cut off takes the rest of the text with it. A number in the place of a key is left alone.
+_SCALAR = rf'"({_TEXT})(?:"|\\?\z)|(?<![0-9])({_NUMBER})(?![ \t\r\n]*+:)'
+_MARKED_SCALAR = rf'"(?:([^" ]++) "| ({_TEXT})("))'
+
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+    "maxNestingDepth": _NO_LIMIT,
+    "columnNameOfCorruptRecord": "fault",
+}
+
+
+def _members(marked: Column, keys: tuple[str, ...], *own: str) -> Column:
+    """Parse an object. Its keys all begin with the space, so none can pass for one of our ``own``."""
+    fields = [*(f"` {key}`" for key in keys), *own]
+    return F.from_json(marked, ", ".join(f"{field} string" for field in fields), _STRICT)
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore put in
-    an array ahead of its own hash, which is found in second place only if nothing came between.
-    """
-    text = as_column(text)
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    whole = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_variant_get(F.get(whole, 0), "$[0]", "variant"))
 
+def _named(members: Column, keys: tuple[str, ...]) -> Column:
+    """The one element of an array of parsed objects, or null, as a struct with a field for each key."""
+    return F.get(F.transform(members, lambda found: F.struct(*(found[f" {key}"].alias(key) for key in keys))), 0)
 
-def is_object(value: ColumnOrName) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.try_variant_get(value, "$", "map<string, variant>").isNotNull()
+
+def parse_object(text: ColumnOrName, *keys: str) -> Column:
+    """A struct of the values under ``keys`` if the text is exactly one complete JSON object, else null.
+
+    Of a repeated key the last value counts. A member of our own is put before the last brace, and is
+    found at the top level only if that brace closes the first object.
+    """
+    marked = F.regexp_replace(F.btrim(text, F.lit(" \t\r\n")), _SCALAR, '"$2 $1"')
+    sealed = F.regexp_replace(F.regexp_replace(marked, r"^\{[ \t\r\n]*+\}", '{"":0}'), r"\}\z", ',"seal":""}')
+    parsed = F.when(as_column(text).rlike(r"^[ \t\r\n]*+\{"), _members(sealed, keys, "seal", "fault"))
+    return _named(F.filter(F.array(parsed), lambda found: found["seal"].isNotNull() & found["fault"].isNull()), keys)
 
 
-def member(value: ColumnOrName, key: str) -> Column:
-    """What an object holds under ``key``, as a variant; null if the key is absent."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+def as_object(value: ColumnOrName, *keys: str) -> Column:
+    """A struct of what a JSON object holds under ``keys``; null for any other value."""
+    value = as_column(value)
+    return F.when(value.startswith("{"), _named(F.array(_members(value, keys)), keys))
 
 
-def _typed_member(value: ColumnOrName, key: str, data_type: str) -> Column:
-    found = member(value, key)
-    return F.when(F.schema_of_variant(found) == data_type, found.try_cast(data_type))
+def as_array(value: ColumnOrName) -> Column:
+    """The elements of a JSON array; null for any other value."""
+    return F.when(as_column(value).startswith("["), F.from_json(value, "array<string>", _STRICT))
 
 
-def integer_member(value: ColumnOrName, key: str) -> Column:
-    """The JSON integer under ``key`` if it fits a bigint; null for any other value."""
-    return _typed_member(value, key, "BIGINT")
+def as_integer(value: ColumnOrName) -> Column:
+    """A JSON integer that fits a bigint; null for any other value."""
+    return F.regexp_extract(value, r"^(-?[0-9]+) \z", 1).try_cast("bigint")
 
 
-def text_member(value: ColumnOrName, key: str) -> Column:
-    """The JSON string under ``key``; null for any other value."""
-    return _typed_member(value, key, "STRING")
+def as_text(value: ColumnOrName) -> Column:
+    """A JSON string; null for any other value."""
+    return F.when(as_column(value).startswith(" "), F.substr(value, F.lit(2)))
 
 
-def array_member(value: ColumnOrName, key: str) -> Column:
-    """The elements of the JSON array under ``key``; null for any other value."""
-    return F.try_variant_get(value, f"$.{key}", "array<variant>")
+def as_json(value: ColumnOrName) -> Column:
+    """An array or object as JSON text again, with every number digit for digit as it came."""
+    return F.regexp_replace(value, _MARKED_SCALAR, "$1$3$2$3")

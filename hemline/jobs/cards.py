@@ -1,6 +1,7 @@
 """Asking the marketplace to show each model's cards in one bundle."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hemline.jobs.run import Counts, Run, audited
 from hemline.plans.cards.listing import screen_cards
@@ -8,16 +9,21 @@ from hemline.plans.cards.splits import build_merge_requests, cards_of_split_mode
 
 
 @audited("card_merge_requests")
-def queue_card_merges(run: Run) -> Counts:
+def queue_card_merges(run: Run, cards: DataFrame | None = None) -> Counts:
     """Queue a merge request for each split model; cards with unreadable ids are quarantined.
 
-    The job sees all cards, so its requests replace the earlier ones, and the request of a model that has
-    been mended goes away.
+    The requests replace those of the same business day. A model that is still split on a later day is asked
+    for again under a new ``request_id``. ``cards`` stands in for the run's own card list.
     """
-    cards = screen_cards(run.source("cards"))
-    quarantined = run.quarantine("cards", cards.refused)
-    requests = build_merge_requests(cards_of_split_models(cards.accepted), run.merge_size)
-    return {"rows": run.outbox("merge").replace(requests), "quarantined": quarantined}
+    screened = screen_cards(run.source("cards") if cards is None else cards)
+    quarantined = run.quarantine("cards", screened.refused)
+    requests = build_merge_requests(cards_of_split_models(screened.accepted), run.merge_size)
+    return {"rows": run.outbox("merge").replace(requests, "cards", run.business_day), "quarantined": quarantined}
+
+
+def queued_merges(run: Run) -> DataFrame:
+    """The merge requests of the run's business day, by model."""
+    return unpack_merge_requests(run.outbox("merge").read().where(F.col("business_date") == run.business_day))
 
 
 def card_merge_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -27,11 +33,11 @@ def card_merge_requests(spark: SparkSession, data_dir: str, **settings) -> DataF
     """
     run = Run.for_query(spark, data_dir, **settings)
     queue_card_merges(run)
-    return unpack_merge_requests(run.outbox("merge").read()).drop("request_no", "nm_ids")
+    return queued_merges(run).drop("request_no", "nm_ids")
 
 
 def card_merge_requests_batched(spark: SparkSession, data_dir: str, merge_size: int = 30, **settings) -> DataFrame:
     """Merge requests of bounded size, for models with more cards than one request can carry."""
     run = Run.for_query(spark, data_dir, merge_size=merge_size, **settings)
     queue_card_merges(run)
-    return unpack_merge_requests(run.outbox("merge").read()).drop("nm_ids")
+    return queued_merges(run).drop("nm_ids")

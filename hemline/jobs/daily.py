@@ -39,6 +39,18 @@ class SyncFailed(RuntimeError):
         self.errors = errors
 
 
+def run_side_by_side(run: Run, jobs: Mapping[str, Job]) -> None:
+    """Run jobs that write different tables at the same time. One that fails stops no other."""
+    in_session = inheritable_thread_target(run.spark)
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
+        started = {name: pool.submit(in_session(job), run) for name, job in jobs.items()}
+    errors = {name: error for name, job in started.items() if (error := job.exception())}
+    for name, error in errors.items():
+        log.error("%s failed for %s", name, run.business_day, exc_info=error)
+    if errors:
+        raise SyncFailed(errors)
+
+
 def run_daily_sync(run: Run, names: Collection[str] = (), redo: bool = False) -> list[str]:
     """Run the named jobs, or all, and return the names of those that ran.
 
@@ -49,14 +61,7 @@ def run_daily_sync(run: Run, names: Collection[str] = (), redo: bool = False) ->
         raise ValueError(f"Unknown jobs: {', '.join(unknown)}")
     chosen = [name for name in DAILY_JOBS if name in names or not names]
     due = [name for name in chosen if redo or not run.audit.is_done(name, run.business_day)]
-    in_session = inheritable_thread_target(run.spark)
-    with ThreadPoolExecutor(len(DAILY_JOBS)) as pool:
-        started = {name: pool.submit(in_session(DAILY_JOBS[name]), run) for name in due}
-    errors = {name: error for name, job in started.items() if (error := job.exception())}
-    for name, error in errors.items():
-        log.error("%s failed for %s", name, run.business_day, exc_info=error)
-    if errors:
-        raise SyncFailed(errors)
+    run_side_by_side(run, {name: DAILY_JOBS[name] for name in due})
     return due
 
 

@@ -17,6 +17,7 @@ from hemline.plans.repricing.discounts import (
     unpack_discount_requests,
 )
 from hemline.settings import DEFAULT_DAY, REQUEST_SIZE
+from hemline.sinks.outbox import REQUEST_COLUMNS
 from hemline.sources.sheets import open_sheets
 
 
@@ -26,36 +27,44 @@ def _run_ref(run: Run, purpose: str) -> str:
 
 
 def _queued(run: Run, purpose: str) -> DataFrame:
-    return run.outbox("discount").read().where(F.col("request_ref") == _run_ref(run, purpose))
+    requests = run.outbox("discount").read().select(*REQUEST_COLUMNS)
+    return requests.where(F.col("request_ref") == _run_ref(run, purpose))
+
+
+def _queue_by_card(run: Run, purpose: str, prices: DataFrame) -> Counts:
+    ref = _run_ref(run, purpose)
+    return {"rows": run.outbox("discount").replace(requests_by_card(prices, ref, run.request_size), ref)}
 
 
 def _queued_by_file(run: Run) -> DataFrame:
     names = {"request_ref": "source_file", "first_key": "first_row_no", "last_key": "last_row_no"}
-    return run.outbox("discount").read().drop("request_id").withColumnsRenamed(names)
+    return run.outbox("discount").read().select(*REQUEST_COLUMNS).withColumnsRenamed(names)
 
 
 @audited("discount_workbook_requests")
 def queue_discount_workbooks(run: Run) -> Counts:
-    """Queue the rows of each discount workbook in sheet order; bad files and rows are quarantined."""
-    with open_sheets(run.source("workbooks"), "discount") as sheets:
+    """Queue the rows of each discount workbook in sheet order; bad files and rows are quarantined.
+
+    A file's earlier requests go, even where it now gives none.
+    """
+    with open_sheets(run.workbooks("discount"), "discount") as sheets:
         screened = screen_discount_cells(sheets.rows)
         quarantined = run.quarantine("discount_workbooks", sheets.refusals(screened.refused))
         requests = requests_per_file(screened.accepted, run.request_size)
-        return {"rows": run.outbox("discount").put(requests), "quarantined": quarantined}
+        return {"rows": run.outbox("discount").put(requests, sheets.all_files()), "quarantined": quarantined}
 
 
 @audited("discount_requests")
 def queue_discount_sheets(run: Run) -> Counts:
-    """Queue every row of the table of discount sheets as it is, file by file."""
-    return {"rows": run.outbox("discount").put(requests_per_file(run.source("discount_sheet"), run.request_size))}
+    """Queue every row of the table of discount sheets as it is, file by file, in place of its earlier rows."""
+    requests = requests_per_file(run.source("discount_sheet"), run.request_size)
+    return {"rows": run.outbox("discount").replace(requests, "discount_sheet")}
 
 
 @audited("latest_discount_requests")
 def queue_latest_discounts(run: Run) -> Counts:
     """Queue one run that carries only the last complete row of each card over all sheets."""
-    prices = latest_card_prices(run.source("discount_sheet"))
-    requests = requests_by_card(prices, _run_ref(run, "latest-prices"), run.request_size)
-    return {"rows": run.outbox("discount").put(requests)}
+    return _queue_by_card(run, "latest-prices", latest_card_prices(run.source("discount_sheet")))
 
 
 @audited("changed_price_requests")
@@ -63,8 +72,7 @@ def queue_changed_prices(run: Run) -> Counts:
     """Queue the cards whose shop price today differs from the stored one. Run it before the price load."""
     changes = compare_with_base(offered_prices(run), run.target("price_base").read())
     prices = changed_card_prices(changes, run.source("cards"), run.source("discount_sheet"))
-    requests = requests_by_card(prices, _run_ref(run, "changed-prices"), run.request_size)
-    return {"rows": run.outbox("discount").put(requests)}
+    return _queue_by_card(run, "changed-prices", prices)
 
 
 def discount_workbook_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -85,7 +93,7 @@ def latest_discount_requests(spark: SparkSession, data_dir: str, **settings) ->
     """Queue only each card's latest price, so that no superseded one is sent, and return the requests."""
     run = Run.for_query(spark, data_dir, **settings)
     queue_latest_discounts(run)
-    requests = _queued(run, "latest-prices").drop("request_id", "request_ref")
+    requests = _queued(run, "latest-prices").drop("request_ref")
     return requests.withColumnsRenamed({"first_key": "first_nm_id", "last_key": "last_nm_id"})
 
 

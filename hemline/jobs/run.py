@@ -8,6 +8,7 @@ from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hemline.functions.days import calendar_day
 from hemline.functions.payloads import SaleTerms
 from hemline.plans.prices.rules import DEFAULT_RULES, PriceRules
 from hemline.scratch import new_folder
@@ -16,9 +17,10 @@ from hemline.sinks.audit import AuditLog
 from hemline.sinks.database import DatabaseTarget
 from hemline.sinks.outbox import Outbox
 from hemline.sinks.tables import DailyTable, SnapshotTable
-from hemline.sources.database import DatabaseTable, read_database_table
-from hemline.sources.schemas import SCHEMAS
-from hemline.sources.tables import as_declared, read_as_stored, read_checked
+from hemline.sources.database import DatabaseTable, read_database_table, since_condition
+from hemline.sources.inbox import read_workbook_folder
+from hemline.sources.schemas import SCHEMAS, TIME_COLUMNS
+from hemline.sources.tables import DAY_PARTITION, DataFolder, as_declared, inbox_folder, read_as_stored, read_checked
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,8 @@ class Run:
     Any input or target named in ``databases`` is that database table instead. A ``strict`` run fails,
     before it writes, where another would quarantine. Sales start on ``sale_start``, by default the
     business day, which in turn is today on the marketplaces' clock. ``request_size`` is the most items
-    in a price request, and ``merge_size``, if set, the most cards in a merge request.
+    in a price request, and ``merge_size``, if set, the most cards in a merge request. With ``from_archive``
+    the dated sources are read from their archive by day.
     """
 
     spark: SparkSession
@@ -55,6 +58,7 @@ class Run:
     partner_id: str = PARTNER_ID
     sale_start: date | None = None
     databases: Mapping[str, DatabaseTable] = field(default_factory=dict)
+    from_archive: bool = False
 
     @classmethod
     def for_query(cls, spark: SparkSession, data_dir: str, business_day: date = DEFAULT_DAY, **settings) -> "Run":
@@ -72,14 +76,40 @@ class Run:
         """The log of how each job ended."""
         return AuditLog(self.spark, f"{self.output_dir}/audit")
 
+    @property
+    def published(self) -> DataFolder:
+        """The data folder with the loaded price base and funnel in place of the given ones, for any report."""
+        loaded = TARGET_BATCH_SIZES.keys() & SCHEMAS.keys()
+        return DataFolder(self.data_dir, {name: self.target(name).read for name in loaded})
+
     def source(self, name: str, since: date | None = None) -> DataFrame:
         """An input table with its declared schema. Missing columns fail the job, each one named.
 
         Rows from before ``since`` may be left out.
         """
-        if name in self.databases:
-            return as_declared(read_database_table(self.spark, self.databases[name]), name)
-        return read_checked(self.spark, self.data_dir, name, since)
+        if self.from_archive and name in TIME_COLUMNS:
+            return self.archive(name).read(since).drop(DAY_PARTITION)
+        return self._given(name, since)
+
+    def _given(self, name: str, since: date | None = None) -> DataFrame:
+        if name not in self.databases:
+            return read_checked(self.spark, self.data_dir, name, since)
+        table = self.databases[name]
+        condition = since and since_condition(self.spark, table, TIME_COLUMNS[name], since)
+        return as_declared(read_database_table(self.spark, table, condition), name)
+
+    def workbooks(self, feed: str) -> DataFrame:
+        """The inbox. Where it is a folder, the files of other feeds are neither listed nor opened."""
+        folder = None if "workbooks" in self.databases else inbox_folder(self.spark, self.data_dir)
+        return read_workbook_folder(self.spark, folder, feed) if folder else self.source("workbooks")
+
+    def archive(self, name: str) -> DailyTable:
+        """The copy by day of a dated source. Until its first refresh it reads as the source itself."""
+
+        def dated() -> DataFrame:
+            return self._given(name).withColumn(DAY_PARTITION, calendar_day(TIME_COLUMNS[name]))
+
+        return DailyTable(self.spark, f"{self.output_dir}/archive/{name}", DAY_PARTITION, dated)
 
     def target(self, name: str) -> SnapshotTable | DailyTable | DatabaseTarget:
         """A table to load. One that is also an input starts as a copy of it; the input never changes."""

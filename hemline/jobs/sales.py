@@ -1,6 +1,8 @@
 """Filling the outbox with sale-price requests. Nothing is sent from here."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +20,21 @@ from hemline.settings import PARTNER_ID, REQUEST_SIZE
 from hemline.sources.sheets import open_sheets
 
 
-def _queue(run: Run, subject: str, requests: DataFrame, refused: DataFrame) -> Counts:
+def _queue(run: Run, subject: str, requests: DataFrame, refused: DataFrame, put: Callable[[DataFrame], int]) -> Counts:
     quarantined = run.quarantine(subject, refused)
     items = Observation()
-    queued = run.outbox("sale").put(requests.observe(items, or_zero(F.sum("item_count")).alias("rows")))
+    queued = put(requests.observe(items, or_zero(F.sum("item_count")).alias("rows")))
     return {**items.get, "requests": queued, "quarantined": quarantined}
 
 
 @audited("sale_workbook_requests")
 def queue_sale_workbooks(run: Run) -> Counts:
     """Queue one request per sale workbook, even an empty one; bad files and rows are quarantined."""
-    with open_sheets(run.source("workbooks"), "sale") as sheets:
+    with open_sheets(run.workbooks("sale"), "sale") as sheets:
         screened = screen_sale_cells(sheets.rows)
         requests = one_request_per_file(screened.accepted, sheets.accepted_files(), run.sale_terms)
-        return _queue(run, "sale_workbooks", requests, sheets.refusals(screened.refused))
+        put = partial(run.outbox("sale").put, covered=sheets.all_files())
+        return _queue(run, "sale_workbooks", requests, sheets.refusals(screened.refused), put)
 
 
 @audited("sale_requests_batched")
@@ -39,7 +42,8 @@ def queue_sale_sheets(run: Run) -> Counts:
     """Queue the table of sale sheets in requests of bounded size; unreadable sale prices are quarantined."""
     screened = screen_sale_rows(run.source("sale_sheet"))
     requests = bounded_requests(screened.accepted, run.sale_terms, run.request_size)
-    return _queue(run, "sale_sheet", requests, screened.refused)
+    put = partial(run.outbox("sale").replace, origin="sale_sheet")
+    return _queue(run, "sale_sheet", requests, screened.refused, put)
 
 
 def sale_workbook_requests(

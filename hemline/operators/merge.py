@@ -1,7 +1,8 @@
 """Table changes as pure functions: each returns the target's next state and writes nothing.
 
 Keys match exactly, and a null key matches nothing. Where ``changes`` hold differing rows for one key,
-``order`` names the columns by which the last one wins; without it the query fails.
+``order`` names the columns by which the last one wins; without it the query fails. A caller who has
+already reduced them to one row per key passes ``order=None``, and saves an aggregation.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +15,7 @@ from hemline.operators.joins import lookup
 from hemline.operators.ranking import one_per_key
 
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+Order = Sequence[str] | None
 
 
 def _supplied(target: DataFrame, changes: DataFrame) -> list[str]:
@@ -22,9 +24,10 @@ def _supplied(target: DataFrame, changes: DataFrame) -> list[str]:
     return [name for name in target.columns if name.lower() in offered]
 
 
-def _new_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _new_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Each changed key, with its row in the target's shape as the struct ``_new``."""
-    return conform(one_per_key(changes, keys, order), target.schema).select(*keys, F.struct("*").alias("_new"))
+    unique = changes if order is None else one_per_key(changes, keys, order)
+    return conform(unique, target.schema).select(*keys, F.struct("*").alias("_new"))
 
 
 def _overwritten(target: DataFrame, names: Sequence[str], applies: Column) -> list[Column]:
@@ -33,20 +36,24 @@ def _overwritten(target: DataFrame, names: Sequence[str], applies: Column) -> li
     return [column.alias(name) for name, column in columns.items()]
 
 
-def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Replace matched rows whole and insert the others. Columns not supplied become null."""
+def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Order = ()) -> DataFrame:
+    """Replace matched rows whole and insert the others. Columns not supplied become null.
+
+    Columns whose names begin with an underscore are the target's own bookkeeping, and stay.
+    """
     both = target.join(_new_rows(target, changes, keys, order), list(keys), "full")
-    return both.select(*_overwritten(target, target.columns, F.col("_new").isNotNull()))
+    replaced = [name for name in target.columns if not name.startswith("_")]
+    return both.select(*_overwritten(target, replaced, F.col("_new").isNotNull()))
 
 
-def upsert_columns(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def upsert_columns(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Order = ()) -> DataFrame:
     """Overwrite the supplied columns of matched rows, nulls included, and insert the other rows."""
     both = target.join(_new_rows(target, changes, keys, order), list(keys), "full")
     return both.select(*_overwritten(target, _supplied(target, changes), F.col("_new").isNotNull()))
 
 
 def update_matched(
-    target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = (), only_later: bool = False
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Order = (), only_later: bool = False
 ) -> DataFrame:
     """Overwrite the supplied columns of every matched row, nulls included, and insert nothing.
 

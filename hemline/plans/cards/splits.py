@@ -1,6 +1,6 @@
 """Models whose cards lie in several bundles, so that shoppers see only some colours on each page."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.columns import distinct_array, holds
@@ -68,19 +68,39 @@ def build_merge_requests(members: DataFrame, size: int | None = None) -> DataFra
     return _as_requests(placed, batch_no(F.col("list_no") - F.col("first_no") + 1, size))
 
 
+def _target() -> Column:
+    """The bundle that a merge body begins with; the list of cards behind it is not parsed."""
+    head = F.concat(F.substring_index("request_body", ",", 1), F.lit("}"))
+    return F.from_json(head, MERGE_BODY)["targetIMT"].alias("target_imt")
+
+
 def unpack_merge_requests(requests: DataFrame) -> DataFrame:
     """Outbox rows by ``model_code``, with ``target_imt`` and ``nm_ids`` read back from their JSON."""
-    body = F.from_json("request_body", MERGE_BODY)
     return requests.select(
         F.col("request_ref").alias("model_code"),
         "request_no",
-        body["targetIMT"].alias("target_imt"),
-        body["nmIDs"].alias("nm_ids"),
+        _target(),
+        F.from_json("request_body", MERGE_BODY)["nmIDs"].alias("nm_ids"),
         F.col("item_count").alias("card_count"),
         "request_body",
     )
 
 
+def merges_by_day(requests: DataFrame) -> DataFrame:
+    """The outbox's daily merge requests, each with whether the very same was ``asked_before``, and so did not hold."""
+    first_asked = F.min("business_date").over(Window.partitionBy("model_code", "body_digest"))
+    daily = requests.dropna(subset="business_date").select(
+        "business_date",
+        F.col("request_ref").alias("model_code"),
+        _target(),
+        F.col("item_count").alias("card_count"),
+        F.sha2("request_body", 256).alias("body_digest"),
+        "request_id",
+    )
+    asked_before = (first_asked < F.col("business_date")).alias("asked_before")
+    return daily.select("business_date", "model_code", "target_imt", "card_count", asked_before, "request_id")
+
+
 def list_moves(readable: DataFrame) -> DataFrame:
     """The cards that merging takes out of their bundle. One that two models claim is ``contested``."""
     members = cards_of_split_models(readable).where(F.col("nm_id").isNotNull()).drop("vendor_code").distinct()

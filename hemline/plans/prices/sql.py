@@ -1,11 +1,12 @@
 """What the price queries return on the default business day, as DuckDB SQL."""
 
-from hemline.functions.pricing import PRICE_TYPES
 from hemline.functions.sql import folded, money, zone_brand
 
 IS_SHOP_PRICE = f"ends_with(price_zone, 'ПЗ1') AND brand = {zone_brand('price_zone')} AND mdk <> 'YW607-01X'"
 
-PRICE_TYPE = f"coalesce((MAP {PRICE_TYPES})[reason_for_price_change], reason_for_price_change)"
+# The back office's reasons for a price change and their price types, stated apart from the code that this SQL tests.
+_LABELS = "MAP {'Красный ценник': 'Clearance', 'Регулярная цена': 'Regular', 'Специальная цена': 'Special price'}"
+PRICE_TYPE = f"coalesce(({_LABELS})[reason_for_price_change], reason_for_price_change)"
 
 NEWEST_LOTS = "SELECT * FROM cost_files QUALIFY date_up = max(date_up) OVER ()"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hemline.functions.columns import holds, or_zero
 from hemline.functions.days import calendar_day
-from hemline.functions.json_values import array_member, integer_member, is_object, parse_object, text_member
+from hemline.functions.json_values import as_array, as_integer, as_json, as_object, as_text, parse_object
 from hemline.operators.joins import lookup
 from hemline.operators.numbering import count_up
 from hemline.operators.ranking import last_per_key
@@ -24,34 +24,33 @@ def is_accepted() -> Column:
 def _sale_replies(replies: DataFrame, only_readable: bool = False) -> DataFrame:
     """Replies to sale-price requests with their parsed ``body``, null where it is no JSON object."""
     sale = replies.where(F.col("feed") == "sale").withColumnRenamed("request_ref", "source_file")
-    body = parse_object("reply_body")
+    body = parse_object("reply_body", "successCount", "errorCount", "errors")
     # Exploding drops the unreadable ones without the second parse that a filter on the body would cost.
     return sale.withColumn("body", F.explode(F.array_compact(F.array(body))) if only_readable else body)
 
 
 def _item_errors() -> Column:
     """The objects in a body's error list, as an array of ``sku`` and ``error_code``."""
+    errors = F.transform(as_array("body.errors"), lambda entry: as_object(entry, "parent_sku", "code"))
     return F.transform(
-        F.filter(array_member("body", "errors"), is_object),
-        lambda error: F.struct(
-            text_member(error, "parent_sku").alias("sku"), text_member(error, "code").alias("error_code")
-        ),
+        F.array_compact(errors),
+        lambda error: F.struct(as_text(error["parent_sku"]).alias("sku"), as_text(error["code"]).alias("error_code")),
     )
 
 
 def summarise_sale_replies(replies: DataFrame) -> DataFrame:
     """One row per sale reply with its two counts and, if it reports errors, their list."""
-    counted = _sale_replies(replies).withColumn("error_count", integer_member("body", "errorCount"))
-    listed = counted.withColumn("errors", F.when(F.col("error_count") > 0, array_member("body", "errors")))
-    summaries = listed.select(
+    counted = _sale_replies(replies).withColumn("error_count", as_integer("body.errorCount"))
+    listed = F.when(F.col("error_count") > 0, F.array_size(as_array("body.errors")).cast("long"))
+    summaries = counted.withColumn("listed_errors", listed).select(
         "reply_id",
         "source_file",
         "http_status",
         F.col("body").isNotNull().alias("readable"),
-        integer_member("body", "successCount").alias("success_count"),
+        as_integer("body.successCount").alias("success_count"),
         "error_count",
-        F.array_size("errors").cast("long").alias("listed_errors"),
-        F.to_json("errors").alias("errors_json"),
+        "listed_errors",
+        F.when(F.col("listed_errors").isNotNull(), as_json("body.errors")).alias("errors_json"),
     )
     return summaries.distinct()
 

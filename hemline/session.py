@@ -12,13 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size cached intermediate results by their bytes, like any other shuffle output.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A reply that repeats a JSON key is still a reply; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # The streams never forget a row, so their state is kept on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A sync or a stream runs the same plans over and over; these let it reuse their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

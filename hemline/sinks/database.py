@@ -4,9 +4,11 @@ Spark commits each partition on its own, so executors write to a staging table,
 moves the rows into the target in a single transaction. Only standard SQL is used.
 """
 
+import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -23,7 +25,10 @@ STAGING_ATTEMPTS = 3
 
 
 class DatabaseTarget:
-    """An existing table, written in batches of ``batch_size`` rows. Its columns come from the database."""
+    """An existing table, written in batches of ``batch_size`` rows.
+
+    Its columns and keys come from the database. Columns that the database computes or numbers are left to it.
+    """
 
     def __init__(self, spark: SparkSession, table: DatabaseTable, batch_size: int):
         self.spark = spark
@@ -36,13 +41,13 @@ class DatabaseTarget:
 
     def append(self, rows: DataFrame) -> int:
         """Insert all of ``rows`` or none. Returns their number."""
-        with self._staged(conform(rows, self.read().schema)) as (staging, count):
+        with self._staged(self._aligned(rows)) as (staging, count):
             self._transaction(self._insert_from(staging))
         return count
 
     def replace(self, rows: DataFrame, allow_empty: bool = False) -> int:
         """Make ``rows``, aligned to the table's columns, its whole content. Returns their number."""
-        with self._staged(conform(rows, self.read().schema)) as (staging, count):
+        with self._staged(self._aligned(rows)) as (staging, count):
             if count == 0 and not allow_empty:
                 raise EmptySnapshot("The load found no rows; the earlier snapshot stays")
             self._transaction(f"DELETE FROM {self.table.name}", self._insert_from(staging))
@@ -52,26 +57,80 @@ class DatabaseTarget:
         """Apply one of the merge operators. Returns the table's new number of rows.
 
         The database picks the rows that match a changed key by its own rules, which may ignore case or
-        trailing spaces. Spark merges the changes into those rows exactly, and they are swapped for the
-        result. Rows that merely look alike go back unchanged, and all others are never read.
-        The swap deletes and inserts, so the table must have no generated columns or cascading deletes.
+        trailing spaces, and Spark merges the changes into those rows exactly. Rows that differ afterwards are
+        updated in place, found by the table's primary or unique key, and new ones are inserted. A table without
+        such a key, to which nothing can refer, has the picked rows swapped for the result instead.
         """
         names = stored_names(self.spark, self.table)
-        stored_keys = [names[key.lower()] for key in keys]
-        changed_keys = changes.select(*keys).dropna().distinct().toDF(*stored_keys)
-        with self._staged(changed_keys, self._comparable_types(changed_keys)) as (key_table, _):
-            self._transaction(f"CREATE INDEX {key_table}_ix ON {key_table} ({', '.join(map(quoted, stored_keys))})")
-
-            def is_changed(alias: str) -> str:
-                same = " AND ".join(f"k.{quoted(key)} = {alias}.{quoted(key)}" for key in stored_keys)
-                return f"EXISTS (SELECT 1 FROM {key_table} k WHERE {same})"
-
-            touched = read_database_table(self.spark, self.table, is_changed("t"))
-            with self._staged(conform(how(touched, changes, keys), touched.schema)) as (staging, _):
-                delete = f"DELETE FROM {self.table.name} WHERE {is_changed(self.table.name)}"
-                self._transaction(delete, self._insert_from(staging))
+        changed_keys = changes.select(*keys).dropna().distinct().toDF(*(names[key.lower()] for key in keys))
+        with self._indexed(changed_keys, changed_keys.columns) as key_rows:
+            touched = read_database_table(self.spark, self.table, f"EXISTS (SELECT 1 {key_rows('t')})")
+            with cached(how(touched.withColumn("_stored", F.struct("*")), changes, keys)) as merged:
+                if self._row_key:
+                    self._update_and_insert(merged)
+                else:
+                    with self._staged(self._aligned(merged)) as (staging, _):
+                        delete = f"DELETE FROM {self.table.name} WHERE EXISTS (SELECT 1 {key_rows(self.table.name)})"
+                        self._transaction(delete, self._insert_from(staging))
         return self._count(self.table.name)
 
+    def _update_and_insert(self, merged: DataFrame) -> None:
+        stored, values = F.col("_stored"), [name for name in self._writable if name not in self._row_key]
+        differs = F.struct(*values) != F.struct(*(stored[name].alias(name) for name in values))
+        updates = merged.where(stored.isNotNull() & differs)
+        updates = updates.select(*(stored[name].alias(name) for name in self._row_key), *values)
+        with (
+            self._indexed(updates, self._row_key) as updated_rows,
+            self._staged(self._aligned(merged.where(stored.isNull()))) as (inserts, _),
+        ):
+            own_row = updated_rows(self.table.name)
+            assignments = ", ".join(f"{quoted(name)} = (SELECT s.{quoted(name)} {own_row})" for name in values)
+            update = f"UPDATE {self.table.name} SET {assignments} WHERE EXISTS (SELECT 1 {own_row})"
+            self._transaction(*([update] if values else []), self._insert_from(inserts))
+
+    @contextmanager
+    def _indexed(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[str], str]]:
+        """Stage rows under an index. Gives the SQL, from FROM on, for those with the keys of another table's row."""
+        with self._staged(rows, self._comparable_types(rows.select(*keys))) as (staging, _):
+            self._transaction(f"CREATE INDEX {staging}_ix ON {staging} ({', '.join(map(quoted, keys))})")
+
+            def matching(other: str) -> str:
+                same = " AND ".join(f"s.{key} = {other}.{key}" for key in map(quoted, keys))
+                return f"FROM {staging} s WHERE {same}"
+
+            yield matching
+
+    @cached_property
+    def _writable(self) -> list[str]:
+        """The columns that the database does not fill itself."""
+        columns = self._described("getColumns", ["COLUMN_NAME", "IS_GENERATEDCOLUMN", "IS_AUTOINCREMENT"], "%")
+        computed = {name for name, *answers in columns if "YES" in answers}
+        return [name for name in stored_names(self.spark, self.table).values() if name not in computed]
+
+    @cached_property
+    def _row_key(self) -> list[str]:
+        """The columns of the primary key, or else of the first unique index; none if there is neither."""
+        if primary := self._described("getPrimaryKeys", ["COLUMN_NAME"]):
+            return [name for (name,) in primary]
+        unique = [row for row in self._described("getIndexInfo", ["INDEX_NAME", "COLUMN_NAME"], True, True) if all(row)]
+        return [name for index, name in unique if index == unique[0][0]]
+
+    def _described(self, question: str, fields: Sequence[str], *arguments: object) -> list[list[str]]:
+        """The answer to one of JDBC's questions about this table."""
+        with self._connect() as connection:
+            about = connection.getMetaData()
+            fold = str.upper if about.storesUpperCaseIdentifiers() else str
+            fold = str.lower if about.storesLowerCaseIdentifiers() else fold
+            parts = [exact or fold(bare) for exact, bare in re.findall(r'["\[](.*?)["\]]|([^.]+)', self.table.name)]
+            catalog, schema, name = [None, connection.getSchema()][: 3 - len(parts)] + parts
+            with closing(getattr(about, question)(catalog, schema, name, *arguments)) as answer:
+                rows = [list(map(answer.getString, ["TABLE_NAME", *fields])) for _ in iter(answer.next, False)]
+        # Some questions take the name as a pattern, in which an underscore matches anything.
+        return [values for table, *values in rows if table.lower() == name.lower()]
+
+    def _aligned(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.read().select(*self._writable).schema)
+
     @staticmethod
     def _comparable_types(keys: DataFrame) -> dict[str, str]:
         """Write options that store text keys as VARCHAR: Spark's default text types cannot be indexed."""
@@ -83,7 +142,7 @@ class DatabaseTarget:
         return {"createTableColumnTypes": ", ".join(types)}
 
     def _insert_from(self, staging: str) -> str:
-        columns = ", ".join(map(quoted, stored_names(self.spark, self.table).values()))
+        columns = ", ".join(map(quoted, self._writable))
         return f"INSERT INTO {self.table.name} ({columns}) SELECT {columns} FROM {staging}"
 
     @contextmanager

@@ -1,6 +1,8 @@
 """The outbox: finished marketplace requests, kept by kind for a separate process to send."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.operators.joins import lookup
@@ -8,11 +10,16 @@ from hemline.sinks.tables import MAX_PENDING, RunningTable
 
 REQUEST_COLUMNS = ("request_ref", "request_no", "item_count", "first_key", "last_key", "request_body")
 
+# A run of requests is replaced as a whole.
+_RUN = ("business_date", "request_ref")
+
 
 def _newest_runs(held: DataFrame, added: DataFrame) -> DataFrame:
-    newest = added.groupBy("request_ref").agg(F.max("_put_no").alias("_put_no"))
-    kept = lookup(held, newest.drop("_put_no"), ["request_ref"], "left_anti", nulls_match=True)
-    return kept.unionByName(lookup(added, newest, ["request_ref", "_put_no"], "left_semi", nulls_match=True))
+    """A row without ``request_no`` only says that its run is replaced, perhaps by nothing."""
+    newest = added.groupBy(*_RUN).agg(F.max("_put_no").alias("_put_no"))
+    kept = lookup(held, newest.drop("_put_no"), _RUN, "left_anti", nulls_match=True)
+    current = kept.unionByName(lookup(added, newest, [*_RUN, "_put_no"], "left_semi", nulls_match=True))
+    return current.dropna(subset="request_no")
 
 
 class Outbox:
@@ -20,7 +27,8 @@ class Outbox:
 
     ``request_ref`` names what a run of requests was made from (a file or a model) and ``request_no``
     counts within it. ``first_key`` and ``last_key`` are the sheet rows or cards that a request spans.
-    ``request_id`` depends on the content alone, so a sender that remembers it sends nothing twice.
+    ``request_id`` depends on the content alone, so a sender that remembers it sends nothing twice. What
+    has to be asked anew every day has a ``business_date`` as part of its content.
     """
 
     def __init__(self, spark: SparkSession, path: str, kind: str, max_pending: int = MAX_PENDING):
@@ -29,20 +37,33 @@ class Outbox:
 
     def read(self) -> DataFrame:
         """The current requests, each once."""
-        return self._table.read().drop("_put_no")
+        return self._table.read().dropna(subset="request_no").drop("_put_no", "_origin")
+
+    def put(self, requests: DataFrame, covered: DataFrame | None = None) -> int:
+        """Add requests in place of earlier ones with the same ``request_ref``. Returns their number.
 
-    def put(self, requests: DataFrame) -> int:
-        """Add requests in place of earlier ones with the same ``request_ref``. Returns their number."""
-        return self._table.add(self._stamped(requests))
+        ``covered`` has one column of further refs that were looked at; their earlier requests go too.
+        """
+        return self._add(requests, covered if self._table.exists() else None, None, None)
 
-    def replace(self, requests: DataFrame) -> int:
-        """Make these the only requests of their kind. Returns their number."""
-        return self._table.replace(self._stamped(requests))
+    def replace(self, requests: DataFrame, origin: str, day: date | None = None) -> int:
+        """Like ``put``, but also retire all that ``origin`` has queued before, on the same ``day`` if there is one."""
+        if not self._table.exists():
+            return self._add(requests, None, origin, day)
+        earlier = self._table.read().where((F.col("_origin") == origin) & F.col("business_date").eqNullSafe(day))
+        return self._add(requests, earlier.select("request_ref").distinct(), origin, day)
 
-    def _stamped(self, requests: DataFrame) -> DataFrame:
-        content = F.concat_ws("\n", F.lit(self.kind), "request_ref", "request_no", "request_body")
-        return requests.select(
+    def _add(self, requests: DataFrame, retired: DataFrame | None, origin: str | None, day: date | None) -> int:
+        if retired is not None:
+            requests = requests.unionByName(retired.toDF("request_ref"), allowMissingColumns=True)
+        business_date, counted = F.lit(day).cast("date"), Observation()
+        content = F.concat_ws("\n", F.lit(self.kind), business_date, "request_ref", "request_no", "request_body")
+        stamped = requests.select(
             F.sha2(content, 256).alias("request_id"),
+            business_date.alias("business_date"),
             *REQUEST_COLUMNS,
+            F.lit(origin).cast("string").alias("_origin"),
             F.lit(self._table.version_no()).cast("long").alias("_put_no"),
         )
+        self._table.add(stamped.observe(counted, F.count("request_no").alias("requests")))
+        return counted.get["requests"]

@@ -7,25 +7,30 @@ that record changes nothing. Nothing is ever deleted, so readers of an earlier v
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hemline.functions.columns import is_among
 from hemline.operators.checks import conform
+from hemline.operators.joins import lookup
 from hemline.operators.merge import Merge
 from hemline.sinks.journal import Journal
 from hemline.sources.files import Folder
 
-# The sets of changes that a running table gathers before it is rewritten.
+# The folders that a running table gathers before it joins some of them.
 MAX_PENDING = 32
 
 # Spark's name for the partition of rows whose partition column is null.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# The column in which a copied row remembers a hash of the row that it was copied from.
+_ORIGINAL = "_original"
+
 
 class EmptySnapshot(ValueError):
     """A load found no rows, which means that its source is late, not that the stock is gone."""
@@ -68,12 +73,16 @@ class _VersionedFolder:
     def _write(self, rows: DataFrame, *partition_by: str) -> tuple[str, int]:
         """Write to a new folder that no reader knows yet; return its name and its number of rows."""
         folder, counted = f"write={uuid.uuid4()}", Observation()
+        # Rebalancing gives each partition few files, and still splits one that is too large for a task.
+        rows = rows.hint("rebalance", *partition_by) if partition_by else rows
         observed = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
         observed.write.parquet(self._location(folder), partitionBy=list(partition_by))
         return folder, counted.get["rows"]
 
     def _read(self, folders: Iterable[str], schema: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*map(self._location, folders))
+        columns = StructType.fromJson(schema)
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._location, folders)).to(columns.toNullable())
 
 
 class SnapshotTable(_VersionedFolder):
@@ -119,8 +128,9 @@ class RunningTable(_VersionedFolder):
     """A table that takes frequent small changes without being rewritten for each.
 
     Changes are appended, and ``read`` applies them with ``apply(table, changes)``. That function must
-    give the same result however the changes are grouped. Once ``max_pending`` sets of changes have
-    gathered, the result is written as the new base. The first rows added are the first base.
+    give the same result however the changes are grouped. The first rows added are the base. Beyond
+    ``max_pending`` folders the newest are joined, and an older folder only once the newer ones have outgrown
+    it, so the cost of a change follows its own size. A filter on ``partition_by`` prunes whole folders.
     """
 
     def __init__(
@@ -129,10 +139,12 @@ class RunningTable(_VersionedFolder):
         path: str,
         apply: Callable[[DataFrame, DataFrame], DataFrame] = append,
         max_pending: int = MAX_PENDING,
+        partition_by: Sequence[str] = (),
     ):
         super().__init__(spark, path)
         self._apply = apply
         self._max_pending = max_pending
+        self._partition_by = partition_by
 
     def version_no(self) -> int:
         """The number of versions published so far."""
@@ -150,23 +162,28 @@ class RunningTable(_VersionedFolder):
             if batch.number <= batches.get(batch.stream, -1):
                 return 0
             batches[batch.stream] = batch.number
-        folder, count = self._write(changes)
+        folder, count = self._write(changes, *self._partition_by)
         if version and count == 0:
             return 0
-        schema_key = "change_schema" if version else "schema"
-        folders = [*version.get("folders", ()), folder]
-        following = {**version, "folders": folders, schema_key: changes.schema.jsonValue(), "batches": batches}
-        if len(folders) > self._max_pending:
-            following["folders"] = [self._write(self._rows(following))[0]]
+        following = version | {
+            "folders": [*version.get("folders", ()), folder],
+            "sizes": [*version.get("sizes", ()), count],
+            "change_schema" if version else "schema": changes.schema.jsonValue(),
+            "batches": batches,
+        }
+        if len(following["folders"]) > self._max_pending:
+            following = self._compacted(following)
         self._versions.add(following, after=version)
         return count
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content and return their number."""
-        version = self._versions.last()
-        folder, count = self._write(rows)
-        self._versions.add({**version, "folders": [folder], "schema": rows.schema.jsonValue()}, after=version)
-        return count
+    def _compacted(self, version: dict) -> dict:
+        folders, sizes = version["folders"], version["sizes"]
+        first = len(folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._read(folders[first:], version["change_schema"]) if first else self._rows(version)
+        folder, count = self._write(rows, *self._partition_by)
+        return version | {"folders": [*folders[:first], folder], "sizes": [*sizes[:first], count]}
 
     def _rows(self, version: dict) -> DataFrame:
         base_folder, *pending = version["folders"]
@@ -176,54 +193,86 @@ class RunningTable(_VersionedFolder):
         return conform(self._apply(base, self._read(pending, version["change_schema"])), base.schema)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of whole rows. Spark's own skips nulls, and would not notice a value that moves to another column."""
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+
+
 class DailyTable(_VersionedFolder):
     """A table partitioned by a date column, in which a change rewrites only the days that it touches.
 
-    ``initial`` is the table that this one copies: each merge first takes over the days that are new there.
+    ``original`` gives the table that this one is a copy of, if any. The copy follows it when rows arrive
+    late, change or are withdrawn, while all other rows keep what merges have made of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day_column: str, initial: Callable[[], DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, day_column: str, original: Callable[[], DataFrame] | None = None
+    ):
         super().__init__(spark, path)
         self._day_column = day_column
-        self._initial = initial
+        self._original = original
 
     def days(self) -> list[date]:
         """The days that have been published."""
         return sorted(date.fromisoformat(day) for day in self._versions.last().get("days", ()) if day != _NO_DAY)
 
-    def read(self) -> DataFrame:
-        """All days. A filter on the day column prunes whole folders."""
-        if self._initial and not self.exists():
-            return self._initial()
-        version = self._current()
-        schema = StructType.fromJson(version["schema"])
-        paths = [self._location(f"{folder}/{self._day_column}={day}") for day, folder in version["days"].items()]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).select(*schema.names)
+    def read(self, since: date | None = None) -> DataFrame:
+        """All rows, or the dated ones from ``since`` on. A filter on the day column prunes whole folders."""
+        if self._original and not self.exists():
+            return self._original().where(F.col(self._day_column) >= since) if since else self._original()
+        days = [day for day in self.days() if day >= since] if since else None
+        return self._stored(self._current(), days).drop(_ORIGINAL)
 
-    def replace_days(self, rows: DataFrame) -> int:
-        """Replace the days that occur in ``rows``, all at once. Returns the number of rows written."""
-        return self._publish(rows, self._versions.last())
+    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> int:
+        """Replace the days that occur in ``rows`` and drop the rest of ``days``, all at once; count the rows."""
+        return self._publish(rows, self._versions.last(), days)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], how: Merge) -> int:
-        """Apply a merge operator whose keys include the day column. Returns the table's new number of rows."""
-        version = self._versions.last()
+        """Follow the original, then update rows by keys that include the day. Returns the table's number of rows."""
+        return self._follow(lambda rows: how(rows, changes, keys), changes)
+
+    def refresh(self) -> int:
+        """Follow the original. Returns the table's number of rows."""
+        return self._follow(lambda rows: rows)
+
+    def _follow(self, change: Callable[[DataFrame], DataFrame], touched: DataFrame | None = None) -> int:
+        version, original = self._versions.last(), self._original()
+        original = original.withColumn(_ORIGINAL, _row_hash(original))
         if not version:
-            return self._publish(how(self.read(), changes, keys), version)
-        day = F.col(self._day_column)
-        rows = self.read().where(day.isin([touched for (touched,) in changes.select(day).distinct().collect()]))
-        if self._initial:
-            rows = rows.unionByName(conform(self._initial().where(~day.isin(self.days())), rows.schema))
-        self._publish(how(rows, changes, keys), version)
-        return self.read().count()
-
-    def _publish(self, rows: DataFrame, version: dict) -> int:
+            return self._publish(change(original), version)
+        wanted, held = self._digests(original), self._digests(self._stored(version))
+        days = {day for day in wanted.keys() | held.keys() if wanted.get(day) != held.get(day)}
+        if touched is not None:
+            days |= wanted.keys() & {day for (day,) in touched.select(self._day_column).distinct().collect()}
+        if days:
+            stored = self._stored(version, days)
+            # Copies of one original row share their key, so merges have treated them alike.
+            known = stored.distinct().select(_ORIGINAL, F.struct("*").alias("_known"))
+            copied = conform(original.where(is_among(self._day_column, days)), stored.schema)
+            row = F.coalesce("_known", F.struct(*stored.columns)).alias("row")
+            self._publish(change(lookup(copied, known, [_ORIGINAL]).select(row).select("row.*")), version, days)
+        return sum(count for count, _ in wanted.values())
+
+    def _digests(self, rows: DataFrame) -> dict[date | None, list]:
+        days = rows.groupBy(self._day_column).agg(F.count("*"), F.sum(F.col(_ORIGINAL).cast("decimal(28,0)")))
+        return {day: digest for day, *digest in days.collect()}
+
+    def _stored(self, version: dict, days: Collection[date | None] | None = None) -> DataFrame:
+        names = version["days"].keys() if days is None else version["days"].keys() & map(_day_name, days)
+        return self._read([f"{version['days'][name]}/{self._day_column}={name}" for name in names], version["schema"])
+
+    def _publish(self, rows: DataFrame, version: dict, covered: Collection[date | None] = ()) -> int:
         if version:
             rows = conform(rows, StructType.fromJson(version["schema"]))
-        # Rebalancing gives each day few files, and still splits a day that is too large for one task.
-        folder, count = self._write(rows.hint("rebalance", self._day_column), self._day_column)
+        folder, count = self._write(rows, self._day_column)
         written = Folder(self.spark, self._location(folder)).names(f"{self._day_column}=*")
-        days = version.get("days", {}) | {name.partition("=")[2]: folder for name in written}
+        dropped = set(map(_day_name, covered))
+        days = {name: held for name, held in version.get("days", {}).items() if name not in dropped}
+        days |= {name.partition("=")[2]: folder for name in written}
         record = {"days": days, "folders": sorted(set(days.values())), "schema": rows.schema.jsonValue()}
         self._versions.add(record, after=version)
         return count
+
+
+def _day_name(day: date | None) -> str:
+    return day.isoformat() if day else _NO_DAY

@@ -1,7 +1,8 @@
 """Tables of a relational database, read in parallel over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ class DatabaseTable:
 
     ``properties`` are the JDBC connection settings, such as ``user`` and ``password``. ``connections``
     caps the tasks that read or write at once. ``split_column`` is an integer or date column whose range
-    the reading tasks share; without one a single task reads, which suits small tables only.
+    the reading tasks share. A table without one can name ``split_conditions`` in its database's SQL: each
+    gets a task, and one more takes the rest. With neither a single task reads, which suits small tables only.
     """
 
     url: str = field(repr=False)
@@ -21,6 +23,7 @@ class DatabaseTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     split_column: str | None = None
     connections: int = 8
+    split_conditions: Sequence[str] = ()
 
 
 def quoted(column: str) -> str:
@@ -28,9 +31,12 @@ def quoted(column: str) -> str:
     return '"' + column.replace('"', '""') + '"'
 
 
+def _settings(table: DatabaseTable) -> dict[str, str]:
+    return {"preferTimestampNTZ": "true", "fetchsize": "10000", **table.properties}
+
+
 def _scan(spark: SparkSession, table: DatabaseTable, relation: str, **options: object) -> DataFrame:
-    settings = {"preferTimestampNTZ": True, "fetchsize": 10_000, **table.properties, **options}
-    return spark.read.format("jdbc").options(url=table.url, dbtable=relation, **settings).load()
+    return spark.read.format("jdbc").options(url=table.url, dbtable=relation, **_settings(table), **options).load()
 
 
 def stored_names(spark: SparkSession, table: DatabaseTable) -> dict[str, str]:
@@ -38,24 +44,39 @@ def stored_names(spark: SparkSession, table: DatabaseTable) -> dict[str, str]:
     return {name.lower(): name for name in _scan(spark, table, table.name).columns}
 
 
-def _split_options(spark: SparkSession, table: DatabaseTable) -> dict[str, object]:
+def since_condition(spark: SparkSession, table: DatabaseTable, column: str, day: date) -> str | None:
+    """SQL for the rows of ``day`` or later, if the table has such a column of dates or times."""
+    literals = {"date": f"{{d '{day}'}}", "timestamp_ntz": f"{{ts '{day} 00:00:00'}}"}
+    for name, kind in _scan(spark, table, table.name).dtypes:
+        if name.lower() == column and kind in literals:
+            return f"t.{quoted(name)} >= {literals[kind]}"
+    return None
+
+
+def _split_scan(spark: SparkSession, table: DatabaseTable, relation: str) -> DataFrame:
+    if table.split_conditions:
+        # A row goes to the first condition that holds, so overlaps and nulls neither repeat nor lose it.
+        cases = " ".join(f"WHEN {holds} THEN {number}" for number, holds in enumerate(table.split_conditions, 1))
+        shares = [f"CASE {cases} ELSE 0 END = {number}" for number in range(len(table.split_conditions) + 1)]
+        rows = spark.read.jdbc(table.url, relation, predicates=shares, properties=_settings(table))
+        return rows.coalesce(table.connections)
     if table.split_column is None:
-        return {}
+        return _scan(spark, table, relation)
     column = stored_names(spark, table)[table.split_column.lower()]
-    extremes = f"(SELECT MIN({quoted(column)}) AS low, MAX({quoted(column)}) AS high FROM {table.name}) bounds"
+    extremes = f"(SELECT MIN({quoted(column)}) AS low, MAX({quoted(column)}) AS high FROM {relation}) bounds"
     low, high = _scan(spark, table, extremes).first()
-    if low is None:
-        return {}
-    return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": table.connections}
+    bounds = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": table.connections}
+    return _scan(spark, table, relation, **({} if low is None else bounds))
 
 
 def read_database_table(spark: SparkSession, table: DatabaseTable, condition: str | None = None) -> DataFrame:
     """Every row of a table once, including those whose split column is null.
 
     Filters on numbers and times run in the database. Text is compared by Spark alone, because a
-    database may ignore case or trailing spaces. ``condition`` is SQL on the table, which it calls ``t``.
+    database may ignore case or trailing spaces. ``condition`` is SQL on the table, which it calls ``t``;
+    the tasks share only the range of the rows that meet it.
     """
-    relation = f"(SELECT * FROM {table.name} t WHERE {condition}) chosen" if condition else table.name
-    rows = _scan(spark, table, relation, **_split_options(spark, table))
+    relation = f"(SELECT * FROM (SELECT * FROM {table.name}) t WHERE {condition}) chosen" if condition else table.name
+    rows = _split_scan(spark, table, relation)
     # Spark hands the database only filters on bare columns.
     return rows.withColumns({name: F.concat(rows[name], F.lit("")) for name, kind in rows.dtypes if kind == "string"})

@@ -10,12 +10,20 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
+        self._new_array = spark.sparkContext._gateway.new_array
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _as_array_of(self, element_class, array):
+        """Py4J passes a Java array only to a method that declares exactly its type."""
+        copy = self._new_array(element_class, len(array))
+        self._jvm.java.lang.System.arraycopy(array, 0, copy, 0, len(array))
+        return copy
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports it for the files inside."""
         return self._system.makeQualified(self._hadoop_path(self.path)).toString()
@@ -33,6 +41,18 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def write_listing(self, into: "Folder", name: str, separator: str) -> None:
+        """Write the paths of all files below this folder, hidden ones too, to a file. They never enter Python."""
+        hadoop = self._jvm.org.apache.hadoop
+        files = hadoop.util.functional.RemoteIterators.toList(self._system.listFiles(self._child(""), True))
+        paths = hadoop.fs.FileUtil.stat2Paths(self._as_array_of(hadoop.fs.FileStatus, files.toArray()))
+        lines = self._jvm.java.util.Arrays.asList(self._as_array_of(self._jvm.java.lang.Object, paths))
+        stream = into._system.create(into._child(name), False)
+        try:
+            self._jvm.org.apache.commons.io.IOUtils.writeLines(lines, separator, stream, "UTF-8")
+        finally:
+            stream.close()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))

@@ -1,18 +1,18 @@
 """A folder of workbook files as the ``workbooks`` table. A file's feed is its top folder."""
 
-from urllib.parse import unquote, urlsplit
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hemline.scratch import new_folder
 from hemline.sources.files import Folder
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
+# The names of files and folders that Spark takes for hidden or unfinished, and never opens.
+_HIDDEN = r"(^|/)[._]|\._COPYING_$"
+
 
 def _relative(path: Column, root: str) -> Column:
     root_length = F.length(F.regexp_replace(F.lit(root), _SCHEME_AND_HOST, ""))
@@ -29,23 +29,41 @@ def _as_workbooks(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``.xlsx`` file below ``folder``; executors read the bytes.
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
+def _unopened(spark: SparkSession, scanned: DataFrame, folder: str, root: str) -> DataFrame:
+    scratch = Folder(spark, new_folder(spark))
+    Folder(spark, folder).write_listing(scratch, "paths", "\0")
+    listed = spark.read.text(scratch.path, lineSep="\0").select(
+        F.col("value").alias("path"),
+        F.lit(None).cast("timestamp").alias("modificationTime"),
+        F.when(~_relative(F.col("value"), root).rlike(_HIDDEN), F.lit(b"")).alias("content"),
+    )
+    return _as_workbooks(listed, root).join(scanned, "source_file", "left_anti")
+
+
+def read_workbook_folder(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    """Every file below ``folder``, or below one ``feed``'s folder in it, whatever its name; executors read the bytes.
 
-    Spark lists files of length 0 but does not scan them. They are added back from its listing, since an
-    upload that arrived empty has to be reported.
+    It includes the ``unopened_workbooks``, so that they get reported.
     """
+    inbox = Folder(spark, folder)
+    root, below = inbox.qualified(), f"{inbox.path}/{feed or ''}"
+    if feed and inbox.has("") and not inbox.has(feed):
+        return _as_workbooks(spark.createDataFrame([], _FILE_SCHEMA), root)
+    scanned = _as_workbooks(_scan(spark, below), root)
+    return scanned.unionByName(_unopened(spark, scanned, below, root))
+
+
+def unopened_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's readers pass over: empty ones, and hidden ones, whose ``file_bytes`` are null."""
     root = Folder(spark, folder).qualified()
-    files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(folder)
-    paths = pa.array([unquote(urlsplit(uri).path) for uri in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"path": paths})).withColumns(
-        {"modificationTime": F.lit(None).cast("timestamp"), "content": F.lit(b"")}
-    )
-    scanned = _as_workbooks(files, root)
-    return scanned.unionByName(_as_workbooks(listed, root).join(scanned, "source_file", "left_anti"))
+    return _unopened(spark, _as_workbooks(_scan(spark, folder), root), folder, root)
 
 
 def stream_workbook_folder(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
-    """The ``.xlsx`` files that appear below ``folder``, each once. Files of length 0 are not seen."""
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**_FILE_OPTIONS).load(folder)
+    """The files that appear below ``folder``, each once, except for the ``unopened_workbooks``."""
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(folder)
     return _as_workbooks(files, Folder(spark, folder).qualified())

@@ -43,6 +43,9 @@ SCHEMAS = {
         http_status int, reply_body string""",
 }
 
+# The tables with a long history, and the column that dates their rows.
+TIME_COLUMNS = {"price_list": "prices_on_date", "warehouse_remaining": "remaining_at", "store_balances": "end_period"}
+
 # Later files sort later, so these two columns put the rows of all sheets of a feed in order.
 SHEET_ORDER = ("source_file", "row_no")
 

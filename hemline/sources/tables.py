@@ -5,6 +5,7 @@ column. Spark skips no row groups for filters on times without a zone, so only s
 job from scanning all of the history.
 """
 
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,24 @@ from hemline.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 DAY_PARTITION = "day"
 
 
+class DataFolder(str):
+    """The path of a data folder, with other tables standing in for some of its own. Any report accepts it."""
+
+    stand_ins: Mapping[str, Callable[[], DataFrame]]
+
+    def __new__(cls, path: str, stand_ins: Mapping[str, Callable[[], DataFrame]]):
+        folder = super().__new__(cls, path)
+        folder.stand_ins = stand_ins
+        return folder
+
+
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _is_inbox_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Workbooks may lie as plain files under ``workbooks/<feed>/`` instead of in a table."""
-    return name == "workbooks" and not Folder(spark, data_dir).has("workbooks.parquet")
+def inbox_folder(spark: SparkSession, data_dir: str, name: str = "workbooks") -> str | None:
+    """Where the workbooks lie as plain files, in a folder for each feed, if they are not in a table."""
+    return f"{data_dir}/{name}" if name == "workbooks" and not Folder(spark, data_dir).has(f"{name}.parquet") else None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, since: date | None = None) -> DataFrame:
@@ -33,8 +45,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, since: date | None
 
     ``since`` says that the caller needs no earlier rows: it skips day folders, but filters nothing else.
     """
-    if _is_inbox_folder(spark, data_dir, name):
-        return read_workbook_folder(spark, f"{data_dir}/{name}")
+    if isinstance(data_dir, DataFolder) and name in data_dir.stand_ins:
+        return as_declared(data_dir.stand_ins[name](), name)
+    if folder := inbox_folder(spark, data_dir, name):
+        return read_workbook_folder(spark, folder)
     rows = spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
     if DAY_PARTITION not in rows.columns:
         return rows
@@ -59,7 +73,7 @@ def as_declared(rows: DataFrame, name: str) -> DataFrame:
 
 def read_checked(spark: SparkSession, data_dir: str, name: str, since: date | None = None) -> DataFrame:
     """Like ``read_table``, but fail if the files lack required columns, which would read as null."""
-    if not _is_inbox_folder(spark, data_dir, name):
+    if not inbox_folder(spark, data_dir, name):
         as_declared(read_as_stored(spark, data_dir, name), name)
     return read_table(spark, data_dir, name, since)
 
@@ -69,7 +83,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if _is_inbox_folder(spark, data_dir, name):
-        return stream_workbook_folder(spark, reader, f"{data_dir}/{name}")
+    if folder := inbox_folder(spark, data_dir, name):
+        return stream_workbook_folder(spark, reader, folder)
     # As a glob, the path may name a single file as well as a folder.
     return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}", recursiveFileLookup=True)

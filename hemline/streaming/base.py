@@ -1,16 +1,20 @@
 """What all streams share: their source, checkpoint, pace and exactly-once writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hemline.functions.columns import is_among
 from hemline.jobs.run import Run
 from hemline.scratch import cached
+from hemline.settings import today
 from hemline.sinks.tables import MAX_PENDING, Batch, RunningTable, append
+from hemline.sources.files import Folder
 from hemline.sources.tables import stream_table
 
 
@@ -18,7 +22,7 @@ from hemline.sources.tables import stream_table
 class Pace:
     """How a stream takes its input. Without an ``interval`` it works off what is there and stops.
 
-    Its tables are rewritten once in ``max_pending`` batches: more often makes reads cheaper and writes dearer.
+    Its tables have at most ``max_pending`` folders: fewer make reads cheaper and writes dearer.
     """
 
     files_per_batch: int = 1000
@@ -29,15 +33,11 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream in the first batch that holds it, however late its copies come.
-
-    Unlike ``dropDuplicates``, an aggregate collapses copies before the shuffle, so a row that repeats
-    millions of times does not flood one task. ``current_timestamp`` is fixed per batch, also on replay.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+def touched_part(table: RunningTable, rows: DataFrame, partition: str) -> DataFrame:
+    """What ``table`` holds in the partitions that ``rows`` fall into; no other is opened."""
+    if not table.exists():
+        return rows.limit(0)
+    return table.read().where(is_among(partition, [value for (value,) in rows.select(partition).distinct().collect()]))
 
 
 class Stream(ABC):
@@ -49,6 +49,12 @@ class Stream(ABC):
     def __init__(self, run: Run, pace: Pace = CATCH_UP):
         self.run = run
         self.pace = pace
+        self._made_on = today()
+
+    @property
+    def business_day(self) -> date:
+        """The run's business day, moved on by every midnight that this stream has lived through."""
+        return self.run.business_day + (today() - self._made_on)
 
     @abstractmethod
     def start(self) -> list[StreamingQuery]:
@@ -86,30 +92,36 @@ class Stream(ABC):
 class TableStream(Stream):
     """A stream that turns each batch into changes to running tables, which skip replayed batches."""
 
-    # A stream without Spark state that reads each batch only once has no need to cache it.
+    # A stream that reads each batch only once has no need to cache it.
     caches_batches = True
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
         return arrivals
 
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """Shrink one batch of prepared rows before it is cached."""
+        return rows
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Write one batch of prepared rows. After a restart, the same batch may come again."""
 
     def start(self) -> list[StreamingQuery]:
-        writer = self._writer(self.prepare(self._arrivals())).outputMode("update")
-        return [writer.foreachBatch(self._on_batch).start()]
+        return [self._writer(self.prepare(self._arrivals())).foreachBatch(self._on_batch).start()]
+
+    def _table(
+        self, part: str, apply: Callable[[DataFrame, DataFrame], DataFrame] = append, partition_by: Sequence[str] = ()
+    ) -> RunningTable:
+        return RunningTable(self.run.spark, self._path(part), apply, self.pace.max_pending, partition_by)
 
-    def _table(self, part: str, apply: Callable[[DataFrame, DataFrame], DataFrame] = append) -> RunningTable:
-        return RunningTable(self.run.spark, self._path(part), apply, self.pace.max_pending)
+    def _day_of(self, batch: Batch) -> date:
+        """The business day on which a batch was first tried, so that a replay does just the same."""
+        days, name = Folder(self.run.spark, self._path("batch_days")), str(batch.number)
+        if not days.has(name):
+            days.create_text(name, self.business_day.isoformat())
+        return date.fromisoformat(days.read_text(name))
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        batch = Batch(self.name, batch_id)
-        if not self.caches_batches:
-            self.apply(rows, batch)
-            return
-        with cached(rows):
-            # State is committed only if the batch is computed in full, even when every write is skipped.
-            rows.write.format("noop").mode("append").save()
-            self.apply(rows, batch)
+        with (cached if self.caches_batches else nullcontext)(self.reduce(rows)) as reduced:
+            self.apply(reduced, Batch(self.name, batch_id))

@@ -6,39 +6,47 @@ from pyspark.sql import functions as F
 from hemline.jobs.run import Run
 from hemline.operators.joins import lookup
 from hemline.plans.cards.listing import readable_cards
-from hemline.plans.cards.splits import build_merge_requests, cards_of_split_models, merge_targets, unpack_merge_requests
+from hemline.plans.cards.splits import build_merge_requests, cards_of_split_models, unpack_merge_requests
+from hemline.scratch import cached
 from hemline.sinks.tables import Batch, RunningTable
-from hemline.streaming.base import TableStream, first_arrivals
+from hemline.streaming.base import TableStream, touched_part
 
 
 class SplitModelStream(TableStream):
     """Keeps one current merge request per split model in the outbox.
 
-    The state is a set of small rows rather than a list per model, and a batch rebuilds only the requests
-    of the models about which it brings something new.
+    It remembers small rows rather than a list per model, in partitions by a hash of the model. A batch reads
+    only the partitions of its own models and rebuilds only their requests.
     """
 
     name = "split_models"
     source = "cards"
 
+    # A larger catalogue wants more. The number must not change once the stream has run.
+    buckets = 32
+
     @property
     def known_cards(self) -> RunningTable:
         """Every distinct model, card and bundle seen so far."""
-        return self._table("known_cards")
+        return self._table("known_cards", partition_by=["bucket"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return first_arrivals(readable_cards(arrivals).drop("vendor_code"))
+        bucket = F.pmod(F.hash("model_code"), F.lit(self.buckets))
+        return readable_cards(arrivals).drop("vendor_code").withColumn("bucket", bucket)
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.known_cards.add(rows, batch)
-        known = self.known_cards.read()
-        touched = lookup(known, rows.select("model_code").distinct(), ["model_code"], "left_semi", nulls_match=True)
-        members = cards_of_split_models(known, merge_targets(touched))
-        self.run.outbox("merge").put(build_merge_requests(members, self.run.merge_size))
+        models, nearby = rows.select("model_code").distinct(), touched_part(self.known_cards, rows, "bucket")
+        with cached(lookup(nearby, models, ["model_code"], "left_semi", nulls_match=True)) as known:
+            self.known_cards.add(rows.subtract(known), batch)
+            members = cards_of_split_models(known.unionByName(rows))
+            self.run.outbox("merge").put(build_merge_requests(members, self.run.merge_size))
 
     def read(self) -> DataFrame:
         bundles = self.known_cards.read().groupBy("model_code").agg(F.count_distinct("imt_id").alias("bundle_count"))
-        requests = unpack_merge_requests(self.run.outbox("merge").read())
+        requests = unpack_merge_requests(self.run.outbox("merge").read().where(F.col("business_date").isNull()))
         counted = lookup(requests, bundles, ["model_code"], "inner", nulls_match=True)
         return counted.select("model_code", "bundle_count", "target_imt", "nm_ids")
 

@@ -35,7 +35,7 @@ class FunnelStream(TableStream):
         if not self.funnel.exists():
             stored = read_as_stored(self.run.spark, self.run.data_dir, "customer_journey")
             unset = {"source_file": F.lit(None).cast("string"), "row_no": F.lit(None).cast("long")}
-            self.funnel.replace(stored.withColumns(unset))
+            self.funnel.add(stored.withColumns(unset))
         return super().start()
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:

@@ -1,18 +1,23 @@
 """Repricing workbooks, turned into requests as they are uploaded."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hemline.jobs.run import Run
 from hemline.plans.repricing.discounts import requests_per_file, screen_discount_cells
 from hemline.plans.repricing.sales import one_request_per_file, screen_sale_cells
 from hemline.scratch import cached
-from hemline.sinks.tables import Batch, RunningTable
-from hemline.sources.sheets import Sheets, read_sheets
-from hemline.sources.xlsx import decode_workbooks
+from hemline.sinks.tables import Batch, RunningTable, SnapshotTable
+from hemline.sources.inbox import unopened_workbooks
+from hemline.sources.sheets import Sheets, check_headers, decode_feeds, read_sheets
+from hemline.sources.tables import inbox_folder
 from hemline.streaming.base import TableStream
 
 FEEDS = ("discount", "sale")
+VERDICT_COLUMNS = ("source_file", "feed", "verdict")
 
 
 class InboxStream(TableStream):
@@ -31,22 +36,42 @@ class InboxStream(TableStream):
         """The refused rows, and the refused files as rows without ``row_no``."""
         return self._table("quarantine")
 
+    @property
+    def unopened(self) -> SnapshotTable:
+        """The empty and hidden files of an inbox folder, each with its ``problem``, as of the last start or batch."""
+        return SnapshotTable(self.run.spark, self._path("unopened"))
+
+    def start(self) -> list[StreamingQuery]:
+        if not self.files.exists() and inbox_folder(self.run.spark, self.run.data_dir):
+            # A folder of only empty and hidden files brings no batch that would make the tables.
+            self._apply(self.prepare(self.run.source(self.source).limit(0)), None, self.run)
+        self._list_unopened()
+        return super().start()
+
+    def _list_unopened(self) -> None:
+        if folder := inbox_folder(self.run.spark, self.run.data_dir):
+            verdicts = check_headers(self.prepare(unopened_workbooks(self.run.spark, folder)))
+            self.unopened.replace(verdicts.select(*VERDICT_COLUMNS, "problem"), allow_empty=True)
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return decode_workbooks(arrivals.where(F.col("feed").isin(*FEEDS)))
+        return decode_feeds(arrivals, *FEEDS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        self._apply(rows, batch, replace(self.run, business_day=self._day_of(batch)))
+        self._list_unopened()
+
+    def _apply(self, rows: DataFrame, batch: Batch | None, run: Run) -> None:
         discount_sheets, sale_sheets = (read_sheets(rows, feed) for feed in FEEDS)
         with cached(discount_sheets.files), cached(sale_sheets.files):
-            self._queue(discount_sheets, sale_sheets, batch)
+            self._queue(discount_sheets, sale_sheets, batch, run)
             files = discount_sheets.files.unionByName(sale_sheets.files)
-            self.files.add(files.select("source_file", "feed", "verdict"), batch)
+            self.files.add(files.select(*VERDICT_COLUMNS), batch)
 
-    def _queue(self, discount_sheets: Sheets, sale_sheets: Sheets, batch: Batch) -> None:
+    def _queue(self, discount_sheets: Sheets, sale_sheets: Sheets, batch: Batch | None, run: Run) -> None:
         discounts, sales = screen_discount_cells(discount_sheets.rows), screen_sale_cells(sale_sheets.rows)
         refused = discount_sheets.refusals(discounts.refused)
         self.quarantine.add(refused.unionByName(sale_sheets.refusals(sales.refused), allowMissingColumns=True), batch)
         # A file's requests replace any that it had, so a replayed batch adds none twice.
-        run = self.run
         run.outbox("discount").put(requests_per_file(discounts.accepted, run.request_size))
         run.outbox("sale").put(one_request_per_file(sales.accepted, sale_sheets.accepted_files(), run.sale_terms))
 
@@ -58,7 +83,10 @@ class InboxStream(TableStream):
             .agg(F.count("*").alias("request_count"), F.sum("item_count").alias("item_count"))
         )
         refused = self.quarantine.read().groupBy("source_file").agg(F.count("row_no").alias("quarantined_rows"))
-        return self.files.read().join(queued, "source_file", "left").join(refused, "source_file", "left").fillna(0)
+        files = self.files.read()
+        if self.unopened.exists():
+            files = files.union(self.unopened.read().join(files, "source_file", "left_anti").select(*VERDICT_COLUMNS))
+        return files.join(queued, "source_file", "left").join(refused, "source_file", "left").fillna(0)
 
 
 def stream_workbook_inbox(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -1,27 +1,40 @@
 """Prices and costs as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline.functions.codes import fold_code
 from hemline.functions.columns import or_zero
-from hemline.functions.days import ONE_DAY, before
+from hemline.functions.days import ONE_DAY, before, calendar_day
 from hemline.functions.numbers import parse_money, whole_price
 from hemline.functions.pricing import price_type
 from hemline.jobs.run import Run
 from hemline.operators.merge import upsert_columns
 from hemline.operators.ranking import top_per_key
 from hemline.plans.prices.costs import latest_upload
+from hemline.scratch import cached
 from hemline.sinks.tables import Batch, RunningTable
 from hemline.sources.tables import read_as_stored
 from hemline.streaming.base import TableStream
 
 
-def newest_prices(prices: DataFrame) -> DataFrame:
+def newest_prices(prices: DataFrame, *within: str) -> DataFrame:
     """Each SKU's newest price. Ties go to the higher price, then the first price type, never to arrival."""
     order = [F.desc("priced_at"), F.desc("price_retail"), F.asc_nulls_last("price_type")]
-    return top_per_key(prices, ["mdc"], order, 1).drop("rank_no")
+    return top_per_key(prices, ["mdc", *within], order, 1).drop("rank_no")
+
+
+def _in_force(day: date) -> Column:
+    return before("priced_at", day + ONE_DAY)
+
+
+def prices_still_needed(prices: DataFrame, day: date) -> DataFrame:
+    """Each SKU's newest price up to ``day``, and its newest on every later day."""
+    due_on = F.greatest(calendar_day("priced_at"), F.lit(day))
+    return newest_prices(prices.withColumn("due_on", due_on), "due_on").drop("due_on")
 
 
 def upsert_newer_prices(price_base: DataFrame, prices: DataFrame) -> DataFrame:
@@ -39,6 +52,7 @@ class PriceStream(TableStream):
     """Upserts prices dated up to the business day into a copy of the price base.
 
     Each SKU remembers when its price was listed, so an old list that comes late overwrites nothing.
+    Prices for later days wait in a table of their own, and ``read`` applies those whose day has come.
     """
 
     name = "prices"
@@ -50,15 +64,20 @@ class PriceStream(TableStream):
         """All columns of the input price base, and ``priced_at``."""
         return self._table("price_base", upsert_newer_prices)
 
+    @property
+    def scheduled(self) -> RunningTable:
+        """The prices that arrived ahead of their day."""
+        day = self.business_day
+        return self._table("scheduled", lambda held, added: prices_still_needed(held.unionByName(added), day))
+
     def start(self) -> list[StreamingQuery]:
         if not self.price_base.exists():
             stored = read_as_stored(self.run.spark, self.run.data_dir, "price_base")
-            self.price_base.replace(stored.withColumn("priced_at", F.lit(None).cast("timestamp_ntz")))
+            self.price_base.add(stored.withColumn("priced_at", F.lit(None).cast("timestamp_ntz")))
         return super().start()
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        in_force = before("prices_on_date", self.run.business_day + ONE_DAY)
-        return arrivals.where(in_force & self.run.price_rules.is_shop_price()).select(
+        return arrivals.where(F.col("prices_on_date").isNotNull() & self.run.price_rules.is_shop_price()).select(
             fold_code("mdk").alias("mdc"),
             price_type("reason_for_price_change").alias("price_type"),
             whole_price(parse_money("price")).alias("price_retail"),
@@ -66,10 +85,15 @@ class PriceStream(TableStream):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.price_base.add(newest_prices(rows), batch)
+        day = self._day_of(batch)
+        with cached(prices_still_needed(rows, day)) as prices:
+            self.scheduled.add(prices.where(~_in_force(day)), batch)
+            self.price_base.add(prices.where(_in_force(day)), batch)
 
     def read(self) -> DataFrame:
         skus = self.price_base.read()
+        if self.scheduled.exists():
+            skus = upsert_newer_prices(skus, self.scheduled.read().where(_in_force(self.business_day)))
         return skus.select("mdc", "price_type", "price_retail", "priced_at", "unit_cost", "buyer_note")
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.columns import holds, or_zero
-from hemline.functions.days import hour_start
-from hemline.functions.json_values import integer_member, parse_object
+from hemline.functions.days import calendar_day, hour_start
+from hemline.functions.json_values import as_integer, parse_object
 from hemline.jobs.run import Run
 from hemline.plans.repricing.replies import is_accepted
 from hemline.sinks.tables import Batch, RunningTable
-from hemline.streaming.base import TableStream, first_arrivals
+from hemline.streaming.base import TableStream, touched_part
 
 TOO_MANY_REQUESTS = 429
 COUNTERS = ("reply_count", "accepted_count", "throttled_count", "failed_count", "item_errors")
@@ -21,7 +21,10 @@ def hourly_totals(counts: DataFrame) -> DataFrame:
 
 
 class ReplyHealthStream(TableStream):
-    """Counts replies per feed and hour. Spark's state remembers each reply, so its copies add nothing."""
+    """Counts replies per feed and hour. Copies of a reply add nothing, however late they come.
+
+    Copies share their time, so a batch looks for them only among the replies of its own days.
+    """
 
     name = "reply_health"
     source = "market_replies"
@@ -31,17 +34,26 @@ class ReplyHealthStream(TableStream):
         """One row of counters per feed and clock hour."""
         return self._table("hours", lambda held, added: hourly_totals(held.unionByName(added)))
 
+    @property
+    def counted(self) -> RunningTable:
+        """The id and day of every reply that has been counted."""
+        return self._table("counted", partition_by=["day"])
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        replies = arrivals.withColumn("body", parse_object("reply_body")).select(
+        return arrivals.withColumn("body", parse_object("reply_body", "errorCount")).select(
             "reply_id",
+            calendar_day("received_at").alias("day"),
             "feed",
             hour_start("received_at").alias("hour_start"),
             "http_status",
-            or_zero(integer_member("body", "errorCount")).alias("item_errors"),
+            or_zero(as_integer("body.errorCount")).alias("item_errors"),
         )
-        return first_arrivals(replies)
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        new = rows.join(touched_part(self.counted, rows, "day").select("reply_id"), "reply_id", "left_anti")
         throttled = holds(F.col("http_status") == TOO_MANY_REQUESTS)
         counts = {
             "reply_count": F.lit(1),
@@ -49,7 +61,9 @@ class ReplyHealthStream(TableStream):
             "throttled_count": throttled.cast("int"),
             "failed_count": (~is_accepted() & ~throttled).cast("int"),
         }
-        self.hours.add(hourly_totals(rows.withColumns(counts)), batch)
+        # The ids go last: a replay after a stop in between then still finds the same replies new.
+        self.hours.add(hourly_totals(new.withColumns(counts)), batch)
+        self.counted.add(new.select("reply_id", "day"), batch)
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -120,6 +120,26 @@ def inbox_row(source_file: str, content: bytes) -> tuple:
     return source_file, source_file.split("/")[0], MIDNIGHT, content
 
 
+def write_inbox(data_dir: Path | str, files: Mapping[str, bytes]) -> str:
+    """Put plain files into the inbox folder of a data folder."""
+    for name, content in files.items():
+        path = Path(data_dir, "workbooks", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return str(data_dir)
+
+
+ONE_SALE = workbook({"main": [["nm_id", "price", "sale_price"], ["007", 5, 4]]})
+ODD_INBOX = {
+    "sale/ok.xlsx": ONE_SALE,
+    "sale/bare": ONE_SALE,
+    "sale/_new.xlsx": ONE_SALE,
+    "sale/.drafts/a.xlsx": ONE_SALE,
+    "sale/empty.xlsx": b"",
+    "sale/old.xls": b"an older format",
+}
+
+
 class AwkwardData:
     """Small tables in which nulls, repeats, ties and malformed values are common rather than rare."""
 

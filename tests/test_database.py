@@ -4,6 +4,7 @@ import json
 import uuid
 from contextlib import closing
 from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,6 +14,7 @@ from hemline.cli import main
 from hemline.jobs import sql
 from hemline.jobs.funnel import funnel_views_update
 from hemline.jobs.prices import price_base_load, price_base_partial_upsert
+from hemline.jobs.run import Run
 from hemline.jobs.stock import store_stock_load
 from hemline.operators.merge import update_matched, upsert, upsert_columns
 from hemline.sinks.database import DatabaseTarget
@@ -54,6 +56,42 @@ def test_a_split_read_gives_every_row_once(target):
     assert_same_rows(target.read(), STORED)
 
 
+def test_split_conditions_may_overlap_and_leave_rows_out(spark, target):
+    table = replace(target.table, split_conditions=["price < 3", "code LIKE 'a%'"])
+    assert sorted(read_database_table(spark, table).rdd.glom().map(len).collect()) == [1, 2, 2]
+    assert_same_rows(read_database_table(spark, table), STORED)
+
+
+def test_one_day_of_a_long_history_is_still_split_evenly(spark, url, table):
+    history = [(number, "A", "1", 1, datetime(2024, 1, 1 + number // 40)) for number in range(400)]
+    columns = "id bigint, mdk string, warehouse_number string, initial_status bigint, end_period timestamp_ntz"
+    table(columns, history).write.jdbc(url, "balances")
+    source = DatabaseTable(url, "balances", split_column="id", connections=4)
+    run = Run.for_query(spark, "", databases={"store_balances": source})
+    last_day = run.source("store_balances", since=date(2024, 1, 10))
+    sizes = last_day.rdd.glom().map(len).collect()
+    assert sum(sizes) == 40 and max(sizes) <= 12
+
+
+@pytest.mark.parametrize("key", ["id INT GENERATED ALWAYS AS IDENTITY PRIMARY KEY", "UNIQUE (code)"])
+def test_an_upsert_keeps_dependent_rows_and_computed_columns(spark, url, table, key):
+    column, kind = ("id", "INT") if "IDENTITY" in key else ("code", "VARCHAR(9)")
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        for command in (
+            f"CREATE TABLE prices (code VARCHAR(9) NOT NULL, price INT, twice GENERATED ALWAYS AS (2 * price), {key})",
+            f"CREATE TABLE links (target {kind} REFERENCES prices ({column}) ON DELETE CASCADE)",
+            "INSERT INTO prices (code, price) VALUES ('a', 1), ('b', 2)",
+            f"INSERT INTO links SELECT {column} FROM prices",
+        ):
+            connection.createStatement().executeUpdate(command)
+    prices = DatabaseTarget(spark, DatabaseTable(url, "prices"), batch_size=2)
+    prices.merge(table(CHANGES, [(10, "a"), (30, "c")]), ["code"], upsert)
+    with pytest.raises(Py4JJavaError, match="NULL"):
+        prices.merge(table(CHANGES, [(99, "a"), (99, None)]), ["code"], upsert)
+    assert_same_rows(prices.read().drop("id"), [("a", 10, 20), ("b", 2, 4), ("c", 30, 60)])
+    assert read_database_table(spark, DatabaseTable(url, "links")).count() == 2
+
+
 def test_text_filters_are_exact_whatever_the_database_thinks(target):
     assert_same_rows(target.read().where(F.col("code") == "a"), STORED[:1])
     assert_same_rows(target.read().where(F.col("code") != "a"), STORED[1:4])

@@ -20,7 +20,7 @@ from hemline.plans.cards.splits import build_merge_requests, cards_of_split_mode
 from hemline.plans.stock.snapshots import store_stock, warehouse_stock
 from hemline.scratch import SHARED_FOLDER_SETTING, new_folder
 from hemline.sinks.tables import SnapshotTable
-from hemline.sources.schemas import SCHEMAS
+from hemline.sources.schemas import SCHEMAS, TIME_COLUMNS
 from hemline.sources.tables import read_table
 from tests.catalogue import QUERIES, SQL
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -37,7 +37,6 @@ LIKE_A_CLUSTER = {
 }
 ROWS = 600_000
 QUERY_TAG = "hemline.tests.query"
-TIME_COLUMNS = {"price_list": "prices_on_date", "store_balances": "end_period", "warehouse_remaining": "remaining_at"}
 
 
 def plan_of(rows):

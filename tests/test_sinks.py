@@ -83,6 +83,16 @@ def test_a_running_table_skips_replays_and_folds_its_changes(spark, table, tmp_p
         assert len({Path(file).parent for file in totals.read().inputFiles()}) <= 3
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    numbers = RunningTable(spark, str(tmp_path), max_pending=3)
+    numbers.add(spark.range(1000))
+    base_files = set(numbers.read().inputFiles())
+    for number in range(1000, 1007):
+        numbers.add(spark.range(number, number + 1))
+    assert base_files < set(numbers.read().inputFiles())
+    assert_same_rows(numbers.read(), spark.range(1007))
+
+
 def test_a_daily_table_replaces_only_the_days_it_is_given(spark, table, tmp_path, failing_rows):
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     history = DailyTable(spark, str(tmp_path), "day")

@@ -6,14 +6,15 @@ from io import BytesIO
 
 import pytest
 
+from hemline.jobs.run import Run
 from hemline.jobs.workbooks import workbook_cells
 from hemline.plans.workbooks import unreadable_workbooks, workbook_header_check
 from hemline.sources.schemas import SCHEMAS
-from hemline.sources.sheets import Layout, list_cells, list_unreadable, read_sheets
+from hemline.sources.sheets import Layout, decode_feeds, list_cells, list_unreadable, read_sheets
 from hemline.sources.xlsx import decode_workbooks
 from tests import by_hand
 from tests.compare import assert_same_rows
-from tests.made_up import inbox_row, raw_workbook, stored_rows, workbook
+from tests.made_up import ODD_INBOX, inbox_row, raw_workbook, stored_rows, workbook, write_inbox
 
 
 @pytest.fixture
@@ -108,6 +109,30 @@ def test_a_folder_of_files_reads_like_the_table(spark, awkward_dir, tmp_path):
         path = data_dir / "workbooks" / file["source_file"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["file_bytes"])
-    (data_dir / "workbooks" / "readme.txt").write_text("no workbook")
     assert_same_rows(workbook_header_check(spark, str(data_dir)), by_hand.workbook_header_check(awkward_dir))
     assert_same_rows(workbook_cells(spark, str(data_dir)), by_hand.workbook_cells(awkward_dir))
+
+
+def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path):
+    data_dir = write_inbox(tmp_path, ODD_INBOX | {"readme.txt": b"no workbook"})
+    verdicts = dict.fromkeys(ODD_INBOX, "unreadable") | {"sale/ok.xlsx": "ok", "sale/bare": "ok"}
+    checked = workbook_header_check(spark, data_dir).select("source_file", "verdict")
+    assert dict(checked.collect()) == verdicts | {"readme.txt": "unknown_feed"}
+    hidden = [row.source_file for row in unreadable_workbooks(spark, data_dir).collect() if "hidden" in row.problem]
+    assert sorted(hidden) == ["sale/.drafts/a.xlsx", "sale/_new.xlsx"]
+
+
+def test_a_job_opens_only_its_feeds_files_and_keeps_only_its_columns(spark, tmp_path):
+    sheets = {"notes": [["nm_id"]], "main": [["note", "nm_id", "price"], ["long", "007", 5], ["only a note"]]}
+    run = Run.for_query(spark, write_inbox(tmp_path, {"sale/a.xlsx": workbook(sheets), "funnel/b.xlsx": b"other"}))
+    assert not any("b.xlsx" in file for file in run.workbooks("sale").inputFiles())
+    assert run.workbooks("discount").isEmpty()
+    decoded = decode_feeds(run.workbooks("sale"), "sale")
+    assert sorted(row.cell_text for row in list_cells(decoded).collect()) == ["007", "5", "nm_id", "price"]
+    assert_same_rows(read_sheets(decoded, "sale").rows.select("row_no", "nm_id"), [(2, "007"), (3, None)])
+
+
+def test_escaped_characters_in_text_cells_are_decoded(decode):
+    texts = {"a_x000D_b": "a\rb", "_x005F_x000D_": "_x000D_", "_xD83D__xDE00_": "😀", "_x12_": "_x12_"}
+    cells = list_cells(decode({"any/a.xlsx": workbook({"main": [list(texts)]})})).orderBy("sheet_column")
+    assert [row.cell_text for row in cells.collect()] == list(texts.values())
