@@ -1,9 +1,10 @@
 """What the jobs leave in their targets on the default business day, as DuckDB SQL."""
 
 from hemline.functions.sql import card_id, folded, number, quantity
-from hemline.plans.cards.sql import SPLIT_MODELS
-from hemline.plans.funnel.sql import CORRECTED_FUNNEL
+from hemline.plans.cards.sql import CARD_CODES, SPLIT_MODELS
+from hemline.plans.funnel.sql import CORRECTED_CARD_DAYS, CORRECTED_FUNNEL
 from hemline.plans.prices.sql import ACCEPTED_PRICES, PRICE_BASE_CHANGES
+from hemline.plans.repricing.sql import DISCOUNTS_BELOW_COST
 
 PRICE_BASE_LOAD = f"""
 WITH accepted AS ({ACCEPTED_PRICES})
@@ -80,3 +81,27 @@ SELECT source_file, place // 999 + 1 AS request_no, place % 999 + 1 AS item_no,
        CASE WHEN sale IS NOT NULL THEN '2024-08-02T00:00:00+03:00' END AS sale_end_date,
        'partner-0001' AS partner_id
 FROM kept"""
+
+PUBLISHED_SKU_OVERVIEW = f"""
+WITH loaded AS MATERIALIZED ({PRICE_BASE_LOAD}),
+warehouse AS (SELECT {folded("mdc")} AS code, sum(total) AS held FROM ({WAREHOUSE_STOCK_LOAD}) GROUP BY code),
+stores AS (SELECT {folded("mdc")} AS code, sum(eop_u) AS shelved FROM ({STORE_STOCK_LOAD}) GROUP BY code),
+demand AS (
+    SELECT {folded("code")} AS code, sum(view_count) AS shown, sum(order_count) AS ordered
+    FROM ({CORRECTED_CARD_DAYS}) JOIN ({CARD_CODES}) USING (nm_id) GROUP BY 1),
+losses AS (
+    WITH price_base AS (FROM loaded)
+    SELECT mdc AS code, count(*) AS losing FROM ({DISCOUNTS_BELOW_COST}) GROUP BY code)
+SELECT mdc, price_retail, unit_cost, coalesce(held, 0) AS warehouse_units, coalesce(shelved, 0)::BIGINT AS store_units,
+       coalesce(shown, 0)::BIGINT AS view_count, coalesce(ordered, 0)::BIGINT AS order_count,
+       coalesce(losing, 0) AS below_cost_rows
+FROM (SELECT *, mdc AS code FROM loaded) LEFT JOIN warehouse USING (code) LEFT JOIN stores USING (code)
+     LEFT JOIN demand USING (code) LEFT JOIN losses USING (code)"""
+
+SOURCE_DAY_ARCHIVE = """
+SELECT source_table, moment::DATE AS source_date, count(*) AS row_count, count(DISTINCT mdk) AS sku_count,
+       min(moment) AS first_at, max(moment) AS last_at
+FROM (SELECT 'price_list' AS source_table, mdk, prices_on_date AS moment FROM price_list
+      UNION ALL SELECT 'warehouse_remaining', mdk, remaining_at FROM warehouse_remaining
+      UNION ALL SELECT 'store_balances', mdk, end_period FROM store_balances)
+GROUP BY ALL"""

@@ -97,3 +97,23 @@ SELECT source_file, request_no, item_count, count(reply_id) AS attempts,
        first(http_status ORDER BY received_at DESC, reply_id DESC) AS last_status
 FROM requests LEFT JOIN answers USING (source_file, request_no)
 GROUP BY ALL HAVING count(*) FILTER (http_status BETWEEN 200 AND 299) = 0"""
+
+ACCEPTED_DISCOUNT_HISTORY = """
+WITH items AS (
+    SELECT *, (row_number() OVER (PARTITION BY source_file ORDER BY row_no) - 1) // 999 + 1 AS request_no,
+           row_number() OVER (ORDER BY source_file, row_no) AS place
+    FROM discount_sheet),
+effects AS (
+    SELECT request_ref AS source_file, request_no, min(received_at) AS valid_from
+    FROM market_replies WHERE feed = 'discount' AND http_status BETWEEN 200 AND 299 GROUP BY ALL),
+winners AS (
+    SELECT * FROM items JOIN effects USING (source_file, request_no)
+    WHERE nm_id IS NOT NULL AND price IS NOT NULL AND discount IS NOT NULL
+    QUALIFY place = max(place) OVER (PARTITION BY nm_id, valid_from)),
+starts AS (
+    SELECT *, max(place) OVER in_time > place AS out_of_order FROM winners
+    WINDOW in_time AS (PARTITION BY nm_id ORDER BY valid_from)
+    QUALIFY lag([price, discount]) OVER in_time IS DISTINCT FROM [price, discount])
+SELECT nm_id, valid_from, lead(valid_from) OVER (PARTITION BY nm_id ORDER BY valid_from) AS valid_to,
+       price, discount, source_file, row_no, out_of_order
+FROM starts"""

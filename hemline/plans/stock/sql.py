@@ -1,6 +1,7 @@
 """What the stock queries return on the default business day, as DuckDB SQL."""
 
 from hemline.functions.sql import folded, model, quantity, without_spaces
+from hemline.plans.prices.sql import PRICE_HISTORY_PERIODS
 
 
 def _daily_units(code: str) -> str:
@@ -122,3 +123,29 @@ SELECT store_number, balance_date, if(count(times) = 0, 'missing', 'doubled') AS
        coalesce(sum(times), 0)::BIGINT AS row_count
 FROM calendar LEFT JOIN copies ON warehouse_number = store_number AND end_period::DATE = balance_date
 GROUP BY store_number, balance_date HAVING count(*) FILTER (times % 2 = 1) = 0"""
+
+STORE_STOCK_LEDGER = f"""
+WITH periods AS MATERIALIZED ({PRICE_HISTORY_PERIODS}),
+priced AS (
+    SELECT r.*, date_trunc('week', day)::DATE AS week_start, coalesce(
+        (SELECT arg_max(list_price, valid_from) FROM periods p WHERE p.mdc = r.mdc AND valid_from <= day),
+        (SELECT arg_min(list_price, valid_from) FROM periods p WHERE p.mdc = r.mdc), 0)::DECIMAL(38,2) AS price
+    FROM ({FOLDED_DAILY_UNITS}) r),
+steps AS MATERIALIZED (
+    SELECT *, lag(units) OVER pair AS held, lag(price) OVER pair AS old_price, lead(week_start) OVER pair AS next_week
+    FROM priced WINDOW pair AS (PARTITION BY mdc, store_number ORDER BY day)),
+weeks AS (
+    SELECT store_number, week_start, sum(if(held IS NULL, units * price, 0)) AS first_seen_value,
+           sum(greatest(units - held, 0) * price) AS inflow_value,
+           sum(greatest(held - units, 0) * price) AS outflow_value,
+           coalesce(sum(held * (price - old_price)), 0) AS repriced_value
+    FROM steps GROUP BY ALL),
+closed AS (
+    SELECT *, (SELECT sum(units * price) FROM steps s
+               WHERE s.store_number = w.store_number AND s.week_start <= w.week_start
+                 AND coalesce(next_week, 'infinity') > w.week_start) AS closing_value
+    FROM weeks w)
+SELECT store_number, week_start,
+       lag(closing_value, 1, 0) OVER (PARTITION BY store_number ORDER BY week_start) AS opening_value,
+       * EXCLUDE (store_number, week_start)
+FROM closed"""

@@ -4,12 +4,17 @@ import json
 
 import pytest
 
+from hemline.jobs.daily import SyncFailed
 from hemline.sinks.tables import EmptySnapshot
 from tests import by_hand
 from tests.catalogue import QUERIES, SQL
 from tests.compare import assert_matches_sql, assert_same_rows
 
-SNAPSHOT_LOADS = {"store_stock_load", "warehouse_stock_load"}
+FAILING_WITHOUT_STOCK = {
+    "store_stock_load": EmptySnapshot,
+    "warehouse_stock_load": EmptySnapshot,
+    "published_sku_overview": SyncFailed,
+}
 WORKED_BY_HAND = [
     "workbook_cells",
     "workbook_header_check",
@@ -42,8 +47,8 @@ def test_no_query_goes_untested():
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql(spark, name, folders, folder):
     data_dir = folders[folder]
-    if name in SNAPSHOT_LOADS and folder == "empty":
-        with pytest.raises(EmptySnapshot):
+    if name in FAILING_WITHOUT_STOCK and folder == "empty":
+        with pytest.raises(FAILING_WITHOUT_STOCK[name]):
             QUERIES[name](spark, data_dir)
     else:
         assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
