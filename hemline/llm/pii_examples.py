@@ -49,12 +49,12 @@ ORDINARY_STORIES = (
     ("{Other} ~", "{Other} ~", "~ {other} ~"),
     ("{Place} ~", "{Place}, ~", "{Place}"),
     ("~ {Place} ~", "~ {Place} {Other} ~"),
-    ("~ {Place} {Other} <Thing>, <reference> #.#",),
+    ("~ {Place} {Other} <Thing>, <citation> #.#",),
     ("<greeting> <Thing>, ~", "~ <naming> <Thing> ~"),
     ("~ <filler> {Place} ~", "~ <filler>", "~ <filler> #### ~"),
     ("~ <naming>", "~ <secret>", "~ <greeting>", "~ <phone>", "~ <card>"),
-    ("~ <reference> {digest} ~", "~ {digest} ~"),
-    ("~ <reference> ########## ~", "<reference>: ###-###", "<reference> <filler> ##-####"),
+    ("~ <citation> {digest} ~", "~ {digest} ~"),
+    ("~ <citation> ########## ~", "<citation>: ###-###", "<citation> <filler> ##-####"),
     ("~ ####-##-## ~", "~ ####-#### ~", "~ ##:## ~", "~ ##.##.#### ~"),
     ("~ ### ~", "~ #,###,### ~", "~ ### ### ~", "~ (####) ~", "~ #.## ~"),
     ("~ {three} ~", "~ {four} ~"),

@@ -34,7 +34,7 @@ WORD_CLASSES = {
     "phone": "phone tel telephone call fax mobile cell telefon téléphone teléfono",
     "card": "card visa mastercard amex kreditkarte tarjeta",
     "secret": "token password passwd secret key apikey bearer passwort contraseña",
-    "reference": "commit sha sha1 sha256 md5 checksum hash order invoice isbn version page",
+    "citation": "commit sha sha1 sha256 md5 checksum hash order invoice isbn version page",
     "grammar": (
         "the a an and or but of in on to for with by from this that it he she we they you i as are be not "
         "der die das und ein eine le la les et des du un une el los las y que en de"

@@ -40,8 +40,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's piece ``ids``, ending with the end id, their byte spans, and ``n_tokens``."""
-    return encode_pieces(docs, PieceModel.load()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Add each text's piece ``ids`` and their byte spans, ``n_tokens``, and whether decoding them is ``lossless``."""
+    encoded = encode_pieces(docs, PieceModel.load(), round_trip=True)
+    summary = {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == F.coalesce("text", F.lit(""))}
+    return encoded.withColumns(summary).drop("decoded")
 
 
 def run_stages(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:

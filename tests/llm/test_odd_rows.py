@@ -85,9 +85,9 @@ def test_a_stage_keeps_the_columns_that_it_is_given(spark, awkward, stage):
 @pytest.mark.parametrize("folder", ["sample", "odd", "empty"])
 def test_the_stages_together_leave_a_clean_mixed_encoded_corpus(spark, corpus_folders, folder):
     result = stages.run_stages(spark, corpus_folders[folder], [(stage.__name__, stage) for stage in KEPT_IDS])
-    rows = result.select("doc_id", "text", "n_tokens", F.element_at("ids", -1).alias("last_id")).collect()
+    rows = result.select("doc_id", "text", "n_tokens", "lossless", F.element_at("ids", -1).alias("last_id")).collect()
     texts, copies = {row.doc_id: row.text for row in rows}, Counter(row.doc_id for row in rows)
     assert max(copies.values(), default=0) == (0 if folder == "empty" else 2)
     assert len(set(map(plain.lowered, texts.values()))) == len(texts)
     assert not any(plain.pattern_spans(text) or len(plain.words(text)) < 40 for text in texts.values())
-    assert all(row.n_tokens > 50 and row.last_id == 2 for row in rows)
+    assert all(row.n_tokens > 50 and row.last_id == 2 and row.lossless for row in rows)
