@@ -53,8 +53,8 @@ class Stream(ABC):
 
     @property
     def business_day(self) -> date:
-        """The run's business day, moved on by every midnight that this stream has lived through."""
-        return self.run.business_day + (today() - self._made_on)
+        """The run's business day. For a stream that keeps watching, it moves on with every midnight."""
+        return self.run.business_day + (today() - self._made_on) if self.pace.interval else self.run.business_day
 
     @abstractmethod
     def start(self) -> list[StreamingQuery]:
