@@ -29,11 +29,8 @@ def _as_workbooks(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-
-
-def _unopened(spark: SparkSession, scanned: DataFrame, folder: str, root: str) -> DataFrame:
+def _opened_and_unopened(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """The full listing comes first, so that a file which arrives meanwhile is not taken for an empty one."""
     scratch = Folder(spark, new_folder(spark))
     Folder(spark, folder).write_listing(scratch, "paths", "\0")
     listed = spark.read.text(scratch.path, lineSep="\0").select(
@@ -41,7 +38,8 @@ def _unopened(spark: SparkSession, scanned: DataFrame, folder: str, root: str) -
         F.lit(None).cast("timestamp").alias("modificationTime"),
         F.when(~_relative(F.col("value"), root).rlike(_HIDDEN), F.lit(b"")).alias("content"),
     )
-    return _as_workbooks(listed, root).join(scanned, "source_file", "left_anti")
+    opened = _as_workbooks(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder), root)
+    return opened, _as_workbooks(listed, root).join(opened, "source_file", "left_anti")
 
 
 def read_workbook_folder(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
@@ -53,14 +51,13 @@ def read_workbook_folder(spark: SparkSession, folder: str, feed: str | None = No
     root, below = inbox.qualified(), f"{inbox.path}/{feed or ''}"
     if feed and inbox.has("") and not inbox.has(feed):
         return _as_workbooks(spark.createDataFrame([], _FILE_SCHEMA), root)
-    scanned = _as_workbooks(_scan(spark, below), root)
-    return scanned.unionByName(_unopened(spark, scanned, below, root))
+    opened, unopened = _opened_and_unopened(spark, below, root)
+    return opened.unionByName(unopened)
 
 
 def unopened_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The files that Spark's readers pass over: empty ones, and hidden ones, whose ``file_bytes`` are null."""
-    root = Folder(spark, folder).qualified()
-    return _unopened(spark, _as_workbooks(_scan(spark, folder), root), folder, root)
+    return _opened_and_unopened(spark, folder, Folder(spark, folder).qualified())[1]
 
 
 def stream_workbook_folder(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
