@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from hemline.jobs.archive import archive_sources
 from hemline.jobs.daily import DAILY_JOBS, SyncFailed, run_daily_sync
 from hemline.jobs.run import Run
 from hemline.plans.prices.rules import PriceRules
@@ -35,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--day", type=date.fromisoformat, default=today(), help="business day (default: today at UTC+3)")
     add("--redo", action="store_true", help="also run jobs that have already succeeded for the day")
     add("--strict", action="store_true", help="fail a job instead of quarantining its bad input")
+    add("--archive", action="store_true", help="first bring the archive of the dated sources up to date")
     add("--from-archive", action="store_true", help="read the dated sources from their archive by day")
     add("--case-blind", action="store_true", help="let the price rules ignore case and trailing spaces")
     add("--merge-size", type=int, help="most cards in one merge request (default: a whole model)")
@@ -62,6 +64,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         databases=arguments.databases,
         from_archive=arguments.from_archive,
     )
+    if arguments.archive:
+        archive_sources(run)
     try:
         run_daily_sync(run, arguments.job, arguments.redo)
     except SyncFailed:

@@ -70,7 +70,8 @@ def test_failed_jobs_stop_no_others_and_show_in_the_audit_table(spark, empty_dir
 
 def test_the_command_reports_failure_in_its_exit_status(spark, awkward_dir, tmp_path):
     command = [awkward_dir, str(tmp_path), "--job", "store_stock_load", "--day"]
-    assert main([*command, "2024-01-15"]) == 0
+    assert main([*command, "2024-01-15", "--archive", "--from-archive"]) == 0
     assert main([*command, "2030-01-01"]) == 1
     audit = Run(spark, awkward_dir, str(tmp_path)).audit.read()
-    assert_same_rows(audit.select("job_name", "outcome"), [("store_stock_load", "ok"), ("store_stock_load", "failed")])
+    expected = [("source_day_archive", "ok"), ("store_stock_load", "ok"), ("store_stock_load", "failed")]
+    assert_same_rows(audit.select("job_name", "outcome"), expected)
