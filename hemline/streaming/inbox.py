@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from hemline.jobs.run import Run
 from hemline.plans.repricing.discounts import requests_per_file, screen_discount_cells
 from hemline.plans.repricing.sales import one_request_per_file, screen_sale_cells
-from hemline.scratch import cached
 from hemline.sinks.tables import Batch, RunningTable, SnapshotTable
 from hemline.sources.inbox import unopened_workbooks
 from hemline.sources.sheets import Sheets, check_headers, decode_feeds, read_sheets
@@ -62,10 +61,8 @@ class InboxStream(TableStream):
 
     def _apply(self, rows: DataFrame, batch: Batch | None, run: Run) -> None:
         discount_sheets, sale_sheets = (read_sheets(rows, feed) for feed in FEEDS)
-        with cached(discount_sheets.files), cached(sale_sheets.files):
-            self._queue(discount_sheets, sale_sheets, batch, run)
-            files = discount_sheets.files.unionByName(sale_sheets.files)
-            self.files.add(files.select(*VERDICT_COLUMNS), batch)
+        self._queue(discount_sheets, sale_sheets, batch, run)
+        self.files.add(check_headers(rows).select(*VERDICT_COLUMNS), batch)
 
     def _queue(self, discount_sheets: Sheets, sale_sheets: Sheets, batch: Batch | None, run: Run) -> None:
         discounts, sales = screen_discount_cells(discount_sheets.rows), screen_sale_cells(sale_sheets.rows)

@@ -81,11 +81,12 @@ def test_random_damage_never_fails_the_job_or_changes_a_cell(decode):
     assert_same_rows(list_cells(decoded).groupBy("cell_text").count(), [(text, readable) for text in "a1b2"])
 
 
-def test_any_layout_can_be_read_as_a_table(decode):
+def test_any_layout_can_be_read_as_a_table(table):
     layouts = {"stock": Layout("list", 3, {"code": "Код", "units": "Штук", "note": "Note"}, optional=("note",))}
     rows = [["title"], [], ["Штук", "x", "Код", "Код"], [5, 0, "007", "no"], [], [None, 1]]
     files = {"stock/a.xlsx": workbook({"list": rows}), "stock/b.xlsx": workbook({"list": [["Код", "Штук"]]})}
-    sheets = read_sheets(decode(files), "stock", layouts)
+    inbox = table(SCHEMAS["workbooks"], [inbox_row(*file) for file in files.items()])
+    sheets = read_sheets(decode_feeds(inbox, "stock", layouts=layouts), "stock", layouts)
     found = sheets.rows.select("row_no", "code", "units", "note")
     assert_same_rows(found, [(4, "007", "5", None), (6, None, None, None)])
     refused = sheets.refusals(sheets.rows.limit(0)).select("source_file", "reason")
