@@ -5,6 +5,7 @@ must (Manku et al., "Detecting Near-Duplicates for Web Crawling", WWW 2007). A t
 one machine word holds the same bit of 64 fingerprints, so each bitwise operation advances 64 distances.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -16,13 +17,13 @@ from pyspark.sql import functions as F
 
 from hemline.llm.arrays import bounds_of, flat, owners_of, portions, ranges
 from hemline.operators.joins import lookup
+from hemline.scratch import written
 
 BITS = LANES = 64
 ALL_LANES = np.uint64(2**LANES - 1)
 PLANES_BETWEEN_CHECKS = 8
 
-# These three change only cost: the bucket size to aim for, and how much a task holds at a time.
-MEAN_BUCKET_SIZE = 256
+# How much a task holds at a time.
 FINGERPRINTS_AT_ONCE = 1 << 17
 BLOCKS_AT_ONCE = 1 << 14
 
@@ -109,27 +110,41 @@ def _spanning_links(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield pa.record_batch({"high": nodes[linked], "low": nodes[roots[linked]]})
 
 
-def bucket_masks(count: int, radius: int) -> list[int]:
+def bucket_masks(parts: int, radius: int) -> list[int]:
     """Signed bit masks such that two fingerprints within ``radius`` agree under at least one.
 
-    The bits are cut into parts and each mask leaves out ``radius`` of them. More fingerprints get more
-    parts, and so wider masks, which keeps buckets small. The links found are the same either way.
+    The bits are cut into ``parts`` and each mask leaves out ``radius`` of them.
     """
-    parts = radius + 1
-    while parts < BITS and count > MEAN_BUCKET_SIZE * 2 ** (BITS * (parts - radius) // parts):
-        parts += 1
     stretches = [2 ** (BITS * (part + 1) // parts) - 2 ** (BITS * part // parts) for part in range(parts)]
     masks = [sum(kept) for kept in combinations(stretches, parts - radius)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def cheapest_buckets(fingerprints: DataFrame, radius: int, slice_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each fingerprint's ``bucket`` under every ``mask``, and the number of ``slices`` of the crowded buckets.
+
+    More parts mean more masks but wider ones, which thin out the buckets of a large or lopsided corpus. The
+    number of parts that sends the fewest rows to tiles is measured; the links are the same for any.
+    """
+    count, fewest_rows = fingerprints.count(), math.inf
+    for parts in range(radius + 1, BITS + 1):
+        if count * math.comb(parts, radius) >= fewest_rows:
+            break
+        masked = [F.col("fingerprint").bitwiseAND(mask) for mask in bucket_masks(parts, radius)]
+        entries = fingerprints.select("fingerprint", F.posexplode(F.array(*masked)).alias("mask", "bucket"))
+        sizes = entries.groupBy("mask", "bucket").count().where(F.col("count") > slice_size)
+        crowded = written(sizes.withColumn("slices", F.ceil(F.col("count") / slice_size)))
+        rows = count * len(masked) + (crowded.agg(F.sum(F.col("count") * (F.col("slices") - 1.0))).first()[0] or 0)
+        if rows < fewest_rows:
+            fewest_rows, cheapest = rows, (entries, crowded)
+    return cheapest
+
+
 def _tiles(fingerprints: DataFrame, radius: int, slice_size: int) -> DataFrame:
     """Units of comparison: one slice of a bucket, or two of which the first has ``first_size`` members."""
-    masked = [F.col("fingerprint").bitwiseAND(mask) for mask in bucket_masks(fingerprints.count(), radius)]
-    entries = fingerprints.select("fingerprint", F.posexplode(F.array(*masked)).alias("mask", "bucket"))
-    slice_counts = entries.groupBy("mask", "bucket").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
+    entries, crowded = cheapest_buckets(fingerprints, radius, slice_size)
     slices = F.coalesce("slices", F.lit(1))
-    dealt = lookup(entries, slice_counts.where(F.col("slices") > 1), ["mask", "bucket"]).select(
+    dealt = lookup(entries, crowded, ["mask", "bucket"]).select(
         *entries.columns,
         F.pmod(F.xxhash64("fingerprint"), slices).alias("own"),
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),

@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from hemline.llm.hamming import bucket_masks, close_pairs, hamming_links
+from hemline.llm.hamming import bucket_masks, cheapest_buckets, close_pairs, hamming_links
 from hemline.llm.simhash import drop_near_duplicates
 from hemline.operators.components import connected_components
 from tests.llm import plain
@@ -40,9 +41,9 @@ def test_the_counters_find_exactly_the_pairs_within_the_radius(radius):
     assert sorted(pair for left, right in pairs for pair in zip(left, right)) == expected
 
 
-@pytest.mark.parametrize(("count", "masks"), [(0, 4), (10**8, 10), (10**11, 20)])
-def test_a_larger_corpus_gets_wider_masks_that_still_miss_nothing(count, masks):
-    draw, chosen = random.Random(1), bucket_masks(count, 3)
+@pytest.mark.parametrize(("parts", "masks"), [(4, 4), (5, 10), (6, 20)])
+def test_wider_masks_still_miss_nothing(parts, masks):
+    draw, chosen = random.Random(1), bucket_masks(parts, 3)
     assert len(chosen) == masks
     differences = [flipped(0, 3, draw) for _ in range(3000)]
     assert all(any(not difference & mask for mask in chosen) for difference in differences)
@@ -59,6 +60,13 @@ def test_slicing_a_crowded_bucket_loses_no_link(spark, slice_size):
     assert 1 < len(set(expected.values())) < len(expected) / 2
 
 
+def test_a_bucket_with_a_third_of_all_fingerprints_is_broken_up_by_wider_masks(spark):
+    spread = F.xxhash64("id")
+    lopsided = F.when(F.col("id") % 3 == 0, F.shiftleft(spread, 16)).otherwise(spread)
+    entries, crowded = cheapest_buckets(spark.range(30_000).select(lopsided.alias("fingerprint")), 3, 64)
+    assert entries.count() == 10 * 30_000 and crowded.isEmpty()
+
+
 def test_the_first_of_many_copies_and_near_copies_stays(docs):
     text = prose(1, 5000)
     texts = [prose(2), text + " appended", *[text] * 40, text.upper().replace(" ", "\t "), None, " ", prose(3)]
