@@ -67,7 +67,7 @@ def _signatures(texts: Texts) -> dict:
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """Many copies of one toxic text would make each of its words look abusive."""
     signed = annotate(sample, _signatures, "signature long")
-    return spread(signed, "signature").groupBy("signature", "label").agg(F.min("text").alias("text")).drop("signature")
+    return spread(signed.groupBy("signature", "label").agg(F.min("text").alias("text")), "signature").drop("signature")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
