@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hemline.llm.arrays import as_lists, bounds_of, extend_keys, find, flat, string_keys
 from hemline.llm.bloom import LEVEL_COUNTS, build_shard, place_among, probe_levels
-from hemline.llm.texts import Texts, annotate, clean_text, text_portions
+from hemline.llm.texts import Texts, annotate, clean_text, in_small_batches, text_portions
 from hemline.scratch import written
 
 SCORE_COLUMNS = "n_tokens long, n_known long, base_score double, score double"
@@ -39,6 +39,7 @@ NOVELTY_POWER = 0.75
 
 # These change only cost.
 PARCEL_BYTES = 1 << 22
+BATCHES_PER_MERGE = 8
 MAX_BROADCAST_BYTES = 1 << 28
 
 # Each order of n-grams gets one shard for this much training text, which holds about a million n-grams.
@@ -95,9 +96,11 @@ def _count_grams(order: int, shard_count: int, batches: Iterator[pa.RecordBatch]
 
 def _fill_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        keys, places = np.unique(np.append(keys, flat(batch["keys"]).view(np.uint64)), return_inverse=True)
-        counts = np.bincount(places, np.append(counts, flat(batch["counts"]))).astype(np.int64)
+    while some := list(islice(batches, BATCHES_PER_MERGE)):
+        keys = np.concatenate([keys, *(flat(batch["keys"]).view(np.uint64) for batch in some)])
+        counts = np.concatenate([counts, *(flat(batch["counts"]) for batch in some)])
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, counts).astype(np.int64)
     single = keys & SINGLE_TOKEN == SINGLE_TOKEN
     arrays = {"cells": build_shard(keys, counts), "token_keys": keys[single], "token_counts": counts[single]}
     sizes = {"cell_count": len(arrays["cells"]), "distinct_tokens": single.sum(), "tokens": counts[single].sum()}
@@ -113,7 +116,7 @@ def fit_language_model(docs: DataFrame, order: int = 2, shard_text_bytes: int =
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
-    texts = docs.select(clean_text().alias("text"))
+    texts = in_small_batches(docs).select(clean_text().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text") + F.lit(1).cast("long"))).first()[0] or 1
     shard_count = math.ceil(order * text_bytes / shard_text_bytes)
     count_grams = partial(_count_grams, order, shard_count)

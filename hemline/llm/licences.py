@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from hemline.llm.arrays import owners_of, ranges
 from hemline.llm.licence_templates import BASE_PHRASES, MENTION_CERTAINTY, TEMPLATES, Template
-from hemline.llm.texts import Texts, annotate, clean_text, text_portions
+from hemline.llm.texts import Texts, annotate, clean_text, in_small_batches, text_portions
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 LEAST_COVERAGE = 0.75
@@ -174,7 +174,7 @@ def _rarity(docs: DataFrame, vocabulary: list[str], templates: Sequence[Template
         yield pa.record_batch({"word": np.flatnonzero(total), "holders": total[total > 0]})
 
     totals = holders(Texts.of([template.wording.encode() for template in templates]))
-    counted = docs.select(clean_text().alias("text")).mapInArrow(count, "word long, holders long")
+    counted = in_small_batches(docs).select(clean_text().alias("text")).mapInArrow(count, "word long, holders long")
     for word, documents in counted.groupBy("word").sum("holders").collect():
         totals[word] += documents
     return np.log1p(totals[-1] / np.maximum(totals[:-1], 1))

@@ -19,6 +19,10 @@ from hemline.llm.arrays import bounds_of, owners_of, portions
 # A task works on this much text at a time, or on one longer text. It bounds memory and changes no result.
 PORTION_BYTES = 1 << 20
 
+# Spark's own limit is 64 MB, and the executor's buffers of that size lie outside its heap.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3_500_000
+
 # What separates words unless an operator has a rule of its own.
 WHITESPACE = b" \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -133,6 +137,14 @@ def clean_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session of ``rows`` send a few megabytes to Python at a time, unless it has a limit of its own."""
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return rows
+
+
 def text_portions(strings: pa.Array, limit: int = PORTION_BYTES) -> Iterator[tuple[slice, Texts]]:
     """Cut a column of texts into portions of whole texts, each with the rows that it covers."""
     for rows in portions(pc.binary_length(strings).to_numpy() + 1, limit):
@@ -162,4 +174,4 @@ def annotate(docs: DataFrame, describe: Callable[[Texts], Mapping[str, Sequence]
 
     result = unused_name()
     unpacked = {name: F.col(result)[name] for name in schema.names}
-    return docs.withColumn(result, described(clean_text())).withColumns(unpacked).drop(result)
+    return in_small_batches(docs).withColumn(result, described(clean_text())).withColumns(unpacked).drop(result)
