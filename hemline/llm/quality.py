@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemline.functions.columns import holds
 from hemline.llm.robust import BLOCK_SIZE, Estimator, chi_square_quantile, robust_estimates, squared_distance
-from hemline.llm.rows import row_key, without_rows
 from hemline.llm.texts import WORD_PATTERN, Texts, Words, annotate, is_letter_or_mark
 from hemline.operators.joins import lookup
 from hemline.scratch import written
@@ -39,6 +39,7 @@ SHARE_SPREADS = {
     ("n_repeat_words", "n_words"): 0.2,
     ("n_dup_lines", "n_lines"): 0.2,
 }
+LEAST_SPREADS = (WORD_LENGTH_SPREAD, *SHARE_SPREADS.values())
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -76,8 +77,30 @@ def _vector() -> Column:
     return F.array(F.log(F.try_divide("word_chars", "n_words")), *shares)
 
 
+def _counted(docs: DataFrame, *carried: Column | str) -> DataFrame:
+    groups = F.to_json(F.struct("lang")).alias("pool"), F.to_json(F.struct("lang", "source")).alias("group")
+    columns = ", ".join(f"{name} long" for name in BASE_COUNTS + FURTHER_COUNTS)
+    words = F.col("n_words")
+    failed = (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words)
+    return annotate(docs.select(*carried, "text", *groups), _counts, columns).withColumn("base_failed", failed)
+
+
+def _fit(docs: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's counts, and each group's estimate."""
+    counted = written(_counted(docs, "doc_id", F.monotonically_increasing_id().alias("serial")).drop("text"))
+    rows = counted.where(~F.col("base_failed")).withColumns({"vector": _vector(), "salt": F.xxhash64("serial")})
+    return counted, robust_estimates(rows, Estimator(LEAST_SPREADS), block_size)
+
+
+def _with_verdicts(counted: DataFrame, estimates: DataFrame, outlier_share: float) -> DataFrame:
+    distance = F.when(~F.col("base_failed"), F.sqrt(squared_distance(len(LEAST_SPREADS))))
+    measured = lookup(counted.withColumn("vector", _vector()), estimates, ["group"]).withColumn("distance", distance)
+    farthest = chi_square_quantile(1 - outlier_share, len(LEAST_SPREADS)) ** 0.5
+    return measured.withColumn("kept", holds(F.col("distance") <= farthest))
+
+
 def judge_quality(docs: DataFrame, outlier_share: float = OUTLIER_SHARE, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Every row's ``doc_id``, ``BASE_COUNTS``, ``base_failed``, ``kept``, ``distance`` and ``row_key``.
+    """Every row's ``doc_id``, ``BASE_COUNTS``, ``base_failed``, ``kept`` and ``distance``.
 
     ``base_failed`` marks texts of under 50 words, null and empty ones included, and texts of which over
     half repeats. They are not kept, shape no estimate and have a null distance. Any other text is kept
@@ -87,27 +110,15 @@ def judge_quality(docs: DataFrame, outlier_share: float = OUTLIER_SHARE, block_s
     of its language, and a group of equal texts is kept. Repeated rows each count and get equal verdicts,
     other columns are left out, and an empty table gives no rows.
     """
-    keyed = docs.select(
-        row_key().alias("row_key"),
-        "text",
-        F.to_json(F.struct("lang")).alias("pool"),
-        F.to_json(F.struct("lang", "source")).alias("group"),
-    )
-    counted = annotate(keyed, _counts, ", ".join(f"{name} long" for name in BASE_COUNTS + FURTHER_COUNTS))
-    words = F.col("n_words")
-    failed = (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words)
-    rows = written(counted.drop("text")).withColumns({"vector": _vector(), "salt": F.xxhash64("row_key")})
+    verdicts = _with_verdicts(*_fit(docs, block_size), outlier_share)
+    return verdicts.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "distance")
 
-    spreads = [WORD_LENGTH_SPREAD, *SHARE_SPREADS.values()]
-    estimates = robust_estimates(rows.where(~failed), Estimator(spreads), block_size)
-    distance = F.when(~failed, F.sqrt(squared_distance(len(spreads))))
-    near = F.col("distance") <= chi_square_quantile(1 - outlier_share, len(spreads)) ** 0.5
-    verdicts = failed.alias("base_failed"), (~failed & near).alias("kept")
-    measured = lookup(rows, estimates, ["group"]).withColumn("distance", distance)
-    return measured.select("row_key.doc_id", *BASE_COUNTS, *verdicts, "distance", "row_key")
 
+def drop_low_quality(docs: DataFrame, outlier_share: float = OUTLIER_SHARE, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The rows, with all their columns, that ``judge_quality`` keeps.
 
-def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
-    """The rows, with all their columns, that ``judge_quality`` keeps with these ``options``."""
-    rejected = judge_quality(docs, **options).where(~F.col("kept"))
-    return without_rows(docs, written(rejected.select("row_key")))
+    The texts are counted a second time, which is cheaper than shuffling them to meet their verdicts.
+    """
+    _, estimates = _fit(docs, block_size)
+    verdicts = _with_verdicts(_counted(docs, F.struct("*").alias("row")), estimates, outlier_share)
+    return verdicts.where("kept").select("row.*")

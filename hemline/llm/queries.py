@@ -95,7 +95,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it is sound enough for its language and source to be kept."""
-    return judge_quality(read_corpus_table(spark, data_dir)).drop("row_key")
+    return judge_quality(read_corpus_table(spark, data_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
