@@ -15,18 +15,13 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), content.alias("content"))
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is no ``row_key`` of ``unwanted``."""
-    key = unused_name()
-    return docs.withColumn(key, row_key()).join(unwanted.select(F.col("row_key").alias(key)), key, "anti").drop(key)
-
-
 def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each distinct row of ``docs`` as often as ``wanted`` says, which has one row per ``row_key`` with ``copies``.
 
-    The texts are shuffled once: the join reuses the partitioning that removes repeated rows.
+    The texts are shuffled once: the join reuses the partitioning that removes repeated rows. For that the
+    key is joined as text, since Spark would cast a struct and then shuffle again.
     """
     key, copies, turn = unused_name(), unused_name(), unused_name()
-    wanted = wanted.where(F.col("copies") > 0).select(F.col("row_key").alias(key), F.col("copies").alias(copies))
-    taken = docs.withColumn(key, row_key()).dropDuplicates([key]).join(wanted, key)
+    wanted = wanted.where(F.col("copies") > 0).select(F.col("row_key").cast("string"), "copies").toDF(key, copies)
+    taken = docs.withColumn(key, row_key().cast("string")).dropDuplicates([key]).join(wanted, key)
     return taken.withColumn(turn, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies, turn)

@@ -14,6 +14,7 @@ from tests.llm.corpus import prose
 
 QUERY_TAG = "hemline.tests.corpus_query"
 SHUFFLING_QUERIES = [queries.simhash_groups, queries.source_mix, queries.quality_verdicts, queries.nearest_embeddings]
+TEXT_SHUFFLES = {stages.keep_sound_texts: 0, stages.keep_one_per_group: 1, stages.mix_to_weights: 1}
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,18 @@ def test_nothing_is_crossed_broadcast_by_force_or_gathered(spark, corpus_folders
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("stage", [stages.keep_sound_texts, stages.keep_one_per_group, stages.mix_to_weights])
+@pytest.mark.parametrize("stage", TEXT_SHUFFLES)
+def test_texts_are_shuffled_no_more_often_than_they_must(spark, corpus_folders, stage):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1 if TEXT_SHUFFLES[stage] else "1m")
+    result = stage(session, queries.read_corpus_table(session, corpus_folders["sample"]), "")
+    plan = session._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum(bool(re.search(r"\b(text|first|row)#", columns)) for columns in carried) == TEXT_SHUFFLES[stage]
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("stage", TEXT_SHUFFLES)
 def test_tasks_that_fail_half_way_change_no_decision(spark, docs, stage):
     def fail_once(batches):
         yield from batches
