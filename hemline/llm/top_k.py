@@ -10,7 +10,7 @@ Nothing is broadcast.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,10 @@ from hemline.operators.ranking import top_per_key
 from hemline.operators.spreading import spread
 from hemline.scratch import written
 
-# Below these squared lengths, every inner product is exact in a double and in a long.
+# Below these products of two lengths, an inner product is exact in a double and in a long.
 EXACT_IN_DOUBLE = 2.0**52
 EXACT_IN_LONG = 9.2e18
+MAX_SCORE = 2**63 - 1
 
 # Bounds are computed in floating point and widened by this factor, so that rounding never drops a winner.
 SAFETY_FACTOR = 1 + 1e-9
@@ -38,7 +39,7 @@ VALUES_PER_BLOCK = 1 << 20
 
 
 def quantise(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` of every component, as longs; a null or non-finite component becomes null."""
+    """The long nearest to ``floor(scale * x)`` for every component; a null or non-finite one becomes null."""
     return F.transform(vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
 
 
@@ -46,15 +47,16 @@ def quantise(vector: Column, scale: float) -> Column:
 class Vertical:
     """Vectors in order of id. ``values[b, d, v]`` is dimension ``d`` of block ``b`` of vector ``v``.
 
-    ``remaining[b, v]`` is at least the length of what follows block ``b``.
+    ``lengths[v]`` is at least the vector's length, and ``remaining[b, v]`` that of what follows block ``b``.
     """
 
     ids: np.ndarray
     values: np.ndarray
+    lengths: np.ndarray
     remaining: np.ndarray
 
     def __getitem__(self, vectors: slice) -> "Vertical":
-        return Vertical(self.ids[vectors], self.values[..., vectors], self.remaining[:, vectors])
+        return Vertical(self.ids[vectors], self.values[..., vectors], self.lengths[vectors], self.remaining[:, vectors])
 
 
 def _by_dimension(rows: pa.Table, dimensions: int) -> np.ndarray:
@@ -72,12 +74,13 @@ def _vertical(tables: list[pa.Table], dimensions: int) -> list[Vertical]:
     sides = [_by_dimension(rows, padded) for rows in tables]
     masses = [np.square(values, dtype=np.float64) for values in sides]
     order = np.argsort(-masses[0].sum(axis=1) * masses[1].sum(axis=1)).reshape(DIMENSION_BLOCKS, -1)
-    exact_type = np.float64 if max(mass.sum(axis=0).max() for mass in masses) < EXACT_IN_DOUBLE else np.int64
+    highest_score = math.prod(math.sqrt(mass.sum(axis=0).max()) for mass in masses)
+    exact_type = np.float64 if highest_score < EXACT_IN_DOUBLE else np.int64
     laid_out = []
     for rows, values, mass in zip(tables, sides, masses):
         from_block_on = np.cumsum(mass[order].sum(axis=1)[::-1], axis=0)[::-1]
-        remaining = np.sqrt(np.vstack([from_block_on[1:], np.zeros(len(rows))])) * SAFETY_FACTOR
-        laid_out.append(Vertical(rows["id"].to_numpy(), values[order].astype(exact_type), remaining))
+        lengths = np.sqrt(np.vstack([from_block_on, np.zeros(len(rows))])) * SAFETY_FACTOR
+        laid_out.append(Vertical(rows["id"].to_numpy(), values[order].astype(exact_type), lengths[0], lengths[1:]))
     return laid_out
 
 
@@ -86,6 +89,9 @@ def scores_above(queries: Vertical, candidates: Vertical, floors: np.ndarray) ->
     if queries.values.dtype == np.int64:
         # Longs are rounded when they are compared with a bound, so a few more pairs must be let through.
         floors = floors - 8 * np.spacing(EXACT_IN_LONG)
+    if queries.lengths.max() * candidates.lengths.max() >= EXACT_IN_LONG:
+        # Only Python's integers cannot overflow here.
+        queries, candidates = (replace(side, values=side.values.astype(object)) for side in (queries, candidates))
     scores = np.zeros((len(queries.ids), len(candidates.ids)), queries.values.dtype)
     blocks = iter(range(DIMENSION_BLOCKS))
     for block in blocks:
@@ -98,7 +104,7 @@ def scores_above(queries: Vertical, candidates: Vertical, floors: np.ndarray) ->
         scores += np.einsum("dp,dp->p", queries.values[block][:, asking], candidates.values[block][:, offered])
         alive = scores + queries.remaining[block, asking] * candidates.remaining[block, offered] > floors[asking]
         asking, offered, scores = asking[alive], offered[alive], scores[alive]
-    return asking, offered, scores.astype(np.int64)
+    return asking, offered, np.clip(scores, -MAX_SCORE, MAX_SCORE).astype(np.int64)
 
 
 def _best(queries: Vertical, candidates: Vertical, count: int, skip_own: bool) -> pa.Table:
@@ -122,9 +128,8 @@ def _best(queries: Vertical, candidates: Vertical, count: int, skip_own: bool) -
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>"))
-    rows = rows.where(F.col("id").isNotNull() & (mass < EXACT_IN_LONG))
+    rows = rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     return written(rows.groupBy("id").agg(F.max("vector").alias("vector")))
 
 
@@ -147,8 +152,8 @@ def top_inner_products(
     Both sides have ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and with ``skip_own``
     a query never finds its own id. A query gets all candidates if there are fewer, and no rows if there
     are none. Shorter vectors are padded with zeros. Rows that share an id count once, with the greatest
-    of their vectors. A row takes no part if its id, its vector or a component is null, or if its product
-    with itself would not fit a long. Other columns are ignored.
+    of their vectors. A row takes no part if its id, its vector or a component is null. A product too large
+    for a long scores ``MAX_SCORE`` with its sign. Other columns are ignored.
     """
     if count < 1:
         raise ValueError("Ask for at least one neighbour")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from hemline.llm.top_k import top_inner_products
+from hemline.llm.top_k import quantise, top_inner_products
 from tests.compare import assert_same_rows
 
 VECTORS = "vec_id long, vector array<long>"
@@ -14,6 +14,8 @@ CASES = {
     "ties": DRAW.integers(-1, 2, (3000, 3)).tolist(),
     "ragged": [DRAW.integers(-9, 9, size % 12).tolist() for size in range(300)],
     "beyond doubles": (10**9 + DRAW.integers(0, 3, (300, 4))).tolist(),
+    "beyond longs": (DRAW.integers(-3, 4, (300, 9)) << DRAW.integers(0, 33, (300, 9))).tolist(),
+    "few giants": [[2**62, (-1) ** size * 2**62, size] if size % 97 < 2 else [size % 3, 1, 1] for size in range(300)],
     "few": [[1], [-1], [2]],
 }
 
@@ -26,6 +28,7 @@ def test_the_search_is_exact(spark, case, values_per_block):
     queries, expected = rows[::97], []
     for query_id, query in queries:
         scores = [(sum(map(int.__mul__, query, vector)), key) for key, vector in rows if key != query_id]
+        scores = [(max(1 - 2**63, min(score, 2**63 - 1)), key) for score, key in scores]
         best = sorted(scores, key=lambda pair: (-pair[0], pair[1]))[:5]
         expected += [(query_id, rank, key, score) for rank, (score, key) in enumerate(best, 1)]
     sides = spark.createDataFrame(queries, VECTORS), spark.createDataFrame(rows, VECTORS)
@@ -33,7 +36,12 @@ def test_the_search_is_exact(spark, case, values_per_block):
 
 
 def test_unusable_rows_take_no_part_and_repeated_ids_count_once(spark):
-    rows = [(1, [2]), (1, [2]), (1, [1]), (2, [3]), (None, [9]), (3, None), (4, [None]), (5, [2**62])]
+    rows = [(1, [2]), (1, [2]), (1, [1]), (2, [3]), (None, [9]), (3, None), (4, [None]), (5, [1, None])]
     vectors = spark.createDataFrame(rows, VECTORS).selectExpr("*", "'x' AS id", "'x' AS score")
     found = top_inner_products(vectors, vectors, 9, skip_own=False)
     assert_same_rows(found, [(1, 1, 2, 6), (1, 2, 1, 4), (2, 1, 2, 9), (2, 2, 1, 6)])
+
+
+def test_a_component_beyond_the_longs_becomes_the_nearest_one(spark):
+    rows = spark.createDataFrame([([3e38, -3e38, -0.001, float("inf")],)], "embedding array<float>")
+    assert rows.select(quantise(rows.embedding, 64)).first()[0] == [2**63 - 1, -(2**63), -1, None]
