@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hemline.llm.rows import row_key, take_rows
+from hemline.llm.rows import repeat_rows, row_key, take_rows
 from hemline.llm.texts import WORD_PATTERN
 from hemline.operators.joins import lookup
 from hemline.operators.numbering import number_rows
@@ -104,6 +104,14 @@ def _round_fractions(rows: DataFrame, leaves: int, fan_in: int, seed: int) -> Da
         leaves = math.ceil(leaves / fan_in)
 
 
+def _distinct_rows(docs: DataFrame, seed: int) -> DataFrame:
+    """Each distinct row's ``row_key``, ``source``, ``size``, random ``ticket`` and number of ``repeats``."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    ticket = F.xxhash64("doc_id", "text", F.lit(seed))
+    sized = docs.select(row_key().alias("row_key"), "source", size.alias("size"), ticket.alias("ticket"))
+    return written(sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats")))
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -126,18 +134,23 @@ def plan_mix(
     """
     if fan_in < 2:
         raise ValueError("A node must join at least two rows")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = written(docs.select(row_key().alias("row_key"), "source", size.alias("size")))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    distinct = _distinct_rows(docs, seed)
+    totals = distinct.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("repeats")).alias("source_size"), F.sum("repeats").alias("documents")
+    )
     weights = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     sources = written(lookup(totals, weights, ["source"], nulls_match=True).fillna({"weight": 0.0}))
     words, most_documents = sources.agg(F.sum("source_size"), F.max("documents")).first()
     sources = _with_targets(sources, budget_share * (words or 0), max_copies)
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    ticket = F.xxhash64("row_key.doc_id", "size", F.lit(seed))
-    leaves = lookup(sized, sources, ["source"], nulls_match=True).select(
-        *sized.columns,
+    # Every repeat of a row draws a ticket of its own, or all of them would meet in one node.
+    ticket = F.xxhash64("ticket", "turn")
+    rows = repeat_rows(distinct, "row_key", "repeats", "turn", distinct)
+    leaves = lookup(rows, sources, ["source"], nulls_match=True).select(
+        "row_key",
+        "source",
+        "size",
         "source_size",
         "target",
         F.floor(rate).alias("whole"),

@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.llm.texts import unused_name
+from hemline.operators.spreading import spread
+
+# No task makes more copies than this from one row.
+COPIES_PER_SLICE = 1024
 
 
 def row_key() -> Column:
@@ -15,6 +19,18 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), content.alias("content"))
 
 
+def repeat_rows(rows: DataFrame, key: str, copies: str, turn: str, counts: DataFrame) -> DataFrame:
+    """Each row as often as its positive ``copies`` says, numbered from 1 in ``turn``. ``key`` tells the rows apart.
+
+    ``counts`` holds the same ``copies`` and is cheap to read. If it shows a row with very many, the work
+    is dealt out in slices first.
+    """
+    slices = rows.withColumn(turn, F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_SLICE))))
+    if not counts.where(F.col(copies) > COPIES_PER_SLICE).isEmpty():
+        slices = spread(slices, key, turn)
+    return slices.withColumn(turn, F.explode(F.sequence(turn, F.least(copies, F.col(turn) + COPIES_PER_SLICE - 1))))
+
+
 def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each distinct row of ``docs`` as often as ``wanted`` says, which has one row per ``row_key`` with ``copies``.
 
@@ -24,4 +40,4 @@ def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     key, copies, turn = unused_name(), unused_name(), unused_name()
     wanted = wanted.where(F.col("copies") > 0).select(F.col("row_key").cast("string"), "copies").toDF(key, copies)
     taken = docs.withColumn(key, row_key().cast("string")).dropDuplicates([key]).join(wanted, key)
-    return taken.withColumn(turn, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies, turn)
+    return repeat_rows(taken, key, copies, turn, wanted).drop(key, copies, turn)

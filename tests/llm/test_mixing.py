@@ -1,8 +1,12 @@
 """Dependent rounding meets its targets, favours no document and is repeatable."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hemline.llm import mixing
 from hemline.llm.mixing import mix_sources, plan_mix
 from tests.compare import assert_same_rows
 
@@ -32,3 +36,14 @@ def test_only_the_seed_changes_the_draw(corpus, table, configure):
     assert set(redrawn) != set(planned)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
     assert_same_rows(mix_sources(corpus.repartition(5), weights).groupBy("doc_id").count(), planned)
+
+
+def test_a_much_repeated_row_and_a_shared_id_crowd_no_node_and_no_task(spark, table):
+    text = "if(id < 20000, 'same row', concat('row ', id)) AS text"
+    rows = spark.range(24_000).selectExpr("7L AS doc_id", text, "'hot' AS source")
+    with patch.object(mixing, "_round_fractions", wraps=mixing._round_fractions) as rounding:
+        mixed = mix_sources(rows, table(WEIGHTS, [("hot", 1)]))
+    leaves = rounding.call_args.args[0]
+    assert leaves.groupBy("node").count().agg(F.max("count")).first()[0] < 1.2 * mixing.FAN_IN
+    by_task = [row["count"] for row in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 36_000 and max(by_task) < 18_000
