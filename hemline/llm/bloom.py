@@ -30,6 +30,12 @@ def place_among(keys: np.ndarray, count) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.asarray(count, np.uint64) >> np.uint64(32)).view(np.int64)
 
 
+def shorten_keys(keys: np.ndarray, shard_count: int) -> np.ndarray:
+    """Keys that keep only their shard and their low 32 bits: all of a shard get the same high half."""
+    first_highs = ((place_among(keys, shard_count) << 32) + shard_count - 1) // shard_count
+    return first_highs.view(np.uint64) << np.uint64(32) | keys & np.uint64(2**32 - 1)
+
+
 def _entries(keys: np.ndarray, level: int, cell_count) -> tuple[np.ndarray, np.ndarray]:
     """The cell and the bits that say that a key reaches ``level``."""
     hashes = extend_keys(keys, level)

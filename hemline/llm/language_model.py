@@ -1,9 +1,13 @@
 """Scoring texts with an n-gram model whose counts lie in a log-frequency Bloom filter.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. Every
-n-gram of every training text is counted, under a 63-bit hash, and none is pruned. Tasks add up their own
-n-grams first and send them in packed arrays to the shard that owns them, so a frequent word travels once
-per portion of text.
+n-gram of every training text is counted, under a hash, and none is pruned. Tasks add up their own n-grams
+first and send them in packed arrays to the shard that owns them, so a frequent word travels once per portion
+of text.
+
+Single tokens, whose counts must be exact, have 63-bit keys. A longer n-gram is known by its shard and 31 bits.
+Shards multiply with the corpus, so at any size about 1 n-gram in 2,000 shares its key. That can only raise a
+count, as the filter's own errors do forty times as often.
 
 The filter is broadcast where its measured size allows it. A larger one stays in its shards and the probes
 travel to it instead, with the same scores.
@@ -22,11 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.llm.arrays import as_lists, bounds_of, extend_keys, find, flat, string_keys
-from hemline.llm.bloom import LEVEL_COUNTS, build_shard, place_among, probe_levels
+from hemline.llm.bloom import LEVEL_COUNTS, build_shard, place_among, probe_levels, shorten_keys
 from hemline.llm.texts import Texts, annotate, clean_text, in_small_batches, text_portions
 from hemline.scratch import written
 
 SCORE_COLUMNS = "n_tokens long, n_known long, base_score double, score double"
+KEY_COLUMNS = "shard long, highs array<int>, lows array<int>"
 
 # The lowest bit of a key is set for single tokens only. No word holds a line break, so none equals the end token.
 SINGLE_TOKEN = np.uint64(1)
@@ -64,7 +69,7 @@ class LanguageModel:
     size_bytes: int
 
 
-def _gram_keys(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _gram_keys(texts: Texts, order: int, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the 1- to ``order``-grams that end at each token, and the texts' bounds among the tokens.
 
     The end token also serves as the context of a text's first token, since both occur once per text.
@@ -77,27 +82,37 @@ def _gram_keys(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
         contexts = np.roll(keys[length - 1], 1)
         contexts[bounds[:-1]] = END_KEY
         keys[length] = extend_keys(contexts, keys[0] + np.uint64(length)) & ~SINGLE_TOKEN
+    keys[1:] = shorten_keys(keys[1:], shard_count)
     return keys, bounds
 
 
 def _by_shard(keys: np.ndarray, shard_count: int, **more: np.ndarray) -> dict[str, pa.Array]:
-    """Sorted ``keys``, and values that go with them, as one row of lists per shard."""
+    """Sorted ``keys``, and values that go with them, as one row of lists per shard.
+
+    The keys' halves travel apart, so that the runs of equal high ones compress to almost nothing.
+    """
     shards, sizes = np.unique(place_among(keys, shard_count), return_counts=True)
-    lists = {name: as_lists(values, bounds_of(sizes)) for name, values in {"keys": keys.view(np.int64), **more}.items()}
-    return {"shard": pa.array(shards), **lists}
+    columns = {"highs": (keys >> np.uint64(32)).astype(np.int32), "lows": keys.astype(np.int32), **more}
+    return {"shard": pa.array(shards), **{name: as_lists(values, bounds_of(sizes)) for name, values in columns.items()}}
+
+
+def _keys_of(rows: pa.RecordBatch) -> np.ndarray:
+    """The keys in rows that ``_by_shard`` made, one row after another."""
+    highs, lows = (flat(rows[name]).view(np.uint32) for name in ("highs", "lows"))
+    return highs.astype(np.uint64) << np.uint64(32) | lows
 
 
 def _count_grams(order: int, shard_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, texts in text_portions(batch["text"], PARCEL_BYTES):
-            keys, counts = np.unique(_gram_keys(texts, order)[0], return_counts=True)
+            keys, counts = np.unique(_gram_keys(texts, order, shard_count)[0], return_counts=True)
             yield pa.record_batch(_by_shard(keys, shard_count, counts=counts.astype(np.int32)))
 
 
 def _fill_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     while some := list(islice(batches, BATCHES_PER_MERGE)):
-        keys = np.concatenate([keys, *(flat(batch["keys"]).view(np.uint64) for batch in some)])
+        keys = np.concatenate([keys, *map(_keys_of, some)])
         counts = np.concatenate([counts, *(flat(batch["counts"]) for batch in some)])
         keys, places = np.unique(keys, return_inverse=True)
         counts = np.bincount(places, counts).astype(np.int64)
@@ -120,7 +135,7 @@ def fit_language_model(docs: DataFrame, order: int = 2, shard_text_bytes: int =
     text_bytes = texts.agg(F.sum(F.octet_length("text") + F.lit(1).cast("long"))).first()[0] or 1
     shard_count = math.ceil(order * text_bytes / shard_text_bytes)
     count_grams = partial(_count_grams, order, shard_count)
-    counted = texts.mapInArrow(count_grams, "shard long, keys array<long>, counts array<int>")
+    counted = texts.mapInArrow(count_grams, f"{KEY_COLUMNS}, counts array<int>")
     columns = "cells binary, token_keys binary, token_counts binary, cell_count long, distinct_tokens long, tokens long"
     table = written(counted.groupBy("shard").applyInArrow(_fill_shard, f"shard long, {columns}"))
     sums = table.agg(F.sum("tokens"), F.sum("distinct_tokens"), F.sum("cell_count")).first()
@@ -139,7 +154,7 @@ def _look_up(store: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray
 
 def _score(totals: Totals, look_up, texts: Texts) -> dict[str, np.ndarray]:
     """Score texts; ``look_up`` answers for their distinct n-gram keys, in sorted order."""
-    keys, bounds = _gram_keys(texts, totals.order)
+    keys, bounds = _gram_keys(texts, totals.order, totals.shards)
     distinct, places = np.unique(keys.ravel(), return_inverse=True)
     levels, exact = look_up(distinct)
     places, firsts = places.reshape(keys.shape), bounds[:-1]
@@ -190,7 +205,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _ask(totals: Totals, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for parcel, texts in zip(batch["parcel"], batch["text"]):
-            keys = np.sort(_gram_keys(Texts.from_arrow(texts.values), totals.order)[0], axis=None)
+            keys = np.sort(_gram_keys(Texts.from_arrow(texts.values), totals.order, totals.shards)[0], axis=None)
             questions = _by_shard(keys[np.append(True, keys[1:] != keys[:-1])], totals.shards)
             yield pa.record_batch({**questions, "parcel": pa.repeat(parcel, len(questions["shard"]))})
 
@@ -207,8 +222,8 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 store = {name: np.frombuffer(rows[name][0].as_py() or b"", np.uint64) for name in names}
                 held, store["shard_bounds"] = shards[start], bounds_of([len(store["cells"])])
             rows = rows.filter(rows["parcel"].is_valid())
-            bounds = bounds_of(rows["keys"].value_lengths().to_numpy())
-            answers = (as_lists(values, bounds) for values in _look_up(store, flat(rows["keys"]).view(np.uint64)))
+            bounds = bounds_of(rows["lows"].value_lengths().to_numpy())
+            answers = (as_lists(values, bounds) for values in _look_up(store, _keys_of(rows)))
             yield pa.record_batch([rows["parcel"], rows["shard"], *answers], ["parcel", "shard", "levels", "exact"])
 
 
@@ -225,7 +240,7 @@ def _score_by_exchange(docs: DataFrame, model: LanguageModel) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     packed = docs.withColumn("text", clean_text()).mapInArrow(_pack, f"doc_id array<{id_type}>, text array<string>")
     parcels = written(packed.withColumn("parcel", F.monotonically_increasing_id()))
-    questions = parcels.mapInArrow(partial(_ask, model.totals), "shard long, keys array<long>, parcel long")
+    questions = parcels.mapInArrow(partial(_ask, model.totals), f"{KEY_COLUMNS}, parcel long")
     answers = (
         questions.unionByName(model.table, allowMissingColumns=True)
         .repartition("shard")

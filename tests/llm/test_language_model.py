@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from hemline.llm.bloom import LEVEL_COUNTS, build_shard, probe_levels
+from hemline.llm.bloom import LEVEL_COUNTS, build_shard, place_among, probe_levels, shorten_keys
 from hemline.llm.language_model import NOVELTY_POWER, NOVELTY_WEIGHT, fit_language_model, score_texts
 from tests.compare import assert_same_rows
 from tests.llm import plain
@@ -48,6 +48,15 @@ def test_levels_are_never_too_low_and_seldom_too_high():
     assert excess.min() == 0 and (excess > 0).mean() < 0.025
 
 
+@pytest.mark.parametrize("shard_count", [1, 177, 50_000_001])
+def test_shortened_keys_stay_in_their_shard_and_seldom_meet(shard_count):
+    keys = np.random.default_rng(2).integers(0, 2**63, 10**6, np.uint64) * np.uint64(2)
+    short = shorten_keys(keys, shard_count)
+    assert np.array_equal(place_among(short, shard_count), place_among(keys, shard_count))
+    assert len(np.unique(short >> np.uint64(32))) <= shard_count
+    assert len(np.unique(short)) > 0.9995 * len(keys)
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(("order", "shard_text_bytes"), [(1, 4000), (2, 10**6), (3, 4000)])
 def test_scores_follow_the_quantised_counts_whether_or_not_the_filter_is_broadcast(docs, order, shard_text_bytes):
