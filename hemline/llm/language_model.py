@@ -44,6 +44,7 @@ NOVELTY_POWER = 0.75
 
 # These change only cost.
 PARCEL_BYTES = 1 << 22
+PARCEL_CODEC = "zstd"
 BATCHES_PER_MERGE = 8
 MAX_BROADCAST_BYTES = 1 << 28
 
@@ -144,11 +145,10 @@ def fit_language_model(docs: DataFrame, order: int = 2, shard_text_bytes: int =
 
 
 def _look_up(store: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's level in the filter, and its exact count if it is a single token."""
-    single = np.flatnonzero(keys & SINGLE_TOKEN)
-    places = find(store["token_keys"], keys[single])
-    exact = np.zeros(len(keys), np.int64)
-    exact[single[places >= 0]] = store["token_counts"][places[places >= 0]]
+    """Each key's level in the filter, and the exact counts of those that are single tokens."""
+    places = find(store["token_keys"], keys[np.flatnonzero(keys & SINGLE_TOKEN)])
+    exact = np.zeros(len(places), np.int64)
+    exact[places >= 0] = store["token_counts"][places[places >= 0]]
     return probe_levels(store["cells"], store["shard_bounds"], keys), exact
 
 
@@ -156,7 +156,9 @@ def _score(totals: Totals, look_up, texts: Texts) -> dict[str, np.ndarray]:
     """Score texts; ``look_up`` answers for their distinct n-gram keys, in sorted order."""
     keys, bounds = _gram_keys(texts, totals.order, totals.shards)
     distinct, places = np.unique(keys.ravel(), return_inverse=True)
-    levels, exact = look_up(distinct)
+    levels, token_counts = look_up(distinct)
+    exact = np.zeros(len(distinct), np.int64)
+    exact[np.flatnonzero(distinct & SINGLE_TOKEN)] = token_counts
     places, firsts = places.reshape(keys.shape), bounds[:-1]
     counts, exact = np.minimum(LEVEL_COUNTS, totals.tokens)[levels[places]], exact[places[0]]
     outcomes = totals.tokens + totals.distinct_tokens + 1
@@ -197,17 +199,24 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per parcel of texts. It is compressed here, once, because it is both written and shuffled."""
     for batch in batches:
         for rows, texts in text_portions(batch["text"], PARCEL_BYTES):
-            yield pa.record_batch({name: as_lists(batch[name][rows], [0, len(texts)]) for name in ("doc_id", "text")})
+            ids = as_lists(batch["doc_id"][rows], [0, len(texts)])
+            data = pa.compress(texts.data, PARCEL_CODEC, asbytes=True)
+            yield pa.record_batch({"doc_id": ids, "data": [data], "bounds": [texts.bounds]})
+
+
+def _unpack(parcel: pa.StructScalar) -> Texts:
+    bounds = parcel["bounds"].values.to_numpy()
+    return Texts(pa.decompress(parcel["data"].as_buffer(), bounds[-1], PARCEL_CODEC, asbytes=True), bounds)
 
 
 def _ask(totals: Totals, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for parcel, texts in zip(batch["parcel"], batch["text"]):
-            keys = np.sort(_gram_keys(Texts.from_arrow(texts.values), totals.order, totals.shards)[0], axis=None)
-            questions = _by_shard(keys[np.append(True, keys[1:] != keys[:-1])], totals.shards)
-            yield pa.record_batch({**questions, "parcel": pa.repeat(parcel, len(questions["shard"]))})
+    for parcel in (row for batch in batches for row in batch.to_struct_array()):
+        keys = np.sort(_gram_keys(_unpack(parcel), totals.order, totals.shards)[0], axis=None)
+        questions = _by_shard(keys[np.append(True, keys[1:] != keys[:-1])], totals.shards)
+        yield pa.record_batch({**questions, "parcel": pa.repeat(parcel["parcel"], len(questions["shard"]))})
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,35 +231,33 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 store = {name: np.frombuffer(rows[name][0].as_py() or b"", np.uint64) for name in names}
                 held, store["shard_bounds"] = shards[start], bounds_of([len(store["cells"])])
             rows = rows.filter(rows["parcel"].is_valid())
-            bounds = bounds_of(rows["lows"].value_lengths().to_numpy())
-            answers = (as_lists(values, bounds) for values in _look_up(store, _keys_of(rows)))
+            keys, bounds = _keys_of(rows), bounds_of(rows["lows"].value_lengths().to_numpy())
+            token_bounds = np.searchsorted(np.flatnonzero(keys & SINGLE_TOKEN), bounds)
+            answers = map(as_lists, _look_up(store, keys), (bounds, token_bounds))
             yield pa.record_batch([rows["parcel"], rows["shard"], *answers], ["parcel", "shard", "levels", "exact"])
 
 
-def _unpack(totals: Totals, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for ids, texts, levels, exact in zip(batch["doc_id"], batch["text"], batch["levels"], batch["exact"]):
-            answers = levels.values.to_numpy(), exact.values.to_numpy()
-            scores = _score(totals, lambda _: answers, Texts.from_arrow(texts.values))
-            yield pa.record_batch({"doc_id": ids.values, **scores})
-
-
 def _score_by_exchange(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each parcel of texts sends its distinct keys to their shards and gets the levels back."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    packed = docs.withColumn("text", clean_text()).mapInArrow(_pack, f"doc_id array<{id_type}>, text array<string>")
+    totals, id_type = model.totals, docs.schema["doc_id"].dataType.simpleString()
+
+    def score_parcel(own: pa.Table, answered: pa.Table) -> pa.Table:
+        parcel, answered = own.to_struct_array()[0], answered.sort_by("shard")
+        found = [flat(answered[name].combine_chunks()) for name in ("levels", "exact")]
+        return pa.table({"doc_id": parcel["doc_id"].values, **_score(totals, lambda _: found, _unpack(parcel))})
+
+    texts = in_small_batches(docs).withColumn("text", clean_text())
+    packed = texts.mapInArrow(_pack, f"doc_id array<{id_type}>, data binary, bounds array<long>")
     parcels = written(packed.withColumn("parcel", F.monotonically_increasing_id()))
-    questions = parcels.mapInArrow(partial(_ask, model.totals), f"{KEY_COLUMNS}, parcel long")
+    questions = parcels.mapInArrow(partial(_ask, totals), f"{KEY_COLUMNS}, parcel long")
     answers = (
         questions.unionByName(model.table, allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", F.col("parcel").isNotNull())
         .mapInArrow(_answer, "parcel long, shard long, levels array<tinyint>, exact array<long>")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("shard", "levels", "exact")))
-    gathered = answers.groupBy("parcel").agg(*(F.flatten(in_order[name]).alias(name) for name in ("levels", "exact")))
-    unpack = partial(_unpack, model.totals)
-    return parcels.join(gathered, "parcel").mapInArrow(unpack, f"doc_id {id_type}, {SCORE_COLUMNS}")
+    both = parcels.groupBy("parcel").cogroup(answers.groupBy("parcel"))
+    return both.applyInArrow(score_parcel, f"doc_id {id_type}, {SCORE_COLUMNS}")
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
