@@ -9,6 +9,8 @@ from tests.catalogue import QUERIES
 from tests.compare import assert_same_rows
 from tests.made_up import MIDNIGHT, price_row, write_tables
 
+CYRILLIC_X = "\N{CYRILLIC CAPITAL LETTER HA}"
+
 
 def jan(day):
     return date(2024, 1, day)
@@ -22,6 +24,10 @@ def shelf(code, store, units_by_day):
     return [(code, store, units, at(day)) for day, units in units_by_day.items()]
 
 
+def warehouse(code, totals_by_day):
+    return [{"mdk": code, "remaining_at": at(day), "total": total} for day, total in totals_by_day.items()]
+
+
 def listed(code, prices_by_day):
     return [price_row(code, str(price), prices_on_date=at(day)) for day, price in prices_by_day.items()]
 
@@ -157,6 +163,152 @@ CASES = {
         },
         [("1", jan(1), 0, 50, 0, 20, 0, 30), ("1", jan(15), 30, 0, 20, 0, 30, 80)],
     ),
+    # An unlisted day breaks no run, a day's lowest price counts, and codes are excluded before they are folded.
+    "price_history_periods": (
+        {
+            "price_list": listed("A", {1: 100, 3: 100, 4: 90, 5: 0, 6: 100})
+            + listed("A", {4: 95})
+            + listed("YW607-01X", {1: 5})
+            + listed(f"YW607-01{CYRILLIC_X}", {1: 7})
+        },
+        [
+            ("A", jan(1), jan(4), 100, 2),
+            ("A", jan(4), jan(6), 90, 1),
+            ("A", jan(6), None, 100, 1),
+            ("YW607-01X", jan(1), None, 7, 1),
+        ],
+    ),
+    # An unreadable text can come out on top, and an upload of a minute earlier is an older one.
+    "latest_top_cost": (
+        {
+            "cost_files": [("A", cost, at(2, 9)) for cost in ("900,00", "1000,00", None)]
+            + [("B", cost, at(2, 9)) for cost in ("5", "n/a")]
+            + [("C", None, at(2, 9)), ("D", "7", at(2, 8, 59)), (None, "1", at(2, 9))]
+        },
+        [("A", 3, "900,00", 900, 1000, True), ("B", 2, "n/a", None, 5, True), ("C", 1, None, None, None, False)],
+    ),
+    # Totals compare at three places, and a row of no units is not the same as no row.
+    "warehouse_stock_changes": (
+        {
+            "warehouse_remaining": warehouse("A", {14: "1", 15: "1.0004"})
+            + warehouse("B", {14: "1", 15: "1.001"})
+            + warehouse("C", {13: "5", 15: None})
+            + warehouse("D", {14: "0", 16: "3"})
+            + warehouse(None, {14: "2", 15: "2"})
+            + warehouse(None, {14: "2"})
+        },
+        [
+            ("B", None, 1.0, 1.001, "up"),
+            ("C", None, None, 0.0, "arrived"),
+            ("D", None, 0.0, None, "gone"),
+            (None, None, 4.0, 2.0, "down"),
+        ],
+    ),
+    # Two spellings cancel out in one store, and units without a store count but make no store.
+    "network_stock_position": (
+        {
+            "warehouse_remaining": warehouse("AX", {14: "100", 15: "1.5", 16: "1"}),
+            "store_balances": shelf(f"A{CYRILLIC_X}", "1", {14: 3})
+            + shelf("AX", "1", {14: -3})
+            + shelf("AX", "2", {13: 9, 14: 1, 15: 9})
+            + shelf("AX", None, {14: 4})
+            + shelf("B", "1", {14: None}),
+        },
+        [("AX", 2.5, 5, 7.5, 1), ("B", 0.0, 0, 0.0, 0)],
+    ),
+    # Texts that a plain cast would accept are faults, while exponents, signs and grouped digits are not.
+    "unreadable_quantities": (
+        {
+            "warehouse_remaining": [{"mdk": "A", "total": text} for text in ("1,5", "NaN", "1d", "1e3", "-2", "1 000")]
+            + [{"total": "1,5", "quantity_in_pack": " "}]
+        },
+        [
+            ("total", "1,5", "unreadable", 2, 1),
+            ("total", "NaN", "unreadable", 1, 1),
+            ("total", "1d", "unreadable", 1, 1),
+            ("quantity_in_pack", " ", "blank", 1, 0),
+        ],
+    ),
+    # Ids compare as numbers, and the empty model wins a tie of three.
+    "mixed_bundles": (
+        {
+            "cards": [("1", "7", "b-1"), ("01", "7", "b-2"), ("x", "7", "b-3"), ("2", " 07", "B"), ("3", "7", "-1")]
+            + [("4", "8", "C-1"), ("5", "8", "C-2"), ("6", "8", None)]
+        },
+        [(7, 3, ["", "B", "b"], 3, "")],
+    ),
+    # Bundle 9 comes before 10, a card without a bundle moves too, and only a split model contests a card.
+    "card_bundle_moves": (
+        {
+            "cards": [("1", "10", "A-1"), ("2", "9", "A-2"), ("3", None, "A-3"), ("4", "x", "A-4")]
+            + [("1", "20", "B-1"), ("5", "21", "B-2"), ("3", "30", "C-1"), ("6", "030", "C-2")]
+        },
+        [("A", 1, 10, 9, True), ("A", 3, None, 9, False), ("B", 5, 21, 20, False)],
+    ),
+    # A chain of six models is one tangle, and the empty model links nothing.
+    "bundle_components": (
+        {
+            "cards": [(None, str(model + step), f"M{model}") for model in range(6) for step in (9, 10)]
+            + [("1", "3", "LONE"), ("1", "3", "-1"), ("1", "9", "-1")]
+        },
+        [*((f"M{model}", 9, 6, 7) for model in range(6)), ("LONE", 3, 1, 1)],
+    ),
+    # Only the nearest codes are offered, ties stay, the first letter may be missing, and a swap is two edits.
+    "card_sku_suggestions": (
+        {
+            "price_base": [{"mdc": code} for code in ("AB-1X", "AB-2X", "CD-1")],
+            "cards": [("1", "1", code) for code in ("ab-1x ", "AB-3X", "D-1", "BA-1X", "CD-1")],
+        },
+        [("ab-1x ", "AB-1X", 0), ("AB-3X", "AB-1X", 1), ("AB-3X", "AB-2X", 1), ("D-1", "CD-1", 1)],
+    ),
+    # Case matters, and stock in the warehouse counts even where the stores owe more.
+    "stocked_without_card": (
+        {
+            "store_balances": [(code, "1", 2, at(14)) for code in ("A-1X", "A-2", "a-1X")]
+            + shelf("B-1", "1", {14: 0})
+            + shelf("C-1", "1", {14: -5}),
+            "warehouse_remaining": warehouse("C-1", {15: "0.5"}),
+            "cards": [(None, None, f"A-1{CYRILLIC_X}")],
+            "price_base": [{"mdc": "A-2", "price_retail": 50}],
+        },
+        [("A-2", 0.0, 2, True, 50), ("a-1X", 0.0, 2, False, None), ("C-1", 0.5, -5, False, None)],
+    ),
+    # The week is the 8th to the 14th, views break a tie of amounts, and the null model comes last.
+    "merge_priority": (
+        {
+            "cards": [(str(card), str(card), code) for card, code in enumerate([*"AABBCC", None, None], 1)],
+            "customer_journey": funnel("1", "order_amount", {7: 999, 15: 999})
+            + funnel("3", "order_amount", {8: 5, 14: 5})
+            + funnel("3", "order_amount", {8: 4})
+            + funnel("5", "order_amount", {9: 10})
+            + funnel("6", "view_count", {9: 1})
+            + funnel("07", "order_amount", {9: 99}),
+        },
+        [("C", 5, 10, 1, 1), ("B", 3, 10, 0, 2), ("A", 1, 0, 0, 3), (None, 7, 0, 0, 4)],
+    ),
+    # A card goes by its smallest code, and a tenth of a unit is stock.
+    "viewed_without_stock": (
+        {
+            "cards": [("1", "1", "B"), ("1", "1", "A"), ("2", "1", "B"), ("3", "1", "C")],
+            "customer_journey": funnel("1", "open_count", {7: 9, 8: 1, 14: 2, 15: 9})
+            + funnel("2", "open_count", {9: 1})
+            + funnel("3", "open_count", {9: 0})
+            + funnel("4", "open_count", {9: 1}),
+            "warehouse_remaining": warehouse("A", {15: "0"}) + warehouse("B", {15: "0.1"}),
+            "store_balances": shelf("A", "1", {14: 2}),
+        },
+        [("1", "A", 3, 0, 2, 1)],
+    ),
+    # Discounts of 0 and 99 are sound, a row can have many faults, and a card repeats only within its file.
+    "discount_sheet_faults": (
+        {
+            "cards": [(" 01", "1", f"A{CYRILLIC_X}"), ("2", "1", "B")],
+            "discount_sheet": [("a", 0, "AX", 1, 1, 99), ("a", 1, "ax", 1, 0, 100)]
+            + [("b", 0, None, 1, 1, 0), ("b", 1, "B", 3, None, -1)],
+        },
+        [("a", 1, fault) for fault in ("bad_price", "bad_discount", "repeated_card", "wrong_sku")]
+        + [("b", 1, fault) for fault in ("missing_value", "bad_discount", "unknown_card")],
+    ),
 }
 
 
