@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.operators.joins import lookup
+from hemline.operators.spreading import spread
 
 
 def _gap_keys(text: Column, width: int) -> Column:
@@ -17,7 +18,7 @@ def _gaps(texts: DataFrame, name: str, others: DataFrame, other_name: str) -> Da
     # Keying a text costs the square of its length, and one far longer than all others can match none.
     in_reach = F.length(text) <= others.select(F.max(F.length(other_name))).scalar() + 1
     keys = F.flatten(F.array_compact(F.array(_gap_keys(text, 0), _gap_keys(text, 1))))
-    return texts.where(in_reach).select(name).distinct().select(name, F.explode(keys).alias("_gap"))
+    return spread(texts.where(in_reach).select(name).distinct()).select(name, F.explode(keys).alias("_gap"))
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
@@ -28,5 +29,6 @@ def one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right_text
     is shared by at most one text per character of the alphabet, however large the tables are.
     """
     left_gaps, right_gaps = _gaps(left, left_text, right, right_text), _gaps(right, right_text, left, left_text)
-    met = lookup(right_gaps, left_gaps, ["_gap"], "inner")
+    # Spark takes the keys to be about as small as their texts, and would gather them on one machine to broadcast.
+    met = lookup(right_gaps, left_gaps.hint("merge"), ["_gap"], "inner")
     return met.where(F.levenshtein(left_text, right_text, 1) == 1).select(left_text, right_text).distinct()

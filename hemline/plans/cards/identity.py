@@ -71,18 +71,22 @@ def estimate_overlap(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def suggest_skus(cards: DataFrame, price_base: DataFrame) -> DataFrame:
-    """For each card code that the price base lacks, its nearest SKUs within one edit of the plain form."""
+    """For each card code that the price base lacks, its nearest SKUs within one edit of the plain form.
+
+    Both sides of every join grow with the catalogue, and codes compress so well that millions of them
+    look small enough to broadcast. The joins are therefore merged in the tasks.
+    """
     skus = price_base.select("mdc", plain_code("mdc").alias("known"))
     codes = cards.select("vendor_code").dropna().distinct()
-    strays = codes.join(skus, F.col("vendor_code") == F.col("mdc"), "left_anti")
+    strays = codes.join(skus.hint("merge"), F.col("vendor_code") == F.col("mdc"), "left_anti")
     strays = strays.withColumn("typed", plain_code("vendor_code"))
 
     known = skus.select("known").distinct()
-    forms = strays.select("typed").distinct().join(known, F.col("typed") == F.col("known"), "left")
+    forms = strays.select("typed").distinct().join(known.hint("merge"), F.col("typed") == F.col("known"), "left")
     same = forms.where(F.col("known").isNotNull())
     near = one_edit_apart(forms.where(F.col("known").isNull()), known, "typed", "known")
-    candidates = lookup(skus, same.unionByName(near), ["known"], "inner")
-    return lookup(strays, candidates, ["typed"], "inner").select(
+    candidates = lookup(skus, same.unionByName(near).hint("merge"), ["known"], "inner")
+    return lookup(strays, candidates.hint("merge"), ["typed"], "inner").select(
         "vendor_code", "mdc", (F.col("typed") != F.col("known")).cast("int").alias("edit_distance")
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hemline.functions.days import ONE_DAY
 from hemline.operators.components import linked_groups
 from hemline.operators.joins import lookup
+from hemline.operators.near_match import one_edit_apart
 from hemline.operators.numbering import count_up, number_rows, number_within
 from hemline.operators.ranking import top_per_key
 from hemline.plans.cards.splits import build_merge_requests, cards_of_split_models, unpack_merge_requests
@@ -177,6 +178,20 @@ def test_a_runaway_text_among_the_codes_costs_nothing_and_long_codes_still_match
     assert_same_rows(QUERIES["card_sku_suggestions"](spark, data_dir), [(long_code + "B", long_code, 1)])
 
 
+def test_sku_suggestions_broadcast_no_codes_however_small_their_files_are(spark, run_over):
+    cards = [{"vendor_code": code} for code in ("AB1-01X", "ab1-01x ", "AB1-03X", "AB1-03X", "ZZ9-09Z", None)]
+    data_dir = run_over(cards=cards, price_base=[{"mdc": "AB1-01X"}, {"mdc": "AB1-02X"}]).data_dir
+    suggestions = QUERIES["card_sku_suggestions"](spark, data_dir)
+    assert "Broadcast" not in plan_of(suggestions)
+    assert_same_rows(suggestions, [("ab1-01x ", "AB1-01X", 0), ("AB1-03X", "AB1-01X", 1), ("AB1-03X", "AB1-02X", 1)])
+
+
+def test_near_matches_broadcast_no_keys(table):
+    pairs = one_edit_apart(table("typed string", [("ab",)]), table("known string", [("abc",)]), "typed", "known")
+    assert "Broadcast" not in plan_of(pairs)
+    assert_same_rows(pairs, [("ab", "abc")])
+
+
 def test_tasks_that_fail_half_way_change_no_rows_and_no_counts(spark, tmp_path):
     def fail_once(batches):
         yield from batches
