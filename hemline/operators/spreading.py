@@ -1,6 +1,21 @@
 """Parallelism for rows that are small but bring much work."""
 
+from collections.abc import Callable, Sequence
+from math import ceil
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hemline.functions.columns import is_among
+
+# A task gets about ROWS_PER_TASK rows. A shuffle into more than CHEAP_TASKS partitions makes each sender buffer
+# its rows, so at that number the tasks grow instead, up to MAX_ROWS_PER_TASK.
+ROWS_PER_TASK = 100_000
+MAX_ROWS_PER_TASK = 4_000_000
+CHEAP_TASKS = 200
+
+# Rows are counted in this many buckets of keys, which shows the hot keys without listing all keys.
+KEY_BUCKETS = 4096
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -11,3 +26,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     asked_for = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
     return rows.repartition(max(spark.sparkContext.defaultParallelism, asked_for), *keys)
+
+
+def reduce_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``reduce(rows)`` in tasks of bounded size, for an aggregation that treats each key on its own.
+
+    Spark sizes tasks by compressed bytes, so one task may hold tens of millions of small groups. Here the
+    rows are counted, in a pass that runs at once, and dealt out by key to as many tasks as their number
+    calls for. Hot keys are not dealt out, so they are still aggregated before they are shuffled.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    if total <= ROWS_PER_TASK:
+        return reduce(rows)
+    tasks = max(min(ceil(total / ROWS_PER_TASK), max(CHEAP_TASKS, cores)), ceil(total / MAX_ROWS_PER_TASK))
+    share = max(ROWS_PER_TASK, total / tasks)
+    hot = is_among(bucket, [number for number, size in sizes.items() if size > share])
+    return reduce(rows.where(~hot).repartition(tasks, *keys)).unionByName(reduce(rows.where(hot)))

@@ -92,7 +92,7 @@ class Stream(ABC):
 class TableStream(Stream):
     """A stream that turns each batch into changes to running tables, which skip replayed batches."""
 
-    # A stream that reads each batch only once has no need to cache it.
+    # A stream whose batches are cheaper to read again than to hold has no need to cache them.
     caches_batches = True
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

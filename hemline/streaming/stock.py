@@ -7,19 +7,24 @@ from pyspark.sql.streaming import StreamingQuery
 from hemline.functions.days import calendar_day
 from hemline.jobs.run import Run
 from hemline.operators.ranking import last_per_key
+from hemline.operators.spreading import reduce_by_key
 from hemline.plans.stock.snapshots import PAIR, PAIR_NAMES, parse_warehouse_rows
 from hemline.sinks.tables import Batch, RunningTable
 from hemline.streaming.base import Stream, TableStream
 
 
-def latest_day_totals(balances: DataFrame) -> DataFrame:
-    """Add up each pair's rows per day and keep its latest day. The result can be fed in again."""
+def _latest_days(balances: DataFrame) -> DataFrame:
     days = balances.groupBy(*PAIR, "balance_date").agg(
         F.sum("eop_u").alias("eop_u"), F.sum("row_count").alias("row_count")
     )
     return last_per_key(days, PAIR, ["balance_date"])
 
 
+def latest_day_totals(balances: DataFrame) -> DataFrame:
+    """Add up each pair's rows per day and keep its latest day. The result can be fed in again."""
+    return reduce_by_key(balances, PAIR, _latest_days)
+
+
 class StoreStockStream(TableStream):
     """Each store's latest stock per SKU: a newer day replaces it, the same day adds, an older is ignored."""
 

@@ -23,6 +23,7 @@ from hemline.scratch import SHARED_FOLDER_SETTING, new_folder
 from hemline.sinks.tables import SnapshotTable
 from hemline.sources.schemas import SCHEMAS, TIME_COLUMNS
 from hemline.sources.tables import read_table
+from hemline.streaming.stock import latest_day_totals
 from tests.catalogue import QUERIES, SQL
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import DAY, MIDNIGHT, add_file, stored_rows, write_tables
@@ -156,6 +157,29 @@ def test_top_rows_are_limited_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def two_balances_a_day(spark, count, code):
+    """Rows of one unit each, with ``code`` as SKU and store. Every 60 in a row cover the last 30 days twice."""
+    day = F.date_sub(F.lit(DAY), (F.col("id") % 30).cast("int"))
+    columns = {"mdc": code, "store_number": code, "balance_date": day, "eop_u": F.lit(1), "row_count": F.lit(1)}
+    return spark.range(0, count, numPartitions=2).withColumns(columns).drop("id")
+
+
+@pytest.mark.parametrize("count", [ROWS // 2, ROWS * 2])
+def test_more_balances_make_more_tasks_and_not_larger_ones(spark, count):
+    stock = latest_day_totals(two_balances_a_day(spark, count, F.expr("string(id div 60)")))
+    assert "Aggregate" not in plan_of(stock).rpartition("Exchange")[2], "a scan must not hold all its pairs and days"
+    assert largest_share(stock) * count < 120_000
+    assert_same_rows(stock, [(str(code), str(code), DAY, 2, 2) for code in range(count // 60)])
+
+
+def test_a_hot_pair_of_sku_and_store_is_added_up_before_the_shuffle(spark):
+    code = F.when(F.col("id") < ROWS // 2, F.expr("string(id div 60)"))
+    stock = latest_day_totals(two_balances_a_day(spark, ROWS, code))
+    assert re.search(r"Exchange.*\n.*partial_sum", plan_of(stock))
+    others = [(str(code), str(code), DAY, 2, 2) for code in range(ROWS // 120)]
+    assert_same_rows(stock, [(None, None, DAY, ROWS // 60, ROWS // 60), *others])
+
+
 def test_a_huge_model_is_merged_in_small_requests(skewed):
     cards = skewed.select(
         F.col("key").cast("string").alias("model_code"), F.col("id").alias("nm_id"), F.col("id").alias("imt_id")
