store_stock_ledger: price readings in their own timelines

Symptom: The ledger shuffled about eight times the bytes that it read.
Evidence: On 0.04 GB, 4.5 million daily readings were shuffled three times: to add them up (69 MB), to join prices (75 MB) and to compare days (105 MB).
Fix: Look up price periods once per SKU and store and merge them into that pair's timeline, so pricing and comparing days share one shuffle and sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1000 -> 1028 s, shuffle 4.02 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 5209 -> 3702 s, shuffle 25.74 -> 17.32 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.04 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1013 -> 908 s, shuffle 3.71 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemline.functions.columns import or_zero
+from hemline.functions.columns import holds, or_zero
 from hemline.functions.days import week_start
 from hemline.functions.numbers import MONEY_TOTAL
 from hemline.operators.joins import as_of_join, lookup
@@ -14,14 +14,26 @@ from hemline.plans.stock.snapshots import PAIR, daily_units, with_folded_codes
 from hemline.sources.tables import read_tables
 
 
-def priced_readings(balances: DataFrame, price_list: DataFrame) -> DataFrame:
-    """Daily units with the ``price`` of their day. A SKU's first price also holds before it; without any it is 0."""
-    readings = daily_units(with_folded_codes(balances))
+def _store_prices(readings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per SKU and store, each ``list_price`` that held between its first and last reading, and ``since`` when."""
     always = F.lit(date.min.isoformat()).cast("date")
     since = F.when(F.col("previous_price").isNull(), always).otherwise(F.col("valid_from"))
-    periods = price_periods(list_prices(price_list)).select("mdc", since.alias("since"), "list_price")
-    prices = as_of_join(readings.select("mdc", "day").distinct(), periods, ["mdc"], "day", "since")
-    return lookup(readings, prices.select("mdc", "day", or_zero("list_price").alias("price")), ["mdc", "day"])
+    prices = periods.select("mdc", since.alias("since"), "valid_to", "list_price")
+    spans = readings.groupBy(*PAIR).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    in_span = (F.col("since") <= F.col("last_day")) & ~holds(F.col("valid_to") <= F.col("first_day"))
+    return lookup(spans, prices, ["mdc"], "inner").where(in_span).select(*PAIR, "since", "list_price")
+
+
+def priced_readings(balances: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Daily units with the ``price`` of their day. A SKU's first price also holds before it; without any it is 0.
+
+    Prices are merged into the timeline of each SKU and store. The ledger walks the same timelines, so one
+    shuffle and one sort of the readings serve both.
+    """
+    readings = daily_units(with_folded_codes(balances))
+    prices = _store_prices(readings, price_periods(list_prices(price_list)))
+    priced = as_of_join(readings, prices, PAIR, "day", "since")
+    return priced.select(*readings.columns, or_zero("list_price").alias("price"))
 
 
 def weekly_ledger(readings: DataFrame) -> DataFrame:

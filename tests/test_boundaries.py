@@ -317,3 +317,28 @@ CASES = {
 def test_report_at_its_boundaries(spark, tmp_path_factory, name):
     tables, expected = CASES[name]
     assert_same_rows(QUERIES[name](spark, write_tables(tmp_path_factory.mktemp(name), **tables)), expected)
+
+
+def test_the_ledger_prices_each_stores_own_days_and_skips_incomplete_rows(spark, tmp_path):
+    balances = [
+        *shelf("AX", "before", {1: 1}),
+        *shelf("AX", "on a change", {4: 1}) * 2,
+        *shelf(f"A{CYRILLIC_X}", "across", {3: 2, 16: -1}),
+        *shelf("AX", "after", {20: 1}),
+        *shelf("UNPRICED", "after", {1: 3}),
+        *shelf(None, "across", {3: 9}),
+        *shelf("AX", None, {3: 9}),
+        *shelf("AX", "across", {9: None}),
+        ("AX", "across", 9, None),
+    ]
+    prices = listed("AX", {2: 10, 4: 20, 9: 30, 16: 40}) * 2 + listed("AX", {3: "n/a"}) + listed(None, {1: 99})
+    ledger = QUERIES["store_stock_ledger"](spark, write_tables(tmp_path, store_balances=balances, price_list=prices))
+    expected = [
+        ("before", jan(1), 0, 10, 0, 0, 0, 10),
+        ("on a change", jan(1), 0, 40, 0, 0, 0, 40),
+        ("across", jan(1), 0, 20, 0, 0, 0, 20),
+        ("across", jan(15), 20, 0, 0, 120, 60, -40),
+        ("after", jan(1), 0, 0, 0, 0, 0, 0),
+        ("after", jan(15), 0, 40, 0, 0, 0, 40),
+    ]
+    assert_same_rows(ledger, expected)

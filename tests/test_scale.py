@@ -114,6 +114,14 @@ def test_stock_loads_scan_and_shuffle_no_more_than_they_must(spark, sample_dir):
     assert "ReadSchema: struct<remaining_at:timestamp_ntz,total:string>" in plan_of(warehouse.select("total"))
 
 
+def test_the_ledger_prices_and_compares_its_readings_after_one_shuffle(spark, tiny_dir, configure):
+    configure(LIKE_A_CLUSTER)
+    plan = plan_of(QUERIES["store_stock_ledger"](spark, tiny_dir))
+    assert not re.search(r"Join .*\bday#", plan), "readings must not be shuffled for a join"
+    between = plan[plan.index("lag(") : plan.index("last(_entry")]
+    assert not re.search("Exchange|Sort", between)
+
+
 def test_day_folders_give_the_same_results_and_old_ones_are_not_opened(spark, awkward_dir, tmp_path):
     def check(*names):
         for name in names:
