source_day_archive: write the first copy without a shuffle

Symptom: Archiving shuffled almost seven times the bytes that it read.
Evidence: On 0.06 GB, 333 of 391 shuffled MB were whole rows, moved and sorted only to group the output files by day.
Fix: Where each task meets fewer than 32 days, write straight from the scan with one open file per day. A pass over the time column decides it; scattered sources and later refreshes are still shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 817 -> 841 s, shuffle 3.85 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.19 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 3520 -> 3600 s, shuffle 23.73 -> 3.87 GB, spill 0.61 -> 0.00 GB, read 7.20 -> 7.10 GB, longest task 21 -> 36 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 906 -> 872 s, shuffle 3.78 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.16 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -1,11 +1,14 @@
 """An archive of the dated sources by day, so that a daily load need not scan their whole history."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.jobs.run import Counts, Run, audited
+from hemline.session import with_settings
+from hemline.sinks.tables import COPY_SETTINGS
 from hemline.sources.schemas import TIME_COLUMNS
 from hemline.sources.tables import DAY_PARTITION
 
@@ -17,7 +20,8 @@ def archive_sources(run: Run) -> Counts:
     Each table changes all at once, and after a stop the next run finds by itself what is still to do.
     A ``Run`` with ``from_archive`` then reads only the days that it needs.
     """
-    counts = {name: run.archive(name).refresh() for name in TIME_COLUMNS}
+    copying = replace(run, spark=with_settings(run.spark, COPY_SETTINGS))
+    counts = {name: copying.archive(name).refresh() for name in TIME_COLUMNS}
     return {"rows": sum(counts.values()), **counts}
 
 

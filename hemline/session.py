@@ -24,3 +24,11 @@ def build_session(name: str = "hemline", settings: Mapping[str, str] | None = No
     """Get a session with the recommended settings; ``settings`` adds to them or overrides them."""
     conf = SparkConf().setAppName(name).setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``. Jobs that run in ``spark`` meanwhile are not affected."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

@@ -25,6 +25,12 @@ from hemline.sources.files import Folder
 # The folders that a running table gathers before it joins some of them.
 MAX_PENDING = 32
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# With these a task keeps a file open for each day that it meets, up to a month's, instead of sorting its rows by day.
+# Each open file buffers a row group, so those are kept small.
+COPY_SETTINGS = {_OPEN_FILES: "32", "parquet.block.size": str(16 * 2**20)}
+
 # Spark's name for the partition of rows whose partition column is null.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -70,11 +76,11 @@ class _VersionedFolder:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         return version
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> tuple[str, int]:
+    def _write(self, rows: DataFrame, *partition_by: str, rebalance: bool = True) -> tuple[str, int]:
         """Write to a new folder that no reader knows yet; return its name and its number of rows."""
         folder, counted = f"write={uuid.uuid4()}", Observation()
         # Rebalancing gives each partition few files, and still splits one that is too large for a task.
-        rows = rows.hint("rebalance", *partition_by) if partition_by else rows
+        rows = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
         observed = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
         observed.write.parquet(self._location(folder), partitionBy=list(partition_by))
         return folder, counted.get["rows"]
@@ -232,14 +238,18 @@ class DailyTable(_VersionedFolder):
         return self._follow(lambda rows: how(rows, changes, keys), changes)
 
     def refresh(self) -> int:
-        """Follow the original. Returns the table's number of rows."""
+        """Follow the original. Returns the table's number of rows.
+
+        Under ``COPY_SETTINGS``, the first copy of an original that lies roughly in order of time needs no shuffle.
+        """
         return self._follow(lambda rows: rows)
 
     def _follow(self, change: Callable[[DataFrame], DataFrame], touched: DataFrame | None = None) -> int:
         version, original = self._versions.last(), self._original()
         original = original.withColumn(_ORIGINAL, _row_hash(original))
         if not version:
-            return self._publish(change(original), version)
+            as_read = touched is None and self._has_few_days_per_task(original)
+            return self._publish(change(original), version, rebalance=not as_read)
         wanted, held = self._digests(original), self._digests(self._stored(version))
         days = {day for day in wanted.keys() | held.keys() if wanted.get(day) != held.get(day)}
         if touched is not None:
@@ -253,6 +263,12 @@ class DailyTable(_VersionedFolder):
             self._publish(change(lookup(copied, known, [_ORIGINAL]).select(row).select("row.*")), version, days)
         return sum(count for count, _ in wanted.values())
 
+    def _has_few_days_per_task(self, rows: DataFrame) -> bool:
+        """Whether each task can keep a file open for all its days. One that cannot would sort, and leave tiny files."""
+        open_files = int(rows.sparkSession.conf.get(_OPEN_FILES))
+        days = rows.select(F.spark_partition_id().alias("task"), self._day_column).distinct()
+        return open_files > 0 and days.groupBy("task").count().where(F.col("count") >= open_files).isEmpty()
+
     def _digests(self, rows: DataFrame) -> dict[date | None, list]:
         days = rows.groupBy(self._day_column).agg(F.count("*"), F.sum(F.col(_ORIGINAL).cast("decimal(28,0)")))
         return {day: digest for day, *digest in days.collect()}
@@ -261,10 +277,12 @@ class DailyTable(_VersionedFolder):
         names = version["days"].keys() if days is None else version["days"].keys() & map(_day_name, days)
         return self._read([f"{version['days'][name]}/{self._day_column}={name}" for name in names], version["schema"])
 
-    def _publish(self, rows: DataFrame, version: dict, covered: Collection[date | None] = ()) -> int:
+    def _publish(
+        self, rows: DataFrame, version: dict, covered: Collection[date | None] = (), rebalance: bool = True
+    ) -> int:
         if version:
             rows = conform(rows, StructType.fromJson(version["schema"]))
-        folder, count = self._write(rows, self._day_column)
+        folder, count = self._write(rows, self._day_column, rebalance=rebalance)
         written = Folder(self.spark, self._location(folder)).names(f"{self._day_column}=*")
         dropped = set(map(_day_name, covered))
         days = {name: held for name, held in version.get("days", {}).items() if name not in dropped}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline.functions.days import ONE_DAY
+from hemline.jobs.archive import archive_sources
 from hemline.operators.components import linked_groups
 from hemline.operators.joins import lookup
 from hemline.operators.near_match import one_edit_apart
@@ -20,6 +21,7 @@ from hemline.operators.ranking import top_per_key
 from hemline.plans.cards.splits import build_merge_requests, cards_of_split_models, unpack_merge_requests
 from hemline.plans.stock.snapshots import store_stock, warehouse_stock
 from hemline.scratch import SHARED_FOLDER_SETTING, new_folder
+from hemline.session import with_settings
 from hemline.sinks.tables import SnapshotTable
 from hemline.sources.schemas import SCHEMAS, TIME_COLUMNS
 from hemline.sources.tables import read_table
@@ -122,6 +124,29 @@ def test_the_ledger_prices_and_compares_its_readings_after_one_shuffle(spark, ti
     assert not re.search("Exchange|Sort", between)
 
 
+@pytest.mark.parametrize(("days", "shuffled"), [(2, False), (30, False), (31, True)])
+def test_archiving_shuffles_only_where_a_task_meets_many_days(run_over, configure, earlier_plans, days, shuffled):
+    configure({QUERY_TAG: f"archive of {days} days"})
+    dated = [(code, "1", 1, MIDNIGHT - day * ONE_DAY) for code in ("A", "A", None) for day in range(days)]
+    rows = [*dated, *[(None, None, None, None)] * 2]
+    run = run_over(store_balances=rows)
+    counts = archive_sources(run)
+    assert counts == {"rows": len(rows), "store_balances": len(rows), "price_list": 0, "warehouse_remaining": 0}
+    (plan,) = (plan for plan in earlier_plans[f"archive of {days} days"] if "end_period" in plan)
+    assert ("Exchange" in plan) == shuffled
+    archived = run.archive("store_balances").read()
+    assert len(archived.inputFiles()) == days + 1
+    assert_same_rows(archived, [(*row, row[-1] and row[-1].date()) for row in rows])
+
+
+def test_a_jobs_own_settings_add_to_the_callers_and_leave_them_alone(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "5", "spark.sql.files.maxRecordsPerFile": "6"})
+    before = spark.conf.getAll
+    own = {"spark.sql.files.maxRecordsPerFile": "7"}
+    assert with_settings(spark, own).conf.getAll == before | own
+    assert spark.conf.getAll == before
+
+
 def test_day_folders_give_the_same_results_and_old_ones_are_not_opened(spark, awkward_dir, tmp_path):
     def check(*names):
         for name in names:
