@@ -5,6 +5,7 @@ import itertools
 import pytest
 
 from hemline.cli import main
+from hemline.jobs.cards import queue_card_merges, queued_merges
 from hemline.jobs.daily import DAILY_JOBS, SyncFailed, daily_sync_run, run_daily_sync
 from hemline.jobs.run import TARGET_BATCH_SIZES, Run
 from hemline.sinks.journal import Journal
@@ -68,6 +69,38 @@ def test_failed_jobs_stop_no_others_and_show_in_the_audit_table(spark, empty_dir
     assert_same_rows(daily_sync_run(spark, empty_dir).drop("message"), expected)
 
 
+@pytest.mark.parametrize("name", ["price_base_load", *(name for name in DAILY_JOBS if "workbook" in name)])
+def test_a_cache_is_full_before_two_branches_read_it(spark, awkward_dir, tmp_path, monkeypatch, name):
+    quarantine, filled = Run.quarantine, []
+
+    def note_caches(run, subject, refused):
+        leaves = refused._jdf.queryExecution().optimizedPlan().collectLeaves()
+        filled.extend(leaves.apply(i).cacheBuilder().isCachedColumnBuffersLoaded() for i in range(leaves.size()))
+        return quarantine(run, subject, refused)
+
+    monkeypatch.setattr(Run, "quarantine", note_caches)
+    DAILY_JOBS[name](Run(spark, awkward_dir, str(tmp_path), DAY))
+    assert filled == [True, True]
+
+
+def test_cards_are_read_once_whether_sound_repeated_null_or_unreadable(spark, run_over):
+    sound = [("1", "7", "A-1"), ("2", "8", "A-2"), ("3", "5", None), ("4", "6", None), (None, None, None)]
+    cards = [*sound, ("x", "9", "A-3")] * 2
+    run, rows_read = run_over(cards=cards), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    source = run.source("cards")
+    assert queue_card_merges(run, source.mapInArrow(count_rows, source.schema)) == {"rows": 2, "quarantined": 2}
+    merges = queued_merges(run).select("model_code", "target_imt", "nm_ids")
+    assert_same_rows(merges, [("A", 7, [1, 2]), (None, 5, [3, 4, None])])
+    assert_same_rows(run.quarantined("cards").read(), [("x", "9", "A-3", "unreadable nm_id")] * 2)
+    assert rows_read.value == len(cards)
+
+
 def test_the_command_reports_failure_in_its_exit_status(spark, awkward_dir, tmp_path):
     command = [awkward_dir, str(tmp_path), "--job", "store_stock_load", "--day"]
     assert main([*command, "2024-01-15", "--archive", "--from-archive"]) == 0
